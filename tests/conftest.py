@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from docketry.session import build_session
+from tests.awkward import awkward_tables, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("empty"), {})
