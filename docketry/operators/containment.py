@@ -53,6 +53,14 @@ def _run_pattern(alphabet: set[str], shortest: int) -> str:
     return "[" + "".join(f"\\x{{{span[0]:x}}}-\\x{{{span[-1]:x}}}" for span in spans) + f"]{{{shortest},}}"
 
 
+def _runs(texts: DataFrame, text: str, pattern: str) -> DataFrame:
+    """In place of each text, its distinct runs and where each of them first occurs."""
+    runs = texts.withColumn("_run", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))))
+    # A digest stands in for the run, which would otherwise be shuffled once for each of its positions.
+    located = {"_run_key": F.unhex(F.sha2("_run", 256)), "_run_position": F.instr(text, F.col("_run"))}
+    return runs.withColumns(located).drop(text)
+
+
 def _windows(runs: DataFrame, band: _Band) -> DataFrame:
     """For every position at which a needle of the band could start, the characters from there on."""
     blocks = (
@@ -95,20 +103,14 @@ def contains_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
     if not bands:
         return texts.limit(0).select(*carried, F.col(text).alias(needle), F.lit(0).alias("first_position"))
 
-    found_runs = F.regexp_extract_all(text, F.lit(_run_pattern(alphabet, bands[0].shortest)), 0)
-    runs = texts.withColumn("_run", F.explode(F.array_distinct(found_runs))).select(
-        *carried,
-        "_run",
-        # A digest stands in for the run, which would otherwise be shuffled once for each of its positions.
-        F.unhex(F.sha2("_run", 256)).alias("_run_key"),
-        F.instr(text, F.col("_run")).alias("_run_position"),
-    )
+    pattern = _run_pattern(alphabet, bands[0].shortest)
+    runs = _runs(texts, text, pattern)
     distinct_runs = runs.select("_run_key", "_run").distinct()
     candidates = reduce(DataFrame.unionByName, (_candidates(distinct_runs, needles, band) for band in bands))
     hits = spread_join(candidates, needles.distinct(), ["_needle"], "left_semi")
     first_hits = hits.groupBy("_run_key", "_needle").agg(F.min("_offset").alias("_offset"))
     return (
-        spread_join(runs.drop("_run"), first_hits, ["_run_key"], probe=runs)
+        spread_join(runs.drop("_run"), first_hits, ["_run_key"], probe=_runs(texts.sample(0.25, 0), text, pattern))
         .groupBy(*carried, F.col("_needle").alias(needle))
         .agg(F.min(F.col("_run_position") + F.col("_offset")).alias("first_position"))
     )

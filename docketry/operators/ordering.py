@@ -6,7 +6,6 @@ a summary with one row per slice. The sample decides only where the work happens
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,10 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docketry.functions.literals import JSON_OPTIONS, array_literal
-from docketry.operators.skew import PIECES_PER_PARTITION, fingerprint, has_fingerprint
-from docketry.session import shuffle_partitions
+from docketry.operators.skew import HotKeys, fingerprint
 
-MAX_SLICES = 32_768
 SAMPLE_ROWS_PER_SLICE = 16
 
 _SLICE = "_slice"
@@ -94,21 +91,18 @@ def last_known(value: Column) -> Measure:
     )
 
 
-def _sample_cuts(positions: DataFrame) -> list[dict]:
-    """Evenly spaced values of the ``position`` column, in order; about ``MAX_SLICES`` at the most."""
-    slices = min(MAX_SLICES, PIECES_PER_PARTITION * shuffle_partitions(positions.sparkSession))
-    total = positions.count()
-    if total == 0:
-        return []
-    wanted = min(total, slices * SAMPLE_ROWS_PER_SLICE)
-    stride = max(2, wanted // slices)
+def _sample_cuts(positions: DataFrame, hot: HotKeys) -> list[dict]:
+    """Evenly spaced values of the ``position`` column, in order: about one per piece, and at most two."""
+    fraction = min(1.0, SAMPLE_ROWS_PER_SLICE / hot.rows_per_piece)
+    stride = max(1, round(fraction * hot.rows_per_piece))
+    sample = positions.sample(fraction, seed=0).limit(2 * stride * sum(hot.pieces.values()))
     cuts = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % stride == 0)
-    return json.loads(positions.sample(wanted / total, seed=0).agg(F.to_json(cuts, JSON_OPTIONS)).first()[0])
+    return json.loads(sample.agg(F.to_json(cuts, JSON_OPTIONS)).first()[0])
 
 
 def _count_up_to(value: Column, sorted_values: Column, length: int) -> Column:
     """How many of the sorted values are at or below ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length() or 1))])
 
     def advance(count: Column, step: Column) -> Column:
         return F.when(F.get(sorted_values, count + step - 1) <= value, count + step).otherwise(count)
@@ -134,18 +128,16 @@ class Ordering:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
         """Find the large groups and where to cut them.
 
-        ``rows`` is read twice, so pass a plain scan that is distributed like the rows to be ordered.
+        ``rows`` is read up to twice, so pass a plain scan that is distributed like the rows to be ordered.
         """
-        position = F.struct(fingerprint(keys).alias("_group"), *order)
-        positions = rows.select(position.alias("position"))
-        cuts = _sample_cuts(positions)
-        large = {group for group, hits in Counter(cut["_group"] for cut in cuts).items() if hits > 1}
-        if not large:
+        hot = HotKeys.find(rows, keys)
+        if hot is None:
             return cls(keys, order, slice_no=F.lit(0), is_cut=None)
-        cuts = [cut for cut in cuts if cut["_group"] in large]
-        is_cut = has_fingerprint(keys, large)
+        position = F.struct(fingerprint(keys).alias("_group"), *order)
+        positions = rows.where(hot.is_hot).select(position.alias("position"))
+        cuts = _sample_cuts(positions, hot)
         passed = _count_up_to(position, array_literal(cuts, positions.schema["position"].dataType), len(cuts))
-        return cls(keys, order, slice_no=F.when(is_cut, passed).otherwise(0), is_cut=is_cut)
+        return cls(keys, order, slice_no=F.when(hot.is_hot, passed).otherwise(0), is_cut=hot.is_hot)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. ``order`` should tell all rows of a group apart."""
@@ -153,7 +145,7 @@ class Ordering:
         result = rows.withColumn(_SLICE, self.slice_no)
         result = result.withColumns({name: measure.within(window) for name, measure in measures.items()})
         if self.is_cut is not None:
-            # One row per slice of a cut group, so MAX_SLICES bounds the broadcast whatever the data's size.
+            # One row per slice of a cut group, so MAX_PIECES and MAX_HOT_KEYS bound the broadcast.
             carried = F.broadcast(self._carried(rows, measures).select(F.struct("*").alias("_carried")))
             same_slice = [F.equal_null(name, F.col("_carried")[name]) for name in (*self.keys, _SLICE)]
             combined = {name: m.combine(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}

@@ -2,7 +2,8 @@
 
 import math
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,11 @@ from docketry.session import shuffle_partitions
 PROBE_FRACTION = 0.02
 # Keys seen less often than this in the probe are noise.
 MIN_PROBE_HITS = 20
-# Keys below the hottest thousand hold under 0.1% of the rows each and are left to adaptive execution.
+# Any key after the hottest thousand holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces of a quarter of an average partition, since several pieces may share one.
 PIECES_PER_PARTITION = 4
+MAX_PIECES = 32_768
 
 _SPREAD = "_spread"
 
@@ -28,23 +30,35 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def has_fingerprint(keys: Sequence[str], fingerprints: Iterable[int]) -> Column:
-    """A hash-set test on the key's fingerprint, written as SQL because ``isin`` calls the JVM per value."""
-    columns = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in fingerprints)})")
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would overload a task, by fingerprint, each with the number of pieces to cut it into."""
 
+    keys: Sequence[str]
+    pieces: dict[int, int]
+    rows_per_piece: float
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The fingerprints of the keys that would overload a task, each with the pieces to cut it into."""
-    sample = rows.select(fingerprint(keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    piece = counts.pop(None, 0) / (shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION)
-    return {key: math.ceil(hits / piece) for key, hits in counts.items() if hits >= max(2 * piece, MIN_PROBE_HITS)}
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
+        """Count the keys in a sample of the rows; None if no key stands out."""
+        sample = rows.sample(PROBE_FRACTION, seed=0).select(fingerprint(keys).alias("key"))
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        piece = counts.pop(None, 0) / min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        enough = max(2 * piece, MIN_PROBE_HITS)
+        pieces = {key: math.ceil(hits / piece) for key, hits in counts.items() if hits >= enough}
+        return cls(keys, pieces, piece / PROBE_FRACTION) if pieces else None
 
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of hot keys. Written as SQL because ``isin`` calls the JVM once per value."""
+        columns = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in self.pieces)})")
 
-def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
-    lookup = F.map_from_arrays(array_literal(list(hot), LongType()), array_literal(list(hot.values()), LongType()))
-    return F.when(has_fingerprint(keys, hot), lookup[fingerprint(keys)]).otherwise(1)
+    @property
+    def piece_count(self) -> Column:
+        """The number of pieces of the row's key, 1 if it is not hot."""
+        hot, counts = (array_literal(list(values), LongType()) for values in (self.pieces, self.pieces.values()))
+        return F.when(self.is_hot, F.map_from_arrays(hot, counts)[fingerprint(self.keys)]).otherwise(1)
 
 
 def spread_join(
@@ -73,8 +87,8 @@ def spread_join(
             raise TypeError(f"{key} must have one type on both sides, or equal values would hash apart")
 
     left_spread = right_spread = fingerprint(on)
-    if probe is not None and (hot := hot_keys(probe, on)):
-        pieces = _pieces(on, hot)
+    if probe is not None and (hot := HotKeys.find(probe, on)):
+        pieces = hot.piece_count
         # A retried task must deal the same way, so the salt is not random. The partition parts identical rows.
         left_spread = left_spread.bitwiseXOR(F.pmod(F.xxhash64(*left.columns, F.spark_partition_id()), pieces))
         right = right.withColumn(_SPREAD, F.explode(F.sequence(F.lit(0), pieces - 1)))

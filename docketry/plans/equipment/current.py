@@ -27,7 +27,7 @@ def superseding_versions(versions: DataFrame, items: UpsertTable, batch: int) ->
     The column ``replaces`` has the stored version as a struct, and is null for a new item.
     """
     newest = newest_per_key(versions, [ITEM], VERSION_ORDER)
-    stored = items.read(before=batch, matching=versions.select(ITEM).distinct())
+    stored = items.look_up(versions.select(ITEM), before=batch)
     compared = newest.join(stored.select(ITEM, F.struct(*stored.drop(ITEM).columns).alias("replaces")), ITEM, "left")
     stored_order = F.struct(*(F.col("replaces")[name].alias(name) for name in VERSION_ORDER))
     return compared.where(F.isnull("replaces") | (F.struct(*VERSION_ORDER) > stored_order))

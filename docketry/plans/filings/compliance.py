@@ -19,9 +19,9 @@ from docketry.functions.text import LIST_SEPARATOR, is_blank, is_filled
 from docketry.operators.numbering import with_place
 from docketry.operators.ordering import Ordering
 from docketry.operators.skew import spread_join
-from docketry.plans.filings.report import classified_filings
 from docketry.plans.filings.staging import (
     ReserveRules,
+    classified_filings,
     reporting_entities,
     reporting_year,
     reserve_filings,

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from docketry.functions.deadlines import (
     UNCONFIRMED,
     reporting_day,
     severity,
-    violation_type,
     year_label,
     yearly_deadline,
 )
@@ -26,6 +24,7 @@ from docketry.operators.placeholders import listed, with_group_placeholders
 from docketry.operators.skew import spread_join
 from docketry.plans.filings.staging import (
     ReserveRules,
+    classified_filings,
     reporting_entities,
     reporting_year,
     reserve_filings,
@@ -41,41 +40,23 @@ from docketry.sources.scratch import scratch_folder
 from docketry.sources.sinks import store
 
 
-class Matches(NamedTuple):
-    """Entities with each filing that names them, and entities with each year in which none does."""
+def _matched_lines(entities: DataFrame, filings: DataFrame, years: Sequence[int], rules: ReserveRules) -> DataFrame:
+    """Each entity with every filing that names it, and with each year in which none does.
 
-    filed: DataFrame
-    missing: DataFrame
-
-
-def classified_filings(filings: DataFrame, rules: ReserveRules) -> DataFrame:
-    """Staged filings with their ``violation_type`` and the ``name_key`` by which entities find them."""
-    violation = violation_type(F.col("statconfirmdate"), yearly_deadline("report_year"))
-    renamed = filings.withColumnsRenamed({"unid": "filing_unid", "link_ln": "filing_link"})
-    return renamed.withColumns({"violation_type": violation, "name_key": rules.name_key("jur_person_name")})
-
-
-def match_filings(entities: DataFrame, filings: DataFrame, years: Sequence[int], rules: ReserveRules) -> Matches:
-    """Match staged entities to staged filings by name; an entity without a name matches nothing.
-
-    The two halves of the outer join are kept apart because Spark can split a name with very many filings
-    in an inner join, but not on the optional side of an outer one.
+    This outer join is made in two halves, because Spark can split a name with very many filings in an inner
+    join, but not on the optional side of an outer one.
     """
-    entities = entities.withColumn("name_key", rules.name_key("full_name"))
+    entities = entities.select("full_name", "unid", "link_ln", "predpr", rules.name_key("full_name").alias("name_key"))
     filings = classified_filings(filings, rules)
-    due = entities.withColumn("report_year", F.explode(F.lit(list(years))))
+    filed = spread_join(entities, filings, ["name_key"])
+    due = entities.withColumns({"report_year": F.explode(F.lit(list(years))), "violation_type": F.lit(NOT_FILED)})
     keys = ["name_key", "report_year"]
     missing = spread_join(due, filings.select(*keys).distinct(), keys, "left_anti")
-    return Matches(spread_join(entities, filings, ["name_key"]), missing.withColumn("violation_type", F.lit(NOT_FILED)))
-
+    return filed.unionByName(missing, allowMissingColumns=True).drop("name_key")
 
-def _numbered_lines(matches: Matches, lists: DataFrame, years: Sequence[int]) -> DataFrame:
-    """All lines with who answers for them, their number and their year's totals; a bare header for an empty year."""
-    answerable = lists.select(F.col("unitpredpr").alias("predpr"), "responsible")
-    missing = spread_join(matches.missing, answerable, ["predpr"], "left")
-    filed = matches.filed.withColumnRenamed("initiator_fio", "responsible")
-    lines = filed.unionByName(missing, allowMissingColumns=True).drop("forma", "name_jur", "name_key")
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The lines with their number within their year, and the year's totals."""
     # Ties on the name go by all other columns, so the numbers don't depend on the order of the input.
     order = ["report_year", "full_name", *lines.drop("report_year", "full_name").columns]
     lines = number_rows(lines, order, "serial")
@@ -85,10 +66,17 @@ def _numbered_lines(matches: Matches, lists: DataFrame, years: Sequence[int]) ->
         F.min("serial").alias("first_serial"),
     )
     # The broadcast has one row for each year of the run.
-    numbered = lines.join(F.broadcast(totals), "report_year")
-    numbered = numbered.withColumn("row_no", F.col("serial") - F.col("first_serial") + 1)
-    all_years = listed(lines.sparkSession, "report_year", years)
-    return with_group_placeholders(numbered, all_years, {"qty_vio": 0, "qty_nrm": 0}, witness=lines)
+    with_totals = lines.join(F.broadcast(totals), "report_year")
+    return with_totals.withColumn("row_no", F.col("serial") - F.col("first_serial") + 1)
+
+
+def _with_responsible(lines: DataFrame, lists: DataFrame) -> DataFrame:
+    """Name who answers for each line. The lists can be long, so they join after the sort and only where shown."""
+    is_missing = F.col("violation_type") == NOT_FILED
+    missing = lines.where(is_missing)
+    lists = lists.select(F.col("unitpredpr").alias("predpr"), "responsible")
+    filed = lines.where(~is_missing).withColumn("responsible", F.col("initiator_fio"))
+    return filed.unionByName(spread_join(missing, lists, ["predpr"], "left", probe=missing))
 
 
 def _presented(lines: DataFrame, as_of: datetime, rules: ReserveRules) -> DataFrame:
@@ -140,7 +128,10 @@ def deadline_reports(
         lambda: store_stage("reserve_filings", reserve_filings(spark, sources, years, rules), staging),
         lambda: responsible_lists(stage_finance_heads(spark, sources, output=staging, rules=rules)),
     )
-    return _presented(_numbered_lines(match_filings(entities, filings, years, rules), lists, years), as_of, rules)
+    lines = _numbered(_matched_lines(entities, filings, years, rules))
+    # A year without entities still gets its header.
+    all_years, no_lines = listed(spark, "report_year", years), {"qty_vio": 0, "qty_nrm": 0}
+    return _presented(with_group_placeholders(_with_responsible(lines, lists), all_years, no_lines, lines), as_of, rules)
 
 
 def reserve_deadline_report(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.defaults import AS_OF
-from docketry.functions.deadlines import confirmed_at
+from docketry.functions.deadlines import confirmed_at, violation_type, yearly_deadline
 from docketry.functions.links import document_url
 from docketry.functions.periods import moment
 from docketry.functions.text import (
@@ -124,6 +124,13 @@ def reserve_filings(spark: SparkSession, sources: Sources, years: Sequence[int],
     return Checked(spread_join(statements.distinct(), named_parties(spark, sources), ["unid"]), rejected)
 
 
+def classified_filings(filings: DataFrame, rules: ReserveRules) -> DataFrame:
+    """Staged filings with their ``violation_type`` and the ``name_key`` by which entities find them."""
+    violation = violation_type(F.col("statconfirmdate"), yearly_deadline("report_year"))
+    renamed = filings.withColumnsRenamed({"unid": "filing_unid", "link_ln": "filing_link"})
+    return renamed.withColumns({"violation_type": violation, "name_key": rules.name_key("jur_person_name")})
+
+
 def store_stage(name: str, staged: Checked, output: str | None) -> DataFrame:
     """Store a set as ``name`` and its rejected rows as ``name_rejected``, and warn if there are any."""
     accepted, rejected = concurrently(

@@ -13,8 +13,8 @@ from docketry.plans.status_log.events import ACTIVATED, DOCUMENT, EDITOR, EVENT_
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.scratch import materialize
 
-# An editor's habit starts out as this many days at the rate of all editors.
-PRIOR_DAYS = 5
+# An editor's habit starts out as this many activations with the habit of all editors.
+PRIOR_ACTIVATIONS = 10
 
 
 def _editor_days(log: DataFrame, cards: DataFrame, repeat_days: int) -> DataFrame:
@@ -35,9 +35,13 @@ def _editor_days(log: DataFrame, cards: DataFrame, repeat_days: int) -> DataFram
     )
 
 
-def _surprise(seen: Column, expected: Column) -> Column:
-    """The signed root of the Poisson deviance, which reads like a number of standard deviations."""
-    deviance = 2 * (seen * F.log(seen / expected) - (seen - expected))
+def _surprise(seen: Column, expected: Column, trials: Column) -> Column:
+    """The signed root of the binomial deviance, which reads like a number of standard deviations."""
+
+    def term(count: Column, mean: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / mean)).otherwise(0.0)
+
+    deviance = 2 * (term(seen, expected) + term(trials - seen, trials - expected))
     return F.signum(seen - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
 
 
@@ -46,19 +50,21 @@ def unusual_editor_activity(
 ) -> DataFrame:
     """Score each day on which an editor reactivated cards, against what that editor does on other days.
 
-    A reactivation is an activation within ``repeat_days`` of the card's previous one. ``expected`` is the
-    editor's mean over their other days with activations, leaning on the mean of all editors when there are
-    few, and ``score`` is how far the day lies above it. A day is ``flagged`` when both limits are reached.
+    A reactivation is an activation within ``repeat_days`` of the card's previous one. An editor's habit is
+    the share of reactivations among their activations on all other days, so a day is not suspect just for
+    being busy, nor a robot for doing what it always does. ``expected`` applies the habit to the day's
+    activations, and ``score`` is how far the day lies above that. It is ``flagged`` if it reaches both limits.
     """
     log, cards = (read_source(spark, sources, name) for name in ("status_event", "resource_card"))
     days = materialize(_editor_days(log, cards, repeat_days))
-    seen = F.col("reactivations")
+    seen, trials = F.col("reactivations"), F.col("activations")
+    common_habit = days.agg((F.sum(seen) + 1) / (F.sum(trials) + 2)).scalar()
     # An editor is down to one row per day here, so the calendar bounds this window.
-    editor = Window.partitionBy(EDITOR)
-    on_other_days = F.sum(seen).over(editor) - seen + PRIOR_DAYS * days.agg(F.avg(seen)).scalar()
+    other_seen, other_trials = (F.sum(count).over(Window.partitionBy(EDITOR)) - count for count in (seen, trials))
+    habit = (other_seen + PRIOR_ACTIVATIONS * common_habit) / (other_trials + PRIOR_ACTIVATIONS)
     return (
-        days.withColumn("expected", on_other_days / (F.count("*").over(editor) - 1 + PRIOR_DAYS))
+        days.withColumn("expected", habit * trials)
         .where(seen > 0)
-        .withColumn("score", F.round(_surprise(seen, F.col("expected")), 6))
+        .withColumn("score", F.round(_surprise(seen, F.col("expected"), trials), 6))
         .withColumn("flagged", (F.col("score") >= min_score) & (seen >= min_reactivations))
     )

@@ -8,10 +8,11 @@ writing it costs the same however large the table is.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docketry.operators.skew import spread_join
 from docketry.sources.catalog import read_folders
 from docketry.sources.locations import partition_values
 from docketry.sources.sinks import publish_folder
@@ -27,6 +28,7 @@ class AppendTable:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.names
 
     def _numbers(self, kind: str, before: int | None = None) -> list[int]:
         numbers = sorted(map(int, partition_values(self.spark, self.folder, kind)))
@@ -35,6 +37,9 @@ class AppendTable:
     def _folders(self, before: int | None) -> list[str]:
         return [f"{self.folder}/batch={number}" for number in self._numbers("batch", before)]
 
+    def _stored(self, before: int | None = None) -> DataFrame:
+        return read_folders(self.spark, self._folders(before), self.schema)
+
     def next_batch(self) -> int:
         """The lowest number above all committed batches."""
         return max(self._numbers("batch"), default=-1) + 1
@@ -44,9 +49,9 @@ class AppendTable:
         if batch not in self._numbers("batch"):
             publish_folder(rows.select(*self.schema.names).to(self.schema), f"{self.folder}/batch={batch}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch, which is what a replay of that batch must see."""
-        return read_folders(self.spark, self._folders(before), self.schema)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._stored()
 
 
 class KeyedTable(AppendTable, ABC):
@@ -71,14 +76,22 @@ class KeyedTable(AppendTable, ABC):
     def commit(self, batch: int, rows: DataFrame) -> None:
         super().commit(batch, rows)
         if len(self._folders(before=batch + 1)) > BATCHES_PER_SNAPSHOT:
-            publish_folder(self._merge(super().read(before=batch + 1)), f"{self.folder}/snapshot={batch}")
+            publish_folder(self._merge(self._stored(before=batch + 1)), f"{self.folder}/snapshot={batch}")
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key. ``matching``, a frame of key columns, narrows the rows before they are merged."""
-        stored = super().read(before)
-        if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi")
-        return self._merge(stored).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._merge(self._stored()).select(*self.columns)
+
+    def look_up(self, wanted: DataFrame, before: int, recent: Column | None = None) -> DataFrame:
+        """The rows whose key columns occur in ``wanted``, as they were before a batch, even on its replay.
+
+        ``recent`` is a condition on time that lets the scan skip old files. If it holds for a stored row of
+        a key, it must hold for the later ones.
+        """
+        stored = self._stored(before) if recent is None else self._stored(before).where(recent)
+        # A whole key has at most one stored row per batch, so only a part of a key can be hot.
+        join = DataFrame.join if set(wanted.columns) == set(self.keys) else spread_join
+        return self._merge(join(stored, wanted.distinct(), wanted.columns, "left_semi")).select(*self.columns)
 
 
 class UpsertTable(KeyedTable):
@@ -99,9 +112,6 @@ class UpsertTable(KeyedTable):
         removed = F.col(self.REMOVED) if self.REMOVED in rows.columns else F.lit(False)
         super().commit(batch, rows.withColumns({self.REMOVED: removed, "written_in": F.lit(batch)}))
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        return super().read(before, matching).select(*self.columns)
-
 
 class CounterTable(KeyedTable):
     """Batches hold signed changes to counters. A key whose counters are all back at zero is gone."""

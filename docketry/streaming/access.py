@@ -47,10 +47,11 @@ class AccessUpdates(LiveTable):
         is_activation = F.col("statuscode") == self.rules.activated
         activations, decisions = batch.rows.where(is_activation), batch.rows.where(~is_activation)
         self.activations.commit(batch.number, activations.groupBy(*_CARD_MONTH).count())
-        counts = self.activations.read(before=batch.number + 1, matching=batch.rows.select(*_CARD_MONTH).distinct())
+        recent = F.col("report_month") >= batch.rows.agg(F.min("report_month")).first()[0]
+        counts = self.activations.look_up(batch.rows.select(*_CARD_MONTH), before=batch.number + 1, recent=recent)
         reactivated = batch.keep(counts.where(F.col("count") > 1).select(*_CARD_MONTH))
 
-        released = self.held.read(before=batch.number, matching=reactivated)
+        released = self.held.look_up(reactivated, before=batch.number, recent=recent)
         waiting = decisions.join(reactivated, _CARD_MONTH, "left_anti").withColumn(UpsertTable.REMOVED, F.lit(False))
         held_changes = waiting.unionByName(released.withColumn(UpsertTable.REMOVED, F.lit(True)))
 

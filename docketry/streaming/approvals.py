@@ -46,9 +46,9 @@ class SignerProductivity(LiveTable):
     def apply(self, batch: Batch) -> None:
         signed_now = batch.rows.where(F.isnotnull("id")).groupBy("unid", SIGNER).count()
         confirmed_now = batch.rows.where(F.isnull("id")).select("unid", "report_month")
-        touched = batch.rows.select("unid").distinct()
-        signed_before = self.signatures.read(before=batch.number, matching=touched)
-        confirmed_before = self.confirmations.read(before=batch.number, matching=touched)
+        touched = batch.rows.select("unid")
+        signed_before = self.signatures.look_up(touched, before=batch.number)
+        confirmed_before = self.confirmations.look_up(touched, before=batch.number)
 
         def with_age(now: DataFrame, before: DataFrame) -> DataFrame:
             return now.withColumn("is_new", F.lit(True)).unionByName(before.withColumn("is_new", F.lit(False)))
@@ -119,10 +119,10 @@ class UnsignedApprovals(LiveTable):
     def apply(self, batch: Batch) -> None:
         visas = batch.rows.where(F.isnull("approval_id"))
         self.signing_times.add(batch.number, visas)
-        times = self.signing_times.read(before=batch.number + 1, matching=batch.rows.select("unid").distinct())
+        times = self.signing_times.look_up(batch.rows.select("unid"), before=batch.number + 1)
 
         arrived = batch.rows.where(F.isnotnull("approval_id")).withColumn("is_alert", F.lit(False))
-        standing = self.alerts.read(before=batch.number, matching=visas.select("unid").distinct())
+        standing = self.alerts.look_up(visas.select("unid"), before=batch.number)
         watched = arrived.unionByName(standing.withColumn("is_alert", F.lit(True)))
 
         # The time to sign covers the end of one slot and the beginning of the next, so a signature lies in it

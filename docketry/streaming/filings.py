@@ -69,7 +69,7 @@ class DeadlineBoard(LiveTable):
         )
         named = spread_join(self.parties, statements, ["unid"]).groupBy("name_key")
         news = batch.keep(named.agg(F.sum("added").alias("added"), F.min("confirmed").alias("confirmed")))
-        entities = self.board.read(before=batch.number, matching=news.select("name_key"))
+        entities = self.board.look_up(news.select("name_key"), before=batch.number)
         first_confirmed = F.least("first_confirmed", "confirmed")
         standing = {
             "filings": F.col("filings") + F.col("added"),

@@ -98,7 +98,8 @@ class EditorSessions(LiveTable):
             F.count("*").alias("events"),
             F.count_if(F.col("statuscode") == ACTIVATED).alias("activations"),
         )
-        stored = self.sessions.read(before=batch.number, matching=batch.rows.select(EDITOR).distinct())
+        within_reach = F.col("last_at") >= batch.rows.agg(F.min(EVENT_TIME) - duration(SESSION_GAP)).scalar()
+        stored = self.sessions.look_up(batch.rows.select(EDITOR), before=batch.number, recent=within_reach)
         pieces = arrived.unionByName(stored.withColumn("stored_start", F.col("first_at")), allowMissingColumns=True)
         changed = self._joined(pieces).where("is_changed")
 
