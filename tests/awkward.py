@@ -19,7 +19,7 @@ from docketry.sources.schemas import SCHEMAS, declared_schema
 from tests.support import at
 
 BLANKS = [None, "", "  "]
-TEXTS = ["Ёж & <Ко>", 'с "кавычкой", \\', "две\nстроки", "возврат\r\nкаретки\r", "\t", " край ", "😀 знак", "￮я", "a.b`c"]
+TEXTS = ["Ёж & <Ко>", 'с "кавычкой", \\', "две\nстроки", "возврат\r\nкаретки\r", "\t", " край ", "😀 знак", "\uffeeя", "a.b`c"]
 NAMES = ["Иванов И.И.", "иванов и.и.  ", "Ёлкина Е.", "Елкина Е.", "Smith J.", *TEXTS]
 ENTERPRISES = ["Орвенталь", "орвенталь", "Север", "Юг", "Запад/Восток=1", "д" * 300]
 ACCOUNTS = [f"CN=user {number}" for number in range(25)] + ["cn=user 1", "CN=user 1 "]

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from docketry.operators import skew
 from docketry.session import build_session
 from tests.awkward import awkward_tables, write_extracts
 
@@ -39,8 +40,15 @@ def large_sample(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory) -> str:
+@pytest.fixture
+def full_probe(monkeypatch) -> None:
+    """Look for hot keys in all rows, so that even small inputs are salted and sliced."""
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_PROBE_HITS", 3)
+
+
+@pytest.fixture
+def awkward(spark, tmp_path_factory, full_probe) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 

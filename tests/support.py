@@ -1,21 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from docketry.plain_sql import plain_sql
 from docketry.sources.schemas import SCHEMAS, declared_schema
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -113,3 +117,27 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as it stands after running."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition_share(result: DataFrame) -> float:
+    """The part of the rows that the busiest task of the result's last stage handles."""
+    sizes = Counter(result.withColumn("_partition", F.spark_partition_id()).toArrow()["_partition"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process."""
+
+
+@contextmanager
+def stopping(module, function: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Make a function of a module raise ``Stopped``, instead of running, on the calls that ``when`` picks."""
+    original = getattr(module, function)
+
+    def guarded(*arguments):
+        if when(*arguments):
+            raise Stopped
+        return original(*arguments)
+
+    with patch.object(module, function, guarded):
+        yield
