@@ -1,11 +1,16 @@
 """Every runnable job under one name each. A job is called as ``job(spark, sources, **options)``."""
 
-from docketry.plans.access.analysis import access_update_editor_crosstab, access_update_restatement
+from docketry.plans.access.analysis import (
+    access_update_editor_crosstab,
+    access_update_monthly_indicator,
+    access_update_restatement,
+)
 from docketry.plans.access.cards import overdue_resource_cards, resource_card_replica_merge, resource_status_month_end
 from docketry.plans.access.report import access_update_backfill, access_update_report, access_update_report_strict
 from docketry.plans.approvals.documents import approval_signer_lists, cited_approvals
 from docketry.plans.approvals.productivity import (
     productivity_backfill,
+    productivity_lost_projects,
     specialist_productivity_report,
     stage_confirmed_approvals,
 )
@@ -21,12 +26,14 @@ from docketry.plans.equipment.current import equipment_current_upsert, equipment
 from docketry.plans.equipment.history import equipment_month_end_stock, equipment_movements, equipment_state_history
 from docketry.plans.equipment.inventory import (
     equipment_inventory_all_owners,
+    equipment_inventory_at_month_end,
     equipment_inventory_crosstab,
     equipment_inventory_report,
     equipment_inventory_subtotals,
 )
 from docketry.plans.filings.compliance import (
     enterprise_compliance_scorecard,
+    filing_copy_conflicts,
     filing_deadline_classes,
     repeat_violators,
     violation_notices,
@@ -44,7 +51,7 @@ from docketry.plans.models.editor_anomalies import unusual_editor_activity
 from docketry.plans.models.equipment_categories import equipment_category_suggestions
 from docketry.plans.models.late_filings import late_filing_risk
 from docketry.plans.models.workload import visa_workload_forecast
-from docketry.plans.organisation.hierarchy import org_subtree_headcount
+from docketry.plans.organisation.hierarchy import org_path_audit, org_subtree_headcount
 from docketry.plans.organisation.people import multi_position_accounts, person_monthly_activity, staff_identity_clusters
 from docketry.plans.organisation.roles import inherited_role_holders, role_holder_pairs, vacant_roles
 from docketry.plans.publishing.lookups import document_link_catalog, report_period_calendar
@@ -67,6 +74,7 @@ from docketry.streaming.status_log import stream_current_status, stream_daily_st
 __all__ = [
     "access_update_backfill",
     "access_update_editor_crosstab",
+    "access_update_monthly_indicator",
     "access_update_report",
     "access_update_report_strict",
     "access_update_restatement",
@@ -86,6 +94,7 @@ __all__ = [
     "equipment_category_suggestions",
     "equipment_current_upsert",
     "equipment_inventory_all_owners",
+    "equipment_inventory_at_month_end",
     "equipment_inventory_crosstab",
     "equipment_inventory_report",
     "equipment_inventory_subtotals",
@@ -93,17 +102,20 @@ __all__ = [
     "equipment_movements",
     "equipment_state_history",
     "equipment_version_flag_audit",
+    "filing_copy_conflicts",
     "filing_deadline_classes",
     "in_force_to_activation_lag",
     "inherited_role_holders",
     "late_filing_risk",
     "multi_position_accounts",
+    "org_path_audit",
     "org_subtree_headcount",
     "overdue_resource_cards",
     "party_name_fuzzy_match",
     "person_monthly_activity",
     "productivity_backfill",
     "productivity_by_org_path",
+    "productivity_lost_projects",
     "repeat_activation_documents",
     "repeat_violators",
     "report_period_calendar",

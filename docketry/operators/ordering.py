@@ -110,9 +110,10 @@ def _count_up_to(value: Column, sorted_values: Column, length: int) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def _joined_in_order(text: Column, order: Sequence[str], separator: str) -> Column:
-    entries = F.sort_array(F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("_text")))))
-    return F.when(F.size(entries) > 0, F.array_join(entries["_text"], separator))
+def _joined(entries: Column, separator: str) -> Column:
+    """The non-null ``_text`` fields of an array of structs, joined in the structs' order; null without any."""
+    has_text = F.array_max(entries["_text"]).isNotNull()
+    return F.when(has_text, F.array_join(F.sort_array(entries)["_text"], separator))
 
 
 @dataclass(frozen=True)
@@ -159,15 +160,17 @@ class Ordering:
         window = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return summaries.withColumns({name: measure.carry(F.col(name), window) for name, measure in measures.items()})
 
-    def concat(self, rows: DataFrame, entry: Column, separator: str) -> DataFrame:
+    def concat(self, rows: DataFrame, entry: Column, separator: str, distinct: bool = False) -> DataFrame:
         """Per group, ``members`` counts the rows and ``text`` joins their non-null entries in order.
 
-        Without entries the text is null. Slices are sorted and joined in parallel, so the task that finishes
-        a large group receives only the ready pieces of the one value it returns.
+        Without entries the text is null. With ``distinct``, rows that agree in order and entry count once.
+        Slices are sorted and joined in parallel, so the task that finishes a large group receives only the
+        ready pieces of the one value that it returns.
         """
+        entries = (F.collect_set if distinct else F.collect_list)(F.struct(*self.order, entry.alias("_text")))
         slices = rows.withColumn(_SLICE, self.slice_no).groupBy(*self.keys, _SLICE)
-        pieces = slices.agg(F.count("*").alias("members"), _joined_in_order(entry, self.order, separator).alias("text"))
+        pieces = slices.agg(F.size(entries).cast("bigint").alias("members"), _joined(entries, separator).alias("text"))
         if self.is_cut is None:
             return pieces.drop(_SLICE)
-        text = _joined_in_order(F.col("text"), [_SLICE], separator)
+        text = _joined(F.collect_list(F.struct(_SLICE, F.col("text").alias("_text"))), separator)
         return pieces.groupBy(*self.keys).agg(F.sum("members").alias("members"), text.alias("text"))

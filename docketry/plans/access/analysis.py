@@ -1,17 +1,17 @@
-"""Views of the access update report: by editor, and against what was known when the period closed."""
+"""Views of the access update report: by editor, by month, and against what was known when the period closed."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from docketry.defaults import AS_OF
+from docketry.defaults import AS_OF, FIRST_REPORT_MONTH
 from docketry.functions.literals import array_literal
-from docketry.functions.periods import TICK, moment
+from docketry.functions.periods import TICK, moment, month_starts
 from docketry.functions.text import is_filled
 from docketry.operators.tabulation import columns_from_data, crosstab, quoted
-from docketry.plans.access.report import AccessRules, update_events, update_lines, update_period
+from docketry.plans.access.report import AccessRules, monthly_update_events, update_events, update_lines, update_period
 from docketry.plans.status_log.events import EDITOR, EVENT_TIME
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.scratch import materialize
@@ -35,13 +35,17 @@ def access_update_restatement(
     def counts(known: Column) -> Column:
         activations = F.count_if(known & (F.col("statuscode") == rules.activated))
         decisions = F.count_if(known & (F.col("statuscode") == rules.put_in_force))
-        return F.struct(activations.alias("activations"), F.when(activations > 1, decisions).otherwise(0).alias("extra"))
+        admitted = F.when(activations > 1, decisions).otherwise(0)
+        return F.struct(activations.alias("activations"), admitted.alias("decisions"))
 
     documents = events.groupBy("unid").agg(*(counts(known).alias(view) for view, known in views.items()))
     cards = read_source(spark, sources, "resource_card")
     copies = (cards.where(rules.is_tracked) if rules.strict else cards).groupBy("unid")
     copies = copies.agg(F.count("*").alias("copies"), F.count_if(rules.is_tracked).alias("tracked"))
-    lines = {v: F.col(v)["activations"] * F.col("copies") + F.col(v)["extra"] * F.col("tracked") for v in views}
+    lines = {
+        view: F.col(view)["activations"] * F.col("copies") + F.col(view)["decisions"] * F.col("tracked")
+        for view in views
+    }
     return (
         documents.join(copies, "unid")
         .withColumns(lines)
@@ -72,3 +76,27 @@ def access_update_editor_crosstab(
     cells = F.array(*map(quoted, columns.values())).cast("array<bigint>")
     kinds = array_literal(list(columns), StringType())
     return wide.select(EDITOR, F.map_from_arrays(kinds, cells).alias("cells"), "updates")
+
+
+def access_update_monthly_indicator(
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    as_of: datetime = AS_OF,
+    since: date = FIRST_REPORT_MONTH,
+    rules: AccessRules = AccessRules(),
+) -> DataFrame:
+    """Set each month's reported number of updates, by resource type, against the resources behind it.
+
+    The report counts events, so one restless card can carry the indicator. ``busiest_share`` is the part of
+    the updates that the most updated resource accounts for.
+    """
+    events = monthly_update_events(read_source(spark, sources, "status_event"), month_starts(since, as_of), rules)
+    lines = update_lines(read_source(spark, sources, "resource_card"), events, rules, ["report_month"])
+    groups = ["report_month", "resource_type"]
+    per_resource = lines.groupBy(*groups, "unid").agg(F.sum("cnt").alias("lines"))
+    return per_resource.groupBy(*groups).agg(
+        F.sum("lines").alias("updates"),
+        F.count("*").alias("resources"),
+        (F.max("lines") / F.sum("lines")).alias("busiest_share"),
+    )

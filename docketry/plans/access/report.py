@@ -63,6 +63,12 @@ def update_events(log: DataFrame, rules: AccessRules) -> DataFrame:
     return relevant.withColumnRenamed(DOCUMENT, "unid")
 
 
+def monthly_update_events(log: DataFrame, months: list[date], rules: AccessRules) -> DataFrame:
+    """The ``update_events`` of some calendar months, with their ``report_month``."""
+    events = update_events(log.where(in_months(EVENT_TIME, months)), rules)
+    return events.withColumn("report_month", month_of(EVENT_TIME))
+
+
 def _activated_cards(cards: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str]) -> DataFrame:
     """The cards that have an activation, and so at least one line."""
     activations = events.where(F.col("statuscode") == rules.activated).groupBy(*per, "unid").count()
@@ -86,7 +92,7 @@ def update_lines(cards: DataFrame, events: DataFrame, rules: AccessRules, per: S
     events = events.select(*per, "unid", "statuscode", EDITOR)
     pairs = spread_join(events, _activated_cards(cards, events, rules, per), [*per, "unid"], probe=events)
     lines = pairs.where((F.col("statuscode") == rules.activated) | F.col("counts_decisions"))
-    return lines.select(*per, "resource_type", "resourcetypename", "link", EDITOR, F.lit(1).alias("cnt"))
+    return lines.select(*per, "unid", "resource_type", "resourcetypename", "link", EDITOR, F.lit(1).alias("cnt"))
 
 
 def access_update_report(
@@ -105,7 +111,7 @@ def access_update_report(
     cards = read_source(spark, sources, "resource_card")
     log = read_source(spark, sources, "status_event")
     events = update_events(log.where((period or update_period(as_of)).covers(EVENT_TIME)), rules)
-    lines = update_lines(cards, events, rules)
+    lines = update_lines(cards, events, rules).drop("unid")
     return store(or_placeholder(lines, rules.placeholder, witness=_activated_cards(cards, events, rules, ())), output)
 
 
@@ -138,16 +144,15 @@ def access_update_backfill(
 
     def build(months: list[date]) -> DataFrame:
         cards = read_source(spark, sources, "resource_card")
-        log = read_source(spark, sources, "status_event").where(in_months(EVENT_TIME, months))
-        events = update_events(log, rules).withColumn("report_month", month_of(EVENT_TIME))
+        events = monthly_update_events(read_source(spark, sources, "status_event"), months, rules)
         return with_group_placeholders(
-            update_lines(cards, events, rules, ["report_month"]),
+            update_lines(cards, events, rules, ["report_month"]).drop("unid"),
             listed(spark, "report_month", months),
             rules.placeholder,
             witness=_activated_cards(cards, events, rules, ["report_month"]),
         )
 
-    table = PeriodTable(spark, output or scratch_folder(spark), "report_month")
+    table = PeriodTable(spark, output or scratch_folder(spark))
     wanted = month_starts(since, as_of)
     table.rebuild(wanted, revision, build)
     return table.read(wanted)

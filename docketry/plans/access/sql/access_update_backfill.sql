@@ -1,15 +1,5 @@
--- uses: described_cards
-WITH events AS (
-    SELECT *, date_trunc('month', server_time_at_create)::DATE AS event_month,
-           count(*) FILTER (statuscode = 20)
-               OVER (PARTITION BY parentdocunids, date_trunc('month', server_time_at_create)) AS activations
-    FROM status_event
-    WHERE server_time_at_create <= last_day(server_time_at_create) + TIME '23:59:59.997'
-), lines AS (
-    SELECT * FROM described_cards JOIN events ON parentdocunids = unid
-    WHERE statuscode = 20 OR (statuscode = 190 AND tracked AND activations > 1)
-)
+-- uses: monthly_access_update_lines
 SELECT first_day::DATE AS report_month, coalesce(resource_type, 'Документы не найдены') AS resource_type,
        resourcetypename, link, user_name_creator_fio, (unid IS NOT NULL)::INT AS cnt
 FROM generate_series(DATE '2022-12-01', DATE '2024-02-01', INTERVAL 1 MONTH) AS months (first_day)
-LEFT JOIN lines ON event_month = first_day
+LEFT JOIN monthly_access_update_lines ON event_month = first_day

@@ -16,10 +16,14 @@ def approval_signer_lists(spark: SparkSession, sources: Sources) -> DataFrame:
     approvals = read_source(spark, sources, "approval").select("id", F.col("unid").alias(PROJECT))
     order = ["currentlevel", "created", "id"]
     visas = read_source(spark, sources, "visa").select(PROJECT, *order, "author_fio")
-    # Orphans go first, since a blank or dangling project id can gather a list far larger than any real one.
-    attached = spread_join(visas.distinct(), approvals.select(PROJECT).distinct(), [PROJECT], "left_semi", probe=visas)
+    by_project = Ordering.fit(visas, [PROJECT], order)
+    if by_project.is_cut is not None:
+        # A blank or dangling project id can gather a list far larger than any real one, which nobody would
+        # read. Only the cut groups need checking, and their number is capped, so they can be broadcast.
+        real = approvals.where(by_project.is_cut).select(PROJECT, F.lit(True).alias("is_real")).distinct()
+        visas = visas.join(F.broadcast(real), PROJECT, "left").where(F.col("is_real") | ~by_project.is_cut)
     entry = with_detail("author_fio", F.col("currentlevel").cast("string"))
-    sheets = Ordering.fit(visas, [PROJECT], order).concat(attached, entry, LIST_SEPARATOR)
+    sheets = by_project.concat(visas, entry, LIST_SEPARATOR, distinct=True)
     return spread_join(approvals, sheets, [PROJECT], "left").select(
         F.col("id").alias("approval_id"), F.coalesce("members", F.lit(0)).alias("visas"), F.col("text").alias("signers")
     )

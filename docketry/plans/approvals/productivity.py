@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docketry.defaults import AS_OF, FIRST_REPORT_MONTH
 from docketry.functions.links import anchor, document_anchor, document_url
 from docketry.functions.periods import in_months, month_of, month_start, month_starts
-from docketry.functions.text import spaced
+from docketry.functions.text import fold_case, spaced
 from docketry.operators.count_once import count_once
 from docketry.operators.placeholders import listed, with_group_placeholders
 from docketry.operators.skew import spread_join
@@ -59,13 +59,16 @@ def confirmed_approvals(
     )
 
 
+def _desk_positions(spark: SparkSession, sources: Sources, rules: ProductivityRules) -> DataFrame:
+    positions = read_source(spark, sources, "org_structure").where(F.col("shortpath").isin(*rules.position_paths))
+    return positions.select(F.col(ACCOUNT).alias(SIGNER), "shortpath", document_url().alias("position_url"))
+
+
 def _signature_lines(spark: SparkSession, sources: Sources, months: list[date], rules: ProductivityRules) -> DataFrame:
     """One line per visa, position of its signer and confirmed approval; repeats on any side multiply."""
     visas = first_level(read_source(spark, sources, "visa")).select(PROJECT, SIGNER, "author_fio", "created")
-    positions = read_source(spark, sources, "org_structure").where(F.col("shortpath").isin(*rules.position_paths))
-    positions = positions.select(F.col(ACCOUNT).alias(SIGNER), "shortpath", document_url().alias("position_url"))
     approvals = confirmed_approvals(spark, sources, months, rules).drop("id").withColumnRenamed("unid", PROJECT)
-    signed = spread_join(visas, positions, [SIGNER], probe=visas)
+    signed = spread_join(visas, _desk_positions(spark, sources, rules), [SIGNER], probe=visas)
     return spread_join(signed, approvals, [PROJECT], probe=visas).select(
         month_of("statconfirmdate").alias("report_month"),
         F.col("author_fio").alias("fio"),
@@ -142,7 +145,7 @@ def productivity_backfill(
 
     Months that already have this ``revision`` are skipped; a higher one replaces them.
     """
-    table = PeriodTable(spark, output or scratch_folder(spark), "report_month")
+    table = PeriodTable(spark, output or scratch_folder(spark))
     months = month_starts(since, month_start(as_of, -1))
     table.rebuild(months, revision, lambda pending: productivity_reports(spark, sources, pending, rules))
     return (
@@ -151,3 +154,29 @@ def productivity_backfill(
         .agg(F.count("*").alias("row_count"), F.sum("cnt").alias("projects"), F.sum("cnt2").alias("specialists"))
         .withColumn("projects_per_specialist", F.try_divide("projects", "specialists"))
     )
+
+
+def productivity_lost_projects(
+    spark: SparkSession, sources: Sources, *, as_of: datetime = AS_OF, rules: ProductivityRules = ProductivityRules()
+) -> DataFrame:
+    """List the projects that the specialists signed but get no credit for, through a fault in the data.
+
+    Each was confirmed in the reported month, yet no copy of it reaches the report: it is ``not_indexed``, or
+    its type is a counted one only if case and trailing spaces are ignored (``type_misspelled``), or both.
+    """
+    months = [month_start(as_of, -1)]
+    is_meant = fold_case("type_project").isin(*(fold_case(F.lit(name)) for name in rules.document_types))
+    approvals = read_source(spark, sources, "approval").where(in_months("statconfirmdate", months) & is_meant)
+    index = read_source(spark, sources, "approval_index").distinct().withColumn("indexed", F.lit(True))
+    not_indexed, misspelled = F.isnull("indexed"), ~F.col("type_project").isin(*rules.document_types)
+    projects = approvals.join(index, "id", "left").groupBy(F.col("unid").alias(PROJECT))
+    faults = projects.agg(
+        F.bool_or(not_indexed).alias("not_indexed"),
+        F.bool_or(misspelled).alias("type_misspelled"),
+        F.bool_and(not_indexed | misspelled).alias("is_lost"),
+    )
+    visas = first_level(read_source(spark, sources, "visa")).select("id", PROJECT, SIGNER)
+    desk = _desk_positions(spark, sources, rules).select(SIGNER).distinct()
+    signed = spread_join(visas, desk, [SIGNER], "left_semi", probe=visas).groupBy(PROJECT)
+    lost = faults.where("is_lost").join(signed.agg(F.count_distinct("id").alias("visas")), PROJECT)
+    return lost.select(F.col(PROJECT).alias("project_unid"), "not_indexed", "type_misspelled", "visas")

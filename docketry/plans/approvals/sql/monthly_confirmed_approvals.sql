@@ -1,3 +1,4 @@
+-- uses: counted_document_types
 -- The indexed approvals of the counted types, with the month that they were confirmed in.
 SELECT date_trunc('month', statconfirmdate)::DATE AS report_month, id, unid,
        '<A HRef="Notes://' || server_name || '/' || dbreplicaid || '/0/' || universalid || '">'
@@ -5,14 +6,4 @@ SELECT date_trunc('month', statconfirmdate)::DATE AS report_month, id, unid,
        registration_number, statconfirmdate
 FROM approval JOIN approval_index USING (id)
 WHERE statconfirmdate <= last_day(statconfirmdate) + TIME '23:59:59.997'
-  AND type_project IN (
-      'Руководство / инструкция администратора IT системы',
-      'Паспорт объектового доступа',
-      'Заявление о переводе сотрудника',
-      'Заявление о приеме на работу',
-      'Приказ / Распоряжение о создании / изменении структуры',
-      'Приказ / Распоряжение об изменении структуры на основании решения Совета',
-      'Заявление о назначении временно исполняющего обязанности',
-      'Карточка IT работы',
-      'Разрешение о прохождении практики на должности'
-  )
+  AND type_project IN (FROM counted_document_types)

@@ -1,6 +1,7 @@
 WITH flagged AS (
     SELECT id, mostparentdocunid, author_fio,
-           (row_number() OVER (PARTITION BY mostparentdocunid ORDER BY created NULLS LAST, id) = 1)::INT AS project_flag,
+           (row_number() OVER (PARTITION BY mostparentdocunid ORDER BY created NULLS LAST, id) = 1)::INT
+               AS project_flag,
            (row_number() OVER (PARTITION BY author_fio ORDER BY created NULLS LAST, id) = 1)::INT AS person_flag
     FROM (SELECT DISTINCT * FROM visa)
 )

@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.defaults import AS_OF
 from docketry.functions.links import document_anchor
+from docketry.functions.periods import midnight, moment, month_start
 from docketry.functions.text import first_match, is_blank
 from docketry.operators.placeholders import or_placeholder, with_group_placeholders
 from docketry.operators.tabulation import crosstab, subtotals, with_total_row
+from docketry.operators.versions import newest_per_key
+from docketry.plans.equipment.current import ITEM, VERSION_ORDER, item_versions
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.sinks import store
 
@@ -90,6 +95,24 @@ def equipment_inventory_report(
     return store(or_placeholder(_owner_lines(spark, sources, rules), rules.placeholder), output)
 
 
+def equipment_inventory_at_month_end(
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    rules: InventoryRules = InventoryRules(),
+) -> DataFrame:
+    """Give the inventory report as it stood at the end of the month before ``as_of``.
+
+    The current-version flag only tells of today, so each item's newest version of that time takes its place.
+    """
+    saved = read_source(spark, sources, "equipment").where(F.col("modified") < moment(midnight(month_start(as_of))))
+    then_current = newest_per_key(item_versions(saved).drop("last_version"), [ITEM], VERSION_ORDER)
+    equipment = then_current.withColumn("last_version", F.lit(1))
+    return equipment_inventory_report(spark, {"equipment": equipment}, output=output, rules=rules)
+
+
 def equipment_inventory_subtotals(
     spark: SparkSession,
     sources: Sources,

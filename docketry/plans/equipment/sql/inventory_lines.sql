@@ -1,17 +1,3 @@
+-- uses: parking_versions
 -- The current parking equipment of all owners.
-WITH unit_types (unit_type, kind, functions) AS (
-    VALUES ('Терминал въезда', 'Терминал въезда-выезда', ['Контроль въезда', 'Въездной парковочный терминал']),
-           ('Терминал выезда', 'Терминал въезда-выезда', ['Контроль выезда', 'Выездной парковочный терминал']),
-           ('Кассовый терминал', 'Кассовый автомат', NULL),
-           ('Шлагбаум', 'Шлагбаум', NULL),
-           ('Видеокамера СРНЗ', 'Видеокамера (распознавание номерных знаков автомобилей)', NULL),
-           ('Мультикон', 'Мультикон', NULL),
-           ('Банкнотоприемник', 'Банкнотоприемник', NULL),
-           ('Эквайринг', 'Эквайринг', NULL)
-)
-SELECT enterprise_owner_unit, unit_type, category,
-       '<A HRef="Notes://' || server_name || '/' || dbreplicaid || '/0/' || universalid || '">' || unit || '</A>' AS link,
-       status_unit_name, location_unit
-FROM equipment JOIN unit_types ON category = 'Оборудование АПС/' || kind
-WHERE last_version = 1 AND coalesce(trim(delete_mark, ' '), '') = ''
-  AND (functions IS NULL OR list_contains(functions, function_unit))
+SELECT * FROM parking_versions WHERE last_version = 1

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from docketry.defaults import AS_OF, FIRST_REPORTING_YEAR
 from docketry.functions.deadlines import (
+    LATE,
     NOT_FILED,
     ON_TIME,
+    UNCONFIRMED,
     confirmed_at,
     deadline_after,
     severity,
@@ -57,6 +59,26 @@ def filing_deadline_classes(spark: SparkSession, sources: Sources, *, as_of: dat
     )
 
 
+def filing_copy_conflicts(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Find the filings whose copies fall into different deadline classes, and count the copies in each.
+
+    The deadline report shows every copy, so such a filing is both a violation and not, or two different ones.
+    """
+    violation = violation_type(confirmed_at(), deadline_after("period_date"))
+    classes = {"on_time": ON_TIME, "unconfirmed": UNCONFIRMED, "late": LATE}
+    return (
+        read_source(spark, sources, "filing")
+        .where(is_filled("unid") & F.isnotnull("period_date"))
+        .groupBy("unid")
+        .agg(
+            F.count("*").alias("copies"),
+            *(F.count_if(violation == code).alias(name) for name, code in classes.items()),
+            F.min(confirmed_at()).alias("first_confirmed"),
+        )
+        .where(F.greatest(*classes) < F.col("copies"))
+    )
+
+
 def _entities(spark: SparkSession, sources: Sources, rules: ReserveRules) -> DataFrame:
     return reporting_entities(spark, sources, rules).accepted.withColumn("name_key", rules.name_key("full_name"))
 
@@ -107,9 +129,8 @@ def _notices(violations: DataFrame) -> DataFrame:
     counts = per_entity.groupBy("recipient").agg(
         F.count("*").alias("entities"), F.count_if(F.col("violation_type") == NOT_FILED).alias("not_filed")
     )
-    names = violations.select("recipient", "full_name")
-    by_name = Ordering.fit(names, ["recipient"], ["full_name"])
-    lists = by_name.concat(names.distinct(), F.col("full_name"), LIST_SEPARATOR)
+    by_name = Ordering.fit(violations, ["recipient"], ["full_name"])
+    lists = by_name.concat(violations, F.col("full_name"), LIST_SEPARATOR, distinct=True)
     return counts.join(lists.select("recipient", F.col("text").alias("entity_names")), "recipient")
 
 

@@ -131,7 +131,8 @@ def deadline_reports(
     lines = _numbered(_matched_lines(entities, filings, years, rules))
     # A year without entities still gets its header.
     all_years, no_lines = listed(spark, "report_year", years), {"qty_vio": 0, "qty_nrm": 0}
-    return _presented(with_group_placeholders(_with_responsible(lines, lists), all_years, no_lines, lines), as_of, rules)
+    reports = with_group_placeholders(_with_responsible(lines, lists), all_years, no_lines, witness=lines)
+    return _presented(reports, as_of, rules)
 
 
 def reserve_deadline_report(
@@ -183,7 +184,7 @@ def reserve_deadline_backfill(
     Years that already have this ``revision`` are skipped; a higher one replaces them. ``unassigned`` counts
     the violations that nobody answers for.
     """
-    table = PeriodTable(spark, output or scratch_folder(spark), "report_year")
+    table = PeriodTable(spark, output or scratch_folder(spark), "report_year", "int")
     years = range(first_year, reporting_year(as_of) + 1)
     table.rebuild(years, revision, lambda pending: deadline_reports(spark, sources, pending, as_of, rules))
 

@@ -16,5 +16,6 @@ WITH entities AS (
     FROM spellings
 )
 SELECT party.name AS jur_person_name, entity.name AS full_name, levenshtein(party.code, entity.code)::INT AS distance
-FROM coded AS party JOIN coded AS entity ON length(entity.code) BETWEEN length(party.code) - 2 AND length(party.code) + 2
+FROM coded AS party
+JOIN coded AS entity ON length(entity.code) BETWEEN length(party.code) - 2 AND length(party.code) + 2
 WHERE entity.is_entity AND NOT party.is_entity AND distance <= 2

@@ -112,16 +112,12 @@ def reserve_statements(filings: DataFrame, years: Sequence[int], rules: ReserveR
     return conform(rows, STATEMENT_SCHEMA)
 
 
-def named_parties(spark: SparkSession, sources: Sources) -> DataFrame:
-    """The distinct pairs of a filing's ``unid`` and a name that it gives."""
-    return read_source(spark, sources, "filing_party").withColumnRenamed("parentdocunid", "unid").distinct()
-
-
 def reserve_filings(spark: SparkSession, sources: Sources, years: Sequence[int], rules: ReserveRules) -> Checked:
     """The distinct statements of the years, once for each party. A statement without a party drops out."""
     statements, rejected = reserve_statements(read_source(spark, sources, "filing"), years, rules)
+    parties = read_source(spark, sources, "filing_party").withColumnRenamed("parentdocunid", "unid")
     # Both sides lose their repeats first, so copies never multiply each other and the pairs are distinct.
-    return Checked(spread_join(statements.distinct(), named_parties(spark, sources), ["unid"]), rejected)
+    return Checked(spread_join(statements.distinct(), parties.distinct(), ["unid"]), rejected)
 
 
 def classified_filings(filings: DataFrame, rules: ReserveRules) -> DataFrame:

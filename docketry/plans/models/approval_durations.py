@@ -20,7 +20,9 @@ def _shrunk_mean(value: Column, towards: Column, weight: int) -> Column:
     return (F.coalesce(F.sum(value), F.lit(0.0)) + weight * towards) / (F.count(value) + weight)
 
 
-def approval_duration_estimates(spark: SparkSession, sources: Sources, *, cutoff: date = date(2023, 12, 1)) -> DataFrame:
+def approval_duration_estimates(
+    spark: SparkSession, sources: Sources, *, cutoff: date = date(2023, 12, 1)
+) -> DataFrame:
     """Predict the seconds to confirmation for approvals started from ``cutoff`` on, from those confirmed before.
 
     The prediction is the geometric mean for the approval's type and starting weekday, which tells how soon
@@ -28,7 +30,11 @@ def approval_duration_estimates(spark: SparkSession, sources: Sources, *, cutoff
     sums. Thin groups lean on the level above. ``actual_s`` is the true time, shown for checking only.
     """
     approvals = read_source(spark, sources, "approval").withColumns(
-        {"kind": fold_case("type_project"), "weekday": F.weekday(F.to_date("created")), "actual_s": turnaround_seconds()}
+        {
+            "kind": fold_case("type_project"),
+            "weekday": F.weekday(F.to_date("created")),
+            "actual_s": turnaround_seconds(),
+        }
     )
     start = moment(midnight(cutoff))
     examples = approvals.where(F.isnotnull("actual_s") & (F.col("statconfirmdate") < start))

@@ -19,7 +19,8 @@ PRIOR_ACTIVATIONS = 10
 
 def _editor_days(log: DataFrame, cards: DataFrame, repeat_days: int) -> DataFrame:
     """Per editor and day, the activations of resource cards and those that came soon after another."""
-    activations = complete_events(log).where(F.col("statuscode") == ACTIVATED).select("id", DOCUMENT, EVENT_TIME, EDITOR)
+    activations = complete_events(log).where(F.col("statuscode") == ACTIVATED)
+    activations = activations.select("id", DOCUMENT, EVENT_TIME, EDITOR)
     card_ids = cards.select(F.col("unid").alias(DOCUMENT)).distinct()
     of_cards = spread_join(activations.distinct(), card_ids, [DOCUMENT], "left_semi", probe=activations)
     chained = Ordering.fit(activations, [DOCUMENT], [EVENT_TIME, "id"]).annotate(of_cards, before=previous(EVENT_TIME))

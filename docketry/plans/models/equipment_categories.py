@@ -24,7 +24,7 @@ def _clues() -> Column:
 
 def _learn(examples: DataFrame, sizes: DataFrame, total: int) -> DataFrame:
     """Naive Bayes: per clue and category seen together, the log-odds that the clue adds to the category."""
-    together = materialize(examples.select(F.explode("clues").alias("clue"), "category").groupBy("clue", "category").count())
+    together = materialize(examples.withColumn("clue", F.explode("clues")).groupBy("clue", "category").count())
     overall = together.groupBy("clue").agg((F.sum("count") / total).alias("overall_share"))
     lift = F.col("count") / F.col("size") / F.col("overall_share")
     return spread_join(spread_join(together, sizes, ["category"]), overall, ["clue"]).select(

@@ -91,7 +91,7 @@ def late_filing_risk(spark: SparkSession, sources: Sources, *, cutoff: date = da
     known, misses = filings.agg(F.count("known_miss"), F.count_if("known_miss")).first()
     miss_rate = (misses + 1) / (known + 2)
     if misses in (0, known):
-        return filings.select("id", "missed", F.lit(miss_rate).alias("risk"))
+        return filings.where(~is_learning).select("id", "missed", F.lit(miss_rate).alias("risk"))
 
     features = materialize(_features(filings, read_source(spark, sources, "filing_party"), miss_rate))
     return features.where(F.isnull("known_miss")).select("id", "missed", F.round(_fit_risk(features), 6).alias("risk"))

@@ -1,9 +1,9 @@
-"""Roll-ups over the hierarchy of units."""
+"""The hierarchy of units: roll-ups along the parent links, and paths that disagree with them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.text import is_filled
+from docketry.functions.text import first_match, is_blank, is_filled, path_depth, path_prefix
 from docketry.operators.graph import shortest_paths
 from docketry.operators.skew import spread_join
 from docketry.plans.organisation.structure import POSITION, UNIT, is_active, is_kind
@@ -13,7 +13,8 @@ from docketry.sources.catalog import Sources, read_source
 def _subtrees(units: DataFrame) -> DataFrame:
     """Each unit with every ``member`` below it and the ``hops`` down to it, and with itself at 0 hops."""
     ids = units.select("unid").distinct()
-    links = spread_join(units.select("parentdocunid", "unid"), ids.toDF("parentdocunid"), ["parentdocunid"], "left_semi")
+    links = units.select(F.col("parentdocunid").alias("parent"), "unid")
+    links = spread_join(links, ids.toDF("parent"), ["parent"], "left_semi")
     below = shortest_paths(links).toDF("unid", "member", "hops")
     return below.unionByName(ids.withColumns({"member": F.col("unid"), "hops": F.lit(0)}))
 
@@ -50,3 +51,21 @@ def org_subtree_headcount(spark: SparkSession, sources: Sources) -> DataFrame:
     headcounts = _headcounts(subtrees.where(~closes_cycle), staffed)
     units = shapes.join(headcounts, "unid", "left").fillna(0, "headcount")
     return units.select("unid", "subunits", "height", "headcount", "in_cycle")
+
+
+def org_path_audit(spark: SparkSession, sources: Sources) -> DataFrame:
+    """Find the structure rows whose path is not their parent unit's path and one piece more.
+
+    The productivity figures pick and group people by path, so such a row is counted in the wrong place.
+    Any copy of the parent may supply the path; ``parent_path`` shows the first in code-point order.
+    """
+    structure = read_source(spark, sources, "org_structure")
+    parents = structure.where(is_kind(UNIT)).select("unid", "shortpath").toDF("parentdocunid", "parent_path").distinct()
+    implied_path = path_prefix("shortpath", path_depth("shortpath") - 1).alias("parent_path")
+    children = structure.where(is_filled("parentdocunid")).select("id", "parentdocunid", "shortpath", implied_path)
+    misfits = spread_join(children, parents, parents.columns, "left_anti", probe=children).drop("parent_path")
+
+    known = parents.groupBy("parentdocunid").agg(F.min("parent_path").alias("parent_path"), F.count("*").alias("paths"))
+    problem = first_match([(F.isnull("paths"), "unknown_parent"), (is_blank("shortpath"), "no_path")], "other_path")
+    explained = spread_join(misfits, known, ["parentdocunid"], "left")
+    return explained.select("id", problem.alias("problem"), "shortpath", "parent_path")

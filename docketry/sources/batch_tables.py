@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from docketry.operators.skew import spread_join
 from docketry.sources.catalog import read_folders
-from docketry.sources.locations import partition_values
+from docketry.sources.locations import exists, partition_values
 from docketry.sources.sinks import publish_folder
 
 # Keyed tables are folded into a snapshot this often, which bounds how many batches a reader has to merge.
@@ -46,8 +46,9 @@ class AppendTable:
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as this batch, unless it is stored already."""
-        if batch not in self._numbers("batch"):
-            publish_folder(rows.select(*self.schema.names).to(self.schema), f"{self.folder}/batch={batch}")
+        folder = f"{self.folder}/batch={batch}"
+        if not exists(self.spark, folder):
+            publish_folder(rows.select(*self.schema.names).to(self.schema), folder)
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -22,7 +22,8 @@ class PeriodTable:
 
     spark: SparkSession
     folder: str
-    column: str
+    column: str = "report_month"
+    column_type: str = "date"
 
     def _period_folder(self, period: PeriodKey | str) -> str:
         return f"{self.folder}/{self.column}={period}"
@@ -57,5 +58,5 @@ class PeriodTable:
             for period in wanted
             if (revision := self.revision_of(period))
         ]
-        rows = self.spark.read.option("basePath", self.folder).parquet(*folders).drop("revision")
-        return rows.select(self.column, *(name for name in rows.columns if name != self.column))
+        rows = self.spark.read.option("basePath", self.folder).parquet(*folders)
+        return rows.select(rows[self.column].cast(self.column_type), *rows.drop(self.column, "revision").columns)

@@ -10,6 +10,7 @@ from docketry.plans.status_log.events import EDITOR, EVENT_TIME
 from docketry.session import concurrently
 from docketry.sources.batch_tables import AppendTable, CounterTable, UpsertTable
 from docketry.sources.catalog import Sources, read_source
+from docketry.streaming.deduplication import first_arrivals
 from docketry.streaming.live_table import Batch, LiveTable
 
 _CARD_MONTH = ["unid", "report_month"]
@@ -41,7 +42,7 @@ class AccessUpdates(LiveTable):
     def changes(self, status_event: DataFrame) -> DataFrame:
         events = update_events(status_event.where(F.isnotnull(EVENT_TIME)), self.rules)
         events = events.withColumns({"event_id": F.col("id"), "report_month": month_of(EVENT_TIME)})
-        return events.select(*self.held.columns).dropDuplicates(["event_id"])
+        return first_arrivals(events.select(*self.held.columns))
 
     def apply(self, batch: Batch) -> None:
         is_activation = F.col("statuscode") == self.rules.activated

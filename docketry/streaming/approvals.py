@@ -17,6 +17,7 @@ from docketry.plans.approvals.visas import PROJECT, SIGNER, first_level
 from docketry.session import concurrently
 from docketry.sources.batch_tables import CounterTable, KeyedTable, UpsertTable
 from docketry.sources.catalog import Sources, read_source
+from docketry.streaming.deduplication import first_arrivals
 from docketry.streaming.live_table import Batch, LiveTable
 
 TIME_TO_SIGN = timedelta(hours=72)
@@ -41,7 +42,7 @@ class SignerProductivity(LiveTable):
         visas = first_level(visa).select("id", F.col(PROJECT).alias("unid"), SIGNER).dropna()
         indexed = approval.join(self.index, "id", "left_semi")
         confirmations = indexed.select("unid", month_of(confirmed_at()).alias("report_month")).dropna()
-        return visas.unionByName(confirmations, allowMissingColumns=True).dropDuplicates()
+        return first_arrivals(visas.unionByName(confirmations, allowMissingColumns=True))
 
     def apply(self, batch: Batch) -> None:
         signed_now = batch.rows.where(F.isnotnull("id")).groupBy("unid", SIGNER).count()

@@ -1,0 +1,21 @@
+"""Telling a row's first arrival from its repeats, however far apart they come."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def sightings(stream: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
+    """The keys that occur in each batch, with ``is_first`` and aggregates over all batches. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges the copies before the
+    shuffle. In a stream the current timestamp is that of the batch, also on a replay, so a key is new exactly
+    if it has been seen under only one.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_first = (F.min("_batch_time") == F.max("_batch_time")).alias("is_first")
+    return stamped.groupBy(*keys).agg(is_first, *(value.alias(name) for name, value in aggregates.items()))
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs update mode."""
+    return sightings(stream, stream.columns).where("is_first").drop("is_first")

@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from docketry.defaults import AS_OF
 from docketry.functions.deadlines import NOT_FILED, violation_type, yearly_deadline
 from docketry.operators.skew import spread_join
-from docketry.plans.filings.staging import (
-    ReserveRules,
-    named_parties,
-    reporting_entities,
-    reporting_year,
-    reserve_statements,
-)
+from docketry.plans.filings.staging import ReserveRules, reporting_entities, reporting_year, reserve_statements
 from docketry.sources.batch_tables import UpsertTable
-from docketry.sources.catalog import Sources
+from docketry.sources.catalog import Sources, read_source
+from docketry.streaming.deduplication import sightings
 from docketry.streaming.live_table import Batch, LiveTable
 
 # The stream's batches count from 0, so the opening board goes before them.
@@ -43,7 +38,8 @@ class DeadlineBoard(LiveTable):
         self.year = year
         self.rules = rules
         name_key = rules.name_key("jur_person_name").alias("name_key")
-        self.parties = named_parties(spark, sources).select("unid", name_key).distinct()
+        parties = read_source(spark, sources, "filing_party")
+        self.parties = parties.select(F.col("parentdocunid").alias("unid"), name_key)
         self.board = UpsertTable(spark, f"{self.folder}/board", self.SCHEMA, ["unid", "full_name"])
         self.board.commit(_OPENING_BATCH, self._opening_board())
 
@@ -60,15 +56,11 @@ class DeadlineBoard(LiveTable):
     def changes(self, filing: DataFrame) -> DataFrame:
         # A statement counts when its first copy arrives, but any copy may bring an earlier confirmation.
         copies = reserve_statements(filing, [self.year], self.rules).accepted
-        first_copies = copies.select("unid").dropDuplicates().withColumn("is_first", F.lit(True))
-        return first_copies.unionByName(copies.select("unid", "statconfirmdate").dropna(), allowMissingColumns=True)
+        return sightings(copies, ["unid"], confirmed=F.min("statconfirmdate"))
 
     def apply(self, batch: Batch) -> None:
-        statements = batch.rows.groupBy("unid").agg(
-            F.count_if("is_first").alias("added"), F.min("statconfirmdate").alias("confirmed")
-        )
-        named = spread_join(self.parties, statements, ["unid"]).groupBy("name_key")
-        news = batch.keep(named.agg(F.sum("added").alias("added"), F.min("confirmed").alias("confirmed")))
+        mentions = spread_join(self.parties, batch.rows, ["unid"]).distinct().groupBy("name_key")
+        news = batch.keep(mentions.agg(F.count_if("is_first").alias("added"), F.min("confirmed").alias("confirmed")))
         entities = self.board.look_up(news.select("name_key"), before=batch.number)
         first_confirmed = F.least("first_confirmed", "confirmed")
         standing = {

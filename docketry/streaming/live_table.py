@@ -21,6 +21,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,7 +41,7 @@ class Batch:
 
 def follow_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the source's declared schema."""
-    return spark.readStream.schema(declared_schema(source)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(declared_schema(source)).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
 
 
 @contextmanager
@@ -62,7 +64,6 @@ class LiveTable(ABC):
     """
 
     streams: tuple[str, ...]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None):
         self.spark = spark
@@ -72,7 +73,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def changes(self, **streams: DataFrame) -> DataFrame:
-        """The streaming part of the work, from the arriving rows of each source."""
+        """The streaming part of the work, run in update mode on the arriving rows of each source."""
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:
@@ -84,7 +85,7 @@ class LiveTable(ABC):
 
     def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
         """Follow the given streams, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.changes(**streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.changes(**streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         with _defaults(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 

@@ -10,8 +10,9 @@ from docketry.functions.periods import duration, time_slot
 from docketry.functions.text import is_filled
 from docketry.operators.versions import newest_per_key
 from docketry.plans.status_log.events import ACTIVATED, DOCUMENT, EDITOR, EVENT_TIME, complete_events
-from docketry.sources.batch_tables import UpsertTable
+from docketry.sources.batch_tables import CounterTable, UpsertTable
 from docketry.sources.catalog import Sources
+from docketry.streaming.deduplication import first_arrivals
 from docketry.streaming.live_table import Batch, LiveTable
 
 LATE_AFTER = timedelta(hours=24)
@@ -19,28 +20,23 @@ SESSION_GAP = timedelta(minutes=30)
 
 
 class DailyStatusCounts(LiveTable):
-    """Distinct events per day and status. The stream's state holds the ids seen and the running counts."""
+    """Distinct events per day and status. The stream's state holds the events seen, and each batch adds the new."""
 
     streams = ("status_event",)
-    output_mode = "update"
 
     @cached_property
-    def counts(self) -> UpsertTable:
+    def counts(self) -> CounterTable:
         schema = "event_day date, statuscode int, events bigint, late_events bigint"
-        return UpsertTable(self.spark, f"{self.folder}/counts", schema, ["event_day", "statuscode"])
+        return CounterTable(self.spark, f"{self.folder}/counts", schema, ["event_day", "statuscode"])
 
     def changes(self, status_event: DataFrame) -> DataFrame:
         is_late = F.col("loaded_at") - F.col(EVENT_TIME) > duration(LATE_AFTER)
-        return (
-            status_event.where(F.isnotnull(EVENT_TIME))
-            .select("id", F.to_date(EVENT_TIME).alias("event_day"), "statuscode", is_late.alias("is_late"))
-            .dropDuplicates(["id"])
-            .groupBy("event_day", "statuscode")
-            .agg(F.count("*").alias("events"), F.count_if("is_late").alias("late_events"))
-        )
+        dated = status_event.withColumns({"event_day": F.to_date(EVENT_TIME), "is_late": is_late})
+        return first_arrivals(dated.where(F.isnotnull(EVENT_TIME)).select("id", "event_day", "statuscode", "is_late"))
 
     def apply(self, batch: Batch) -> None:
-        self.counts.commit(batch.number, batch.rows)
+        added = (F.count("*").alias("events"), F.count_if("is_late").alias("late_events"))
+        self.counts.commit(batch.number, batch.rows.groupBy(*self.counts.keys).agg(*added))
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -50,7 +46,6 @@ class CurrentStatus(LiveTable):
     """Each document's latest event. The stream's state holds it, so a late older event changes nothing."""
 
     streams = ("status_event",)
-    output_mode = "update"
 
     @cached_property
     def documents(self) -> UpsertTable:
@@ -89,7 +84,7 @@ class EditorSessions(LiveTable):
 
     def changes(self, status_event: DataFrame) -> DataFrame:
         events = status_event.where(is_filled(EDITOR) & F.isnotnull(EVENT_TIME))
-        return events.select("id", EDITOR, EVENT_TIME, "statuscode").dropDuplicates(["id"])
+        return first_arrivals(events.select("id", EDITOR, EVENT_TIME, "statuscode"))
 
     def apply(self, batch: Batch) -> None:
         arrived = batch.rows.groupBy(EDITOR, time_slot(F.col(EVENT_TIME), SESSION_GAP).alias("slot")).agg(

@@ -19,7 +19,17 @@ from docketry.sources.schemas import SCHEMAS, declared_schema
 from tests.support import at
 
 BLANKS = [None, "", "  "]
-TEXTS = ["Ёж & <Ко>", 'с "кавычкой", \\', "две\nстроки", "возврат\r\nкаретки\r", "\t", " край ", "😀 знак", "\uffeeя", "a.b`c"]
+TEXTS = [
+    "Ёж & <Ко>",
+    'с "кавычкой", \\',
+    "две\nстроки",
+    "возврат\r\nкаретки\r",
+    "\t",
+    " край ",
+    "😀 знак",
+    "\N{HALFWIDTH WHITE CIRCLE}я",
+    "a.b`c",
+]
 NAMES = ["Иванов И.И.", "иванов и.и.  ", "Ёлкина Е.", "Елкина Е.", "Smith J.", *TEXTS]
 ENTERPRISES = ["Орвенталь", "орвенталь", "Север", "Юг", "Запад/Восток=1", "д" * 300]
 ACCOUNTS = [f"CN=user {number}" for number in range(25)] + ["cn=user 1", "CN=user 1 "]
@@ -45,7 +55,7 @@ EDGE_TIMES = [
         "2024-03-01 00:00:00",
     )
 ]
-BUSY_TIMES = [at("2023-03-12 00:00:00"), at("2023-08-18 22:00:00"), at("2024-01-10 08:00:00"), at("2024-01-13 08:00:00")]
+BUSY_TIMES = [at("2023-03-12 00:00"), at("2023-08-18 22:00"), at("2024-01-10 08:00"), at("2024-01-13 08:00")]
 
 
 class _Maker:
@@ -57,7 +67,8 @@ class _Maker:
         self.roles = [*roles, roles[1][:16], roles[2][4:28], "F0", "a.*", "я;"]
         self.entity_names = [f"«{a} {b}»" for a in ("Луч", "Лучи", "Ёлка", "Елка", "Дом") for b in ("А", "Б", "Сервис")]
         self.entity_names += [*TEXTS, "Сервис " * 60, "Сервис " * 60 + "2"]
-        self.numbers = ["СГ-1/23", "СГ-11/23", "ВСГ-1/23", "СГ-1/23.Д1", "вх. 3 (б_н)", "7", "%", " 5 ", "😀1", "к" * 300]
+        self.numbers = ["СГ-1/23", "СГ-11/23", "ВСГ-1/23", "СГ-1/23.Д1", "вх. 3 (б_н)"]
+        self.numbers += ["7", "%", " 5 ", "😀1", "к" * 300]
 
     def unids(self, size: int) -> list[str]:
         ids = [f"{self.random.getrandbits(128):032X}" for _ in range(size)]
@@ -166,7 +177,8 @@ class _Maker:
 
     def org_structure(self) -> dict:
         kind = self.pick(["2", "1", "1", "3"], odd=[None, "2 "])
-        listed = [self.pick(self.roles, odd=[""]) for _ in range(self.random.choice([0, 1, 1, 2, 3 if kind == "3" else 12]))]
+        size = self.random.choice([0, 1, 1, 2, 3 if kind == "3" else 12])
+        listed = [self.pick(self.roles, odd=[""]) for _ in range(size)]
         return {
             "unid": self.random.choice([*(self.roles if kind == "3" else self.units), *BLANKS]),
             "parentdocunid": self.pick(self.units + self.cards),

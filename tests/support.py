@@ -97,7 +97,7 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """The result has the columns, types and rows of the job's plain SQL over the same folder."""
     with duck(folder) as connection:
         expected = connection.sql(plain_sql(name))
-        assert result.dtypes == [(column, SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, (SPARK_TYPES[str(kind)] for kind in expected.types)))
         assert_rows(result, expected.fetchall())
 
 

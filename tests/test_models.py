@@ -32,7 +32,8 @@ MODELS = {
     "visa_workload_forecast": (
         "forecast",
         1e6,
-        """SELECT author_ln_edit, today::DATE AS forecast_day, count(DISTINCT id) FILTER (created::DATE = today) AS actual
+        """SELECT author_ln_edit, today::DATE AS forecast_day,
+                  count(DISTINCT id) FILTER (created::DATE = today) AS actual
            FROM visa, generate_series(DATE '2024-01-01', DATE '2024-01-31', INTERVAL 1 DAY) AS days (today)
            WHERE currentlevel = 1 AND author_ln_edit IS NOT NULL
            GROUP BY author_ln_edit, today HAVING min(created) < '2024-01-01'""",
@@ -72,11 +73,17 @@ def test_with_nothing_to_learn_from(spark, sample):
     assert rows_of(suggestions, "suggested_category", "confidence").keys() == {(None, None)}
 
 
+def test_with_only_missed_filings_to_learn_from(spark):
+    filings = source(spark, "filing", {"period_date": "2022-12-31"}, {"period_date": "2023-12-31"})
+    assert_rows(jobs.late_filing_risk(spark, {"filing": filings}), [(2, True, 2 / 3)])
+
+
 def test_late_filing_risk_ranks_and_is_calibrated(spark, large_sample):
     area, error, plain_error = measure(
         large_sample,
         jobs.late_filing_risk(spark, large_sample),
-        f"""SELECT (SELECT avg((sign(a.risk - b.risk) + 1) / 2) FROM result a, result b WHERE a.missed AND NOT b.missed),
+        f"""SELECT (SELECT avg((sign(a.risk - b.risk) + 1) / 2)
+                    FROM result AS a, result AS b WHERE a.missed AND NOT b.missed),
                    avg((risk - missed::INT) ** 2), avg((rate - missed::INT) ** 2)
             FROM result, (SELECT avg({MISSED}::INT) AS rate FROM filing WHERE period_date < '2023-12-31')""",
     )
@@ -91,7 +98,8 @@ def test_most_held_out_equipment_gets_its_own_category(spark, large_sample):
 
 def test_duration_estimates_beat_the_overall_median(spark, large_sample):
     statement = f"""SELECT avg(abs(predicted_s - actual_s)) / avg(abs(usual - actual_s))
-                    FROM result, (SELECT median({DURATION}) AS usual FROM approval WHERE statconfirmdate < '2023-12-01')"""
+                    FROM result, (SELECT median({DURATION}) AS usual FROM approval
+                                  WHERE statconfirmdate < '2023-12-01')"""
     assert measure(large_sample, jobs.approval_duration_estimates(spark, large_sample), statement)[0] <= 0.8
 
 
@@ -106,7 +114,12 @@ def test_the_forecast_beats_each_signers_yearly_mean(spark, large_sample):
     ("name", "table", "column", "scrambled"),
     [
         ("late_filing_risk", "filing", "statconfirmdate", "if(period_date >= '2023-12-31', NULL, statconfirmdate)"),
-        ("approval_duration_estimates", "approval", "statconfirmdate", "if(created >= '2023-12-01', created, statconfirmdate)"),
+        (
+            "approval_duration_estimates",
+            "approval",
+            "statconfirmdate",
+            "if(created >= '2023-12-01', created, statconfirmdate)",
+        ),
         ("equipment_category_suggestions", "equipment", "category", "if(modified < '2023-10-01', category, 'other')"),
         ("visa_workload_forecast", "visa", "currentlevel", "if(created >= '2024-01-01', 1, currentlevel)"),
     ],

@@ -30,7 +30,9 @@ def test_filters_are_pushed_down(spark, sample, job, table, filters):
         assert all(pushed in scan.partition("PushedFilters")[2] for pushed in filters)
 
 
-@pytest.mark.parametrize("job", [jobs.visa_count_once_totals, jobs.approval_signer_lists, jobs.productivity_by_org_path])
+@pytest.mark.parametrize(
+    "job", [jobs.visa_count_once_totals, jobs.approval_signer_lists, jobs.productivity_by_org_path]
+)
 def test_removing_repeated_visas_does_not_read_their_remarks(spark, sample, job):
     assert not any("comment_text" in scan for scan in scans(spark, job, sample, "visa"))
 

@@ -14,7 +14,7 @@ from docketry.plans.equipment.inventory import InventoryRules, UnitType
 from docketry.plans.filings.staging import ReserveRules
 from docketry.sources.catalog import read_source
 from docketry.sources.schemas import SCHEMAS
-from tests.support import assert_rows, at, rows_of, source
+from tests.support import assert_rows, at, frame, rows_of, source
 
 LINK = {"server_name": "s", "dbreplicaid": "R", "universalid": "U"}
 
@@ -49,7 +49,8 @@ def access_sources(spark):
 
 def test_the_type_condition_limits_only_decisions_unless_strict(spark, access_sources):
     shown = ["resource_type", "link", "user_name_creator_fio"]
-    tracked = [("Информационный доступ", link("twice"), who) for who in ("on the first tick", "on the last tick", "admitted")]
+    editors = ("on the first tick", "on the last tick", "admitted")
+    tracked = [("Информационный доступ", link("twice"), editor) for editor in editors]
     tracked += [("Объектовый доступ", link("once"), "alone")]
     others = [(" Удаленный доступ", link("remote"), "remote")] * 2
     others += [("Вкладка тип ресурса отсутсвует", link("untyped"), "untyped")]
@@ -94,7 +95,7 @@ RESERVE = ReserveRules(filing_type="reserve", head_role="head", no_data_label="n
 
 @pytest.fixture
 def filing_sources(spark):
-    register = {"act": "1", "flagcategory": "", "positionstr": "1", "status": "", "country": "Россия", "codcategory": "NA"}
+    register = dict(act="1", flagcategory="", positionstr="1", status="", country="Россия", codcategory="NA")
     entities = [{"unid": f"e{name}", "name_jur": name} for name in ("A", "B", "C", "D", None)]
     entities += [{"unid": "e" * 33, "name_jur": "Too long"}]
     filings = [
@@ -117,7 +118,7 @@ def filing_sources(spark):
     return {
         "legal_entity": source(spark, "legal_entity", *entities, forma="ООО", predpr="P", **register, **LINK),
         "filing": source(spark, "filing", *filings, initiator_fio="Author", initiator_path="Desk", **usual),
-        "filing_party": source(spark, "filing_party", *({"parentdocunid": u, "jur_person_name": n} for u, n in parties)),
+        "filing_party": frame(spark, SCHEMAS["filing_party"], parties),
         "org_structure": source(spark, "org_structure", *structure, active="1"),
     }
 
@@ -127,7 +128,7 @@ def test_deadline_report_classes_each_line_and_names_who_answers(spark, filing_s
     with caplog.at_level(logging.WARNING):
         report = jobs.reserve_deadline_report(spark, filing_sources, as_of=as_of, rules=RESERVE, staging=str(tmp_path))
     heads = "Amy (P),\nZed (P\\F&amp;A)"
-    shown = ["row_no", "name_jur", "responsible", "registration_number", "statconfirmdate", "violation_type", "severity"]
+    shown = "row_no name_jur responsible registration_number statconfirmdate violation_type severity".split()
     assert_rows(
         report.select(*shown),
         [
@@ -162,7 +163,7 @@ def test_violations_that_nobody_would_hear_of_are_listed_apart(spark, filing_sou
 
 def test_productivity_counts_each_project_and_person_once(spark):
     positions = [("amy", "desk"), ("bob", "desk"), ("bob", "desk"), ("eve", "elsewhere")]
-    confirmations = {"p1": "2023-02-01", "p2": "2023-02-28 23:59:59.997", "later": "2023-03-01", "unindexed": "2023-02-09"}
+    confirmations = dict(p1="2023-02-01", p2="2023-02-28 23:59:59.997", later="2023-03-01", unindexed="2023-02-09")
     visas = [
         ("p1", "amy", 1, "2023-01-20"),
         ("p1", "bob", 1, "2023-01-21"),
@@ -178,7 +179,9 @@ def test_productivity_counts_each_project_and_person_once(spark):
         for project, who, level, time in visas
     )
     sources = {
-        "org_structure": source(spark, "org_structure", *({"acl_staffln": a, "shortpath": p} for a, p in positions), **LINK),
+        "org_structure": source(
+            spark, "org_structure", *({"acl_staffln": who, "shortpath": path} for who, path in positions), **LINK
+        ),
         "approval": source(spark, "approval", *approvals, type_project="pass"),
         "approval_index": source(spark, "approval_index", {}, {}, {}),
         "visa": source(spark, "visa", *signatures),
@@ -196,7 +199,9 @@ def test_productivity_counts_each_project_and_person_once(spark):
     )
 
 
-@pytest.mark.parametrize("job", [jobs.specialist_productivity_report, jobs.reserve_deadline_report, jobs.visa_audit_sample])
+@pytest.mark.parametrize(
+    "job", [jobs.specialist_productivity_report, jobs.reserve_deadline_report, jobs.visa_audit_sample]
+)
 def test_choices_among_equals_do_not_depend_on_input_order(spark, awkward, job):
     reordered = {name: read_source(spark, awkward, name).repartition(5) for name in SCHEMAS}
     assert rows_of(job(spark, reordered)) == rows_of(job(spark, awkward))

@@ -28,7 +28,8 @@ def test_a_source_may_be_a_qualified_table(spark):
 
 
 def test_all_schema_problems_are_reported(spark, tmp_path):
-    source(spark, "visa").drop("created").withColumn("currentlevel", F.lit("1")).write.parquet(f"{tmp_path}/visa.parquet")
+    malformed = source(spark, "visa").drop("created").withColumn("currentlevel", F.lit("1"))
+    malformed.write.parquet(f"{tmp_path}/visa.parquet")
     with pytest.raises(SchemaMismatch, match="visa: currentlevel is string, not int; created is missing"):
         read_source(spark, tmp_path, "visa")
 
@@ -68,7 +69,8 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
     # Made-up values that CSV dialects tend to mangle.
-    texts = [*TEXTS, None, "", " ", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\n\n", "#x", "null", "\\N", "\ufeff", "a\0b"]
+    texts = [*TEXTS, None, "", " ", '"', '""', "\\", '\\"', "\n", "\r", "\r\n", "\n\n"]
+    texts += ["#x", "null", "\\N", "\N{BYTE ORDER MARK}", "a\0b"]
     times = [at("2023-03-12 02:30:00.000001"), None]
     rows = [(first, 1, second, times[len(first or "") % 2]) for first in texts for second in texts] * 2
     report = frame(spark, "a string, n bigint, b string, time timestamp_ntz", [*rows, (None,) * 4])

@@ -37,7 +37,8 @@ def test_no_character_is_special(spark):
 
 
 def test_overlapping_and_nested_needles_all_match(spark):
-    check_containment(spark, ["см. ВСГ-11/23.Д1 и СГ-1/23, СГ-1/23"], ["СГ-11/23", "ВСГ-11/23", "СГ-11/23.Д1", "СГ-1/23"])
+    needles = ["СГ-11/23", "ВСГ-11/23", "СГ-11/23.Д1", "СГ-1/23"]
+    check_containment(spark, ["см. ВСГ-11/23.Д1 и СГ-1/23, СГ-1/23"], needles)
 
 
 def test_a_needle_at_the_end_of_a_long_text_is_found(spark):
