@@ -1,12 +1,14 @@
 """Substring search of many needles in many texts, as equi-joins.
 
-Neither side has to fit in memory and no text is compared with every needle. Texts are cut down to the runs of
-characters that occur in needles. Each distinct run is searched once: the first characters at every position
-look up which needle lengths begin that way, and only those substrings are looked up among the needles.
+Neither side has to fit in memory, and no text is compared with every needle:
+
+1. Texts are cut down to their *runs*, the stretches made only of characters that occur in needles. Runs repeat
+   a great deal, and each distinct one is searched once.
+2. At every position of a run, the next few characters look up the lengths of the needles that open that way.
+3. The substrings of just those lengths are looked up among the needles. However many needles share an opening,
+   a position has at most one candidate for each length.
 """
 
-from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -14,34 +16,30 @@ from pyspark.sql import functions as F
 
 from docketry.operators.skew import spread_join
 
-# Needles share a search while the longest is at most this many times the shortest.
-BAND_RATIO = 4
+MAX_OPENING = 32
+# Needles get an opening of their own width once they are this many times as long as the one before.
+OPENING_RATIO = 4
 # With more characters than this, cutting texts into runs saves little and whole texts are searched instead.
 MAX_ALPHABET = 512
 # Finding a position in UTF-8 means scanning to it, so long runs are first cut into overlapping blocks.
 BLOCK = 256
+# Cutting out runs is costly, so only this part of the texts is cut for the purpose of finding hot runs.
+PROBED_TEXTS = 0.25
 
 
-@dataclass(frozen=True)
-class _Band:
-    shortest: int
-    longest: int
-
-
-def _describe(needles: DataFrame) -> tuple[list[_Band], set[str]]:
-    """The needles' length bands and alphabet; at most one row per power of two is collected."""
+def _describe(needles: DataFrame) -> tuple[list[int], set[str]]:
+    """The rising widths of the needles' openings, and their alphabet. Collects one row per power of two."""
     letters = needles.select(
-        F.length("_needle").alias("length"),
+        F.least(F.length("_needle"), F.lit(MAX_OPENING)).alias("length"),
         F.explode(F.regexp_extract_all("_needle", F.lit("(?s)."), 0)).alias("letter"),
     ).distinct()
-    octaves = letters.groupBy(F.floor(F.log2("length"))).agg(F.min("length"), F.max("length"), F.collect_set("letter"))
-    bands, alphabet = [], set()
-    for _, shortest, longest, found in sorted(octaves.collect()):
+    octaves = letters.groupBy(F.floor(F.log2("length"))).agg(F.min("length"), F.collect_set("letter"))
+    widths, alphabet = [], set()
+    for _, shortest, found in sorted(octaves.collect()):
         alphabet.update(found)
-        if bands and longest <= BAND_RATIO * bands[-1].shortest:
-            shortest = bands.pop().shortest
-        bands.append(_Band(shortest, longest))
-    return bands, alphabet
+        if not widths or shortest >= OPENING_RATIO * widths[-1]:
+            widths.append(shortest)
+    return widths, alphabet
 
 
 def _run_pattern(alphabet: set[str], shortest: int) -> str:
@@ -61,34 +59,39 @@ def _runs(texts: DataFrame, text: str, pattern: str) -> DataFrame:
     return runs.withColumns(located).drop(text)
 
 
-def _windows(runs: DataFrame, band: _Band) -> DataFrame:
-    """For every position at which a needle of the band could start, the characters from there on."""
-    blocks = (
-        runs.where(F.length("_run") >= band.shortest)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length("_run") - band.shortest, F.lit(BLOCK))))
-        .select("_run_key", "start", F.substring("_run", F.col("start") + 1, BLOCK + band.longest - 1).alias("block"))
-    )
-    last_step = F.least(F.lit(BLOCK - 1), F.length("block") - band.shortest)
-    return blocks.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
-        "_run_key",
-        (F.col("start") + F.col("step")).alias("_offset"),
-        F.substring("block", F.col("step") + 1, band.longest).alias("window"),
+def _run_openings(runs: DataFrame, widths: list[int]) -> DataFrame:
+    """For every position of every run, a hash of the next characters in each width."""
+    blocks = runs.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("_run") - widths[0], F.lit(BLOCK))))
+    block = F.substring("_run", F.col("start") + 1, BLOCK + widths[-1] - 1).alias("block")
+    last_step = F.least(F.lit(BLOCK - 1), F.length("block") - F.col("width"))
+    return (
+        blocks.select("_run_key", "start", block)
+        .withColumn("width", F.explode(F.lit(widths)))
+        .where(last_step >= 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        .select(
+            "_run_key",
+            (F.col("start") + F.col("step")).alias("_offset"),
+            F.xxhash64(F.substring("block", F.col("step") + 1, F.col("width"))).alias("opening"),
+        )
     )
 
 
-def _candidates(runs: DataFrame, needles: DataFrame, band: _Band) -> DataFrame:
-    """Substrings that begin like a needle of their length: per position, at most one for each length."""
-    openings = (
-        needles.where(F.length("_needle").between(band.shortest, band.longest))
-        .select(F.substring("_needle", 1, band.shortest).alias("opening"), F.length("_needle").alias("length"))
-        .distinct()
-    )
-    windows = _windows(runs, band).withColumn("opening", F.substring("window", 1, band.shortest))
-    return (
-        spread_join(windows, openings, ["opening"])
-        .where(F.length("window") >= F.col("length"))
-        .select("_run_key", "_offset", F.substring("window", 1, F.col("length")).alias("_needle"))
-    )
+def _needle_openings(needles: DataFrame, widths: list[int]) -> DataFrame:
+    """The distinct pairs of a needle's length and the hash of its opening, in the greatest width that fits."""
+    length = F.length("_needle")
+    width = F.coalesce(*(F.when(length >= width, width) for width in reversed(widths)))
+    opening = F.xxhash64(F.substring("_needle", 1, width))
+    return needles.select(opening.alias("opening"), length.alias("length")).distinct()
+
+
+def _first_hits(runs: DataFrame, needles: DataFrame, widths: list[int]) -> DataFrame:
+    """Each distinct run with each needle in it, and the needle's first offset there."""
+    starts = spread_join(_run_openings(runs, widths), _needle_openings(needles, widths), ["opening"])
+    substring = F.substring("_run", F.col("_offset") + 1, F.col("length")).alias("_needle")
+    candidates = spread_join(starts, runs, ["_run_key"]).select("_run_key", "_offset", substring)
+    hits = spread_join(candidates, needles.distinct(), ["_needle"], "left_semi")
+    return hits.groupBy("_run_key", "_needle").agg(F.min("_offset").alias("_offset"))
 
 
 def contains_join(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
@@ -99,18 +102,15 @@ def contains_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
     """
     carried = [name for name in texts.columns if name != text]
     needles = needles.select(F.col(needle).alias("_needle")).where(F.col("_needle") != "")
-    bands, alphabet = _describe(needles)
-    if not bands:
+    widths, alphabet = _describe(needles)
+    if not widths:
         return texts.limit(0).select(*carried, F.col(text).alias(needle), F.lit(0).alias("first_position"))
 
-    pattern = _run_pattern(alphabet, bands[0].shortest)
+    pattern = _run_pattern(alphabet, widths[0])
     runs = _runs(texts, text, pattern)
-    distinct_runs = runs.select("_run_key", "_run").distinct()
-    candidates = reduce(DataFrame.unionByName, (_candidates(distinct_runs, needles, band) for band in bands))
-    hits = spread_join(candidates, needles.distinct(), ["_needle"], "left_semi")
-    first_hits = hits.groupBy("_run_key", "_needle").agg(F.min("_offset").alias("_offset"))
+    hits = _first_hits(runs.select("_run_key", "_run").distinct(), needles, widths)
     return (
-        spread_join(runs.drop("_run"), first_hits, ["_run_key"], probe=_runs(texts.sample(0.25, 0), text, pattern))
+        spread_join(runs.drop("_run"), hits, ["_run_key"], probe=_runs(texts.sample(PROBED_TEXTS, 0), text, pattern))
         .groupBy(*carried, F.col("_needle").alias(needle))
         .agg(F.min(F.col("_run_position") + F.col("_offset")).alias("first_position"))
     )

@@ -67,7 +67,9 @@ def _fit_risk(features: DataFrame) -> Column:
     cases = features.where(F.isnotnull("known_miss")).groupBy(label, *FEATURES).count()
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50).fit(vectors)
-    margin = sum((float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)), model.intercept)
+    # The last digits vary with the order in which tasks finish, so they are dropped to make runs repeat.
+    intercept, *weights = (round(float(value), 4) for value in (model.intercept, *model.coefficients))
+    margin = intercept + sum(weight * F.col(name) for name, weight in zip(FEATURES, weights))
     return 1 / (1 + F.exp(-margin))
 
 
@@ -94,4 +96,4 @@ def late_filing_risk(spark: SparkSession, sources: Sources, *, cutoff: date = da
         return filings.where(~is_learning).select("id", "missed", F.lit(miss_rate).alias("risk"))
 
     features = materialize(_features(filings, read_source(spark, sources, "filing_party"), miss_rate))
-    return features.where(F.isnull("known_miss")).select("id", "missed", F.round(_fit_risk(features), 6).alias("risk"))
+    return features.where(F.isnull("known_miss")).select("id", "missed", _fit_risk(features).alias("risk"))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,12 @@ class _Report:
     headline: Column
 
 
-def _reports(as_of: datetime) -> dict[str, _Report]:
+def _reports(as_of: datetime, staging: str) -> dict[str, _Report]:
+    deadline_report = partial(reserve_deadline_report, as_of=as_of, staging=staging)
     return {
         "access_update_report": _Report(partial(access_update_report, as_of=as_of), F.sum("cnt")),
         "equipment_inventory_report": _Report(equipment_inventory_report, F.sum("cnt")),
-        "reserve_deadline_report": _Report(partial(reserve_deadline_report, as_of=as_of), F.max("qty_vio")),
+        "reserve_deadline_report": _Report(deadline_report, F.max("qty_vio")),
         "specialist_productivity_report": _Report(partial(specialist_productivity_report, as_of=as_of), F.sum("cnt")),
     }
 
@@ -50,12 +52,13 @@ def report_run_publish(
     """Publish the four reports for one day, and return the run log's entries with each report's key figure.
 
     A report appears whole as ``output/<report>/run_date=<day>`` and is then entered in ``output/run_log``.
-    Running again does only what is still missing. Nothing is written unless all sources have their declared
-    columns.
+    Running again does only what is still missing. The deadline report's staged sets and rejected rows are kept
+    under ``output/staging``. Nothing is written unless all sources have their declared columns.
     """
     tables = dict(zip(SCHEMAS, concurrently(spark, *(partial(read_source, spark, sources, name) for name in SCHEMAS))))
     folder = output or scratch_folder(spark)
     run_date = as_of.date()
+    staging = f"{folder}/staging/run_date={run_date}/attempt={uuid4().hex}"
 
     def publish(name: str, report: _Report) -> None:
         entry = f"{folder}/run_log/run_date={run_date}/report={name}"
@@ -65,5 +68,5 @@ def report_run_publish(
         rows = spark.read.parquet(target) if exists(spark, target) else report.job(spark, tables, output=target)
         publish_folder(rows.agg(F.count("*").alias("row_count"), report.headline.alias("headline")), entry)
 
-    concurrently(spark, *(partial(publish, name, report) for name, report in _reports(as_of).items()))
+    concurrently(spark, *(partial(publish, name, report) for name, report in _reports(as_of, staging).items()))
     return read_run_log(spark, folder).where(F.col("run_date") == run_date)

@@ -1,9 +1,11 @@
 """Each entity's standing on the reserve statement, live."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from docketry.defaults import AS_OF
 from docketry.functions.deadlines import NOT_FILED, violation_type, yearly_deadline
@@ -41,7 +43,10 @@ class DeadlineBoard(LiveTable):
         parties = read_source(spark, sources, "filing_party")
         self.parties = parties.select(F.col("parentdocunid").alias("unid"), name_key)
         self.board = UpsertTable(spark, f"{self.folder}/board", self.SCHEMA, ["unid", "full_name"])
+
+    def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
         self.board.commit(_OPENING_BATCH, self._opening_board())
+        return super().start(streams, **trigger)
 
     def _opening_board(self) -> DataFrame:
         entities = reporting_entities(self.spark, self.sources, self.rules).accepted

@@ -1,7 +1,6 @@
 """Live tables over the status log."""
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +23,10 @@ class DailyStatusCounts(LiveTable):
 
     streams = ("status_event",)
 
-    @cached_property
-    def counts(self) -> CounterTable:
+    def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None):
+        super().__init__(spark, sources, folder)
         schema = "event_day date, statuscode int, events bigint, late_events bigint"
-        return CounterTable(self.spark, f"{self.folder}/counts", schema, ["event_day", "statuscode"])
+        self.counts = CounterTable(spark, f"{self.folder}/counts", schema, ["event_day", "statuscode"])
 
     def changes(self, status_event: DataFrame) -> DataFrame:
         is_late = F.col("loaded_at") - F.col(EVENT_TIME) > duration(LATE_AFTER)
@@ -47,12 +46,12 @@ class CurrentStatus(LiveTable):
 
     streams = ("status_event",)
 
-    @cached_property
-    def documents(self) -> UpsertTable:
+    def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None):
+        super().__init__(spark, sources, folder)
         schema = f"""
             {DOCUMENT} string, event_id bigint, statuscode int, changed_at timestamp_ntz, changed_by string,
             last_activation timestamp_ntz"""
-        return UpsertTable(self.spark, f"{self.folder}/documents", schema, [DOCUMENT])
+        self.documents = UpsertTable(spark, f"{self.folder}/documents", schema, [DOCUMENT])
 
     def changes(self, status_event: DataFrame) -> DataFrame:
         names = {"id": "event_id", EVENT_TIME: "changed_at", EDITOR: "changed_by"}
@@ -77,10 +76,10 @@ class EditorSessions(LiveTable):
 
     streams = ("status_event",)
 
-    @cached_property
-    def sessions(self) -> UpsertTable:
+    def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None):
+        super().__init__(spark, sources, folder)
         schema = f"{EDITOR} string, first_at timestamp_ntz, last_at timestamp_ntz, events bigint, activations bigint"
-        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, [EDITOR, "first_at"])
+        self.sessions = UpsertTable(spark, f"{self.folder}/sessions", schema, [EDITOR, "first_at"])
 
     def changes(self, status_event: DataFrame) -> DataFrame:
         events = status_event.where(is_filled(EDITOR) & F.isnotnull(EVENT_TIME))

@@ -44,7 +44,7 @@ def test_publishing_redoes_only_unfinished_reports_and_spares_other_days(spark,
     finished = files_in(tmp_path)
     assert before.items() <= finished.items()
     added_to = {path.relative_to(tmp_path).parts[0] for path in finished.keys() - before}
-    assert added_to == {"reserve_deadline_report", "run_log"}
+    assert added_to == {"reserve_deadline_report", "staging", "run_log"}
 
     assert_matches_sql(jobs.report_run_publish(spark, awkward, output=str(tmp_path)), "report_run_publish", awkward)
     assert files_in(tmp_path) == finished
