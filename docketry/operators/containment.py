@@ -31,7 +31,7 @@ def _describe(needles: DataFrame) -> tuple[list[int], set[str]]:
     """The rising widths of the needles' openings, and their alphabet. Collects one row per power of two."""
     letters = needles.select(
         F.least(F.length("_needle"), F.lit(MAX_OPENING)).alias("length"),
-        F.explode(F.regexp_extract_all("_needle", F.lit("(?s)."), 0)).alias("letter"),
+        F.explode(F.split("_needle", "")).alias("letter"),
     ).distinct()
     octaves = letters.groupBy(F.floor(F.log2("length"))).agg(F.min("length"), F.collect_set("letter"))
     widths, alphabet = [], set()

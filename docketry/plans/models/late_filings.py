@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.deadlines import DAYS_TO_FILE, ON_TIME, confirmed_at, deadline_after, violation_type
 from docketry.functions.periods import elapsed
-from docketry.functions.text import fold_case, is_filled
+from docketry.functions.text import is_filled
 from docketry.operators.skew import spread_join
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.scratch import materialize
@@ -22,17 +22,21 @@ SUBJECTS = ("party", "author")
 FEATURES = ("days_left", "undated", "drafted_late", *(f"{subject}_record" for subject in SUBJECTS))
 
 
-def _track_records(filings: DataFrame, parties: DataFrame, miss_rate: float) -> DataFrame:
+def _mentions(filings: DataFrame, parties: DataFrame) -> DataFrame:
+    """Each filing with each party and with its author. A name is only ever compared, so its hash will do."""
+    carried = ["id", "learning_year", "known_miss"]
+    named = parties.where(is_filled("jur_person_name"))
+    names = named.select(F.col("parentdocunid").alias("unid"), F.xxhash64("jur_person_name").alias("name")).distinct()
+    by_party = spread_join(filings, names, ["unid"]).select(*carried, F.lit("party").alias("subject"), "name")
+    authored = filings.where(is_filled("initiator_ln_edit"))
+    return by_party.union(authored.select(*carried, F.lit("author"), F.xxhash64("initiator_ln_edit")))
+
+
+def _track_records(mentions: DataFrame, miss_rate: float) -> DataFrame:
     """Per filing, how often its parties and its author missed deadlines in the *other* learning years.
 
     Leaving out a filing's own year keeps its outcome, and that of its copies, out of its own features.
     """
-    carried = ["id", "learning_year", "known_miss"]
-    names = parties.select(F.col("parentdocunid").alias("unid"), fold_case("jur_person_name").alias("name")).distinct()
-    by_party = spread_join(filings, names, ["unid"]).select(*carried, F.lit("party").alias("subject"), "name")
-    by_author = filings.select(*carried, F.lit("author"), "initiator_ln_edit")
-    mentions = by_party.union(by_author).where(is_filled("name"))
-
     keys = ["subject", "name", "learning_year"]
     yearly = mentions.groupBy(*keys).agg(F.count("known_miss").alias("filed"), F.count_if("known_miss").alias("missed"))
     all_years = Window.partitionBy("subject", "name")
@@ -50,7 +54,7 @@ def _features(filings: DataFrame, parties: DataFrame, miss_rate: float) -> DataF
     """The ``FEATURES`` of each filing, on a coarse grid so that equal rows can be learned from as one."""
     time_runs_out = F.date_add(deadline_after("period_date"), 1).cast("timestamp_ntz")
     days_left = elapsed(F.col("created"), time_runs_out, timedelta(hours=12)) / 2
-    return filings.join(_track_records(filings, parties, miss_rate), "id", "left").select(
+    return filings.join(_track_records(_mentions(filings, parties), miss_rate), "id", "left").select(
         "id",
         "missed",
         "known_miss",

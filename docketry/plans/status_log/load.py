@@ -1,5 +1,7 @@
 """Loading the status log into a table that is split by event month."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,11 +9,13 @@ from pyspark.sql.types import StructType
 from docketry.functions.periods import month_of
 from docketry.plans.status_log.events import DOCUMENT, EVENT_TIME
 from docketry.session import concurrently
+from docketry.sources.batch_tables import AppendTable
 from docketry.sources.catalog import Sources, read_folders, read_source
 from docketry.sources.deliveries import load_in_batches
 from docketry.sources.locations import exists
 from docketry.sources.schemas import SCHEMAS
 from docketry.sources.scratch import scratch_folder
+from docketry.sources.sinks import publish_partitions
 
 
 class StoredLog:
@@ -23,40 +27,32 @@ class StoredLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.events_folder = f"{folder}/events"
-        self.quarantine_folder = f"{folder}/quarantine"
-
-    def _read(self, folder: str, schema: str) -> DataFrame:
-        return read_folders(self.spark, [folder] if exists(self.spark, folder) else [], StructType.fromDDL(schema))
+        self.folder = f"{folder}/events"
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["status_event"])
 
-    def events(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The stored events with their ``event_month``."""
-        return self._read(self.events_folder, f"{SCHEMAS['status_event']}, event_month date")
-
-    def quarantined(self) -> DataFrame:
-        """The events that belong to no month."""
-        return self._read(self.quarantine_folder, SCHEMAS["status_event"])
+        schema = StructType.fromDDL(f"{SCHEMAS['status_event']}, event_month date, load string")
+        return read_folders(self.spark, [self.folder] if exists(self.spark, self.folder) else [], schema).drop("load")
 
     def merge(self, batch: DataFrame) -> None:
         """Add the batch's new events."""
-        dated = batch.withColumn("event_month", month_of(EVENT_TIME))
-        months = {row[0] for row in dated.select("event_month").distinct().collect()}
-        steps = []
-        if None in months:
-            steps.append(lambda: self._quarantine(batch.where(F.isnull(EVENT_TIME))))
-        if real_months := sorted(months - {None}):
-            steps.append(lambda: self._append(dated.where(F.isnotnull(EVENT_TIME)), real_months))
-        concurrently(self.spark, *steps)
-
-    def _quarantine(self, rows: DataFrame) -> None:
-        fresh = rows.distinct().join(self.quarantined(), "id", "left_anti")
-        fresh.write.parquet(self.quarantine_folder, mode="append")
+        concurrently(
+            self.spark,
+            lambda: self._add(batch.where(F.isnotnull(EVENT_TIME)).withColumn("event_month", month_of(EVENT_TIME))),
+            lambda: self._set_aside(batch.where(F.isnull(EVENT_TIME))),
+        )
 
-    def _append(self, rows: DataFrame, months: list) -> None:
+    def _add(self, events: DataFrame) -> None:
         # Copies of an event share its time, so only the ids of the batch's own months need to be read.
-        known = self.events().where(F.col("event_month").isin(months))
-        fresh = rows.distinct().join(known, "id", "left_anti").hint("rebalance", "event_month")
-        fresh.write.parquet(self.events_folder, mode="append", partitionBy="event_month")
+        months = [month for (month,) in events.select("event_month").distinct().collect()]
+        known = self.read().where(F.col("event_month").isin(months))
+        fresh = events.distinct().join(known, "id", "left_anti").hint("rebalance", "event_month")
+        publish_partitions(fresh, self.folder, "event_month", f"load={uuid4()}")
+
+    def _set_aside(self, undated: DataFrame) -> None:
+        fresh = undated.distinct().join(self.quarantine.read(), "id", "left_anti")
+        self.quarantine.commit(self.quarantine.next_batch(), fresh)
 
 
 def status_log_incremental_load(
@@ -70,7 +66,7 @@ def status_log_incremental_load(
     log = StoredLog(spark, folder)
     load_in_batches(read_source(spark, sources, "status_event"), "loaded_at", batches, f"{folder}/progress", log.merge)
     return (
-        log.events()
+        log.read()
         .groupBy("event_month")
         .agg(
             F.count("*").alias("events"),

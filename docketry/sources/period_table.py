@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.sources.locations import OwnFolder, move, partition_values
-from docketry.sources.sinks import STAGING
+from docketry.sources.locations import partition_values
+from docketry.sources.sinks import publish_partitions
 
 PeriodKey = date | int
 
@@ -41,14 +41,8 @@ class PeriodTable:
         if revision < 1:
             raise ValueError("revisions count from 1")
         pending = sorted(period for period in set(periods) if self.revision_of(period) < revision)
-        if not pending:
-            return
-        rows = build(pending)
-        with OwnFolder(self.spark, self.folder, STAGING) as staging:
-            rows.write.partitionBy(self.column).parquet(f"{staging}/rows")
-            for period in pending:
-                built = f"{staging}/rows/{self.column}={period}"
-                move(self.spark, built, f"{self._period_folder(period)}/revision={revision}")
+        if pending:
+            publish_partitions(build(pending), self.folder, self.column, f"revision={revision}")
 
     def read(self, periods: Sequence[PeriodKey] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all, with the period as first column."""
@@ -58,5 +52,7 @@ class PeriodTable:
             for period in wanted
             if (revision := self.revision_of(period))
         ]
+        if not folders:
+            raise FileNotFoundError(f"{self.folder} holds none of the wanted periods")
         rows = self.spark.read.option("basePath", self.folder).parquet(*folders)
         return rows.select(rows[self.column].cast(self.column_type), *rows.drop(self.column, "revision").columns)

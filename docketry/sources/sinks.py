@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from docketry.sources.locations import OwnFolder, exists, move, table_name
+from docketry.sources.locations import OwnFolder, exists, move, partition_values, table_name
 from docketry.sources.scratch import scratch_folder
 
 # Spark and other Hadoop readers skip folders whose name starts with an underscore.
@@ -26,6 +26,19 @@ def publish_folder(rows: DataFrame, folder: str, **write_options) -> None:
         move(spark, f"{staging}/rows", folder)
 
 
+def publish_partitions(rows: DataFrame, folder: str, column: str, leaf: str) -> None:
+    """Add a new folder ``folder/<column>=<value>/<leaf>`` for each value that ``rows`` has, each in one rename.
+
+    Appending in place would be shorter, but after a crash Hadoop commits the dead job's files along with the
+    next job's, and the rows would be there twice.
+    """
+    spark = rows.sparkSession
+    with OwnFolder(spark, folder, STAGING) as staging:
+        rows.write.partitionBy(column).parquet(f"{staging}/rows")
+        for value in sorted(partition_values(spark, f"{staging}/rows", column)):
+            move(spark, f"{staging}/rows/{column}={value}", f"{folder}/{column}={value}/{leaf}")
+
+
 def store(rows: DataFrame, location: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new table or folder and return what was written.
 

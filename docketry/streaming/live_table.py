@@ -1,6 +1,5 @@
 """The frame that all live tables share: starting the stream, and applying each batch exactly once."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,11 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docketry.sources.catalog import Sources, locate, read_source
-from docketry.sources.locations import exists, is_folder, table_name
-from docketry.sources.schemas import declared_schema
+from docketry.sources.catalog import Sources
 from docketry.sources.scratch import materialize, scratch_folder, temporary_folder
-from docketry.sources.sinks import publish_folder
+from docketry.streaming.arrivals import as_stream
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
 STATE_SETTINGS = {
@@ -39,11 +36,6 @@ class Batch:
         return materialize(rows, within=self.scratch)
 
 
-def follow_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the source's declared schema."""
-    return spark.readStream.schema(declared_schema(source)).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -90,8 +82,13 @@ class LiveTable(ABC):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, batches: int) -> DataFrame:
-        """Take in all that has arrived in the sources, in at least ``batches`` steps, and return the table."""
-        self.start({name: self._arrivals(name, batches) for name in self.streams}, availableNow=True).awaitTermination()
+        """Take in all that has arrived in the sources, in about ``batches`` steps, and return the table."""
+        copies = f"{self.folder}/arrivals"
+        streams = {
+            name: as_stream(self.spark, self.sources, name, batches, copies, resumable=self.is_kept)
+            for name in self.streams
+        }
+        self.start(streams, availableNow=True).awaitTermination()
         return self.read()
 
     def _on_batch(self, changes: DataFrame, number: int) -> None:
@@ -100,15 +97,3 @@ class LiveTable(ABC):
         with temporary_folder(self.spark) as scratch:
             changes.write.parquet(f"{scratch}/changes")
             self.apply(Batch(number, self.spark.read.schema(changes.schema).parquet(f"{scratch}/changes"), scratch))
-
-    def _arrivals(self, name: str, batches: int) -> DataFrame:
-        """A source as a stream. A folder is followed where it is; anything else is cut into files, once."""
-        rows = read_source(self.spark, self.sources, name)
-        location = locate(self.sources, name)
-        in_folder = isinstance(location, str) and not table_name(location) and is_folder(self.spark, location)
-        if not (in_folder and (self.is_kept or len(rows.inputFiles()) >= batches)):
-            location = f"{self.folder}/arrivals/{name}"
-            if not exists(self.spark, location):
-                publish_folder(rows, location, maxRecordsPerFile=math.ceil(rows.count() / batches))
-            rows = self.spark.read.schema(rows.schema).parquet(location)
-        return follow_folder(self.spark, location, name, max(1, len(rows.inputFiles()) // batches))

@@ -12,7 +12,7 @@ from docketry.plans.equipment.current import CurrentEquipment
 from docketry.plans.equipment.inventory import InventoryRules, inventory_of
 from docketry.plans.publishing import run
 from docketry.plans.status_log.load import StoredLog
-from docketry.sources import period_table, sinks
+from docketry.sources import sinks
 from docketry.sources.catalog import read_source
 from docketry.sources.period_table import PeriodTable
 from docketry.sources.schemas import SCHEMAS, SchemaMismatch
@@ -62,7 +62,7 @@ def test_nothing_is_written_if_a_source_is_malformed(spark, awkward, tmp_path, j
 @pytest.mark.parametrize("name", ["access_update_backfill", "productivity_backfill", "reserve_deadline_backfill"])
 def test_a_backfill_resumes_without_touching_finished_periods(spark, awkward, tmp_path, name):
     backfill = getattr(jobs, name)
-    with stopping(period_table, "move", on_call(3)), pytest.raises(Stopped):
+    with stopping(sinks, "move", on_call(3)), pytest.raises(Stopped):
         backfill(spark, awkward, output=str(tmp_path))
     finished = files_in(tmp_path)
     assert len({path.parent for path in finished}) == 2
@@ -88,6 +88,13 @@ def test_a_load_that_stops_before_recording_progress_resumes_with_other_cuts(spa
     assert_matches_sql(load(spark, awkward, output=str(tmp_path), batches=1), name, awkward)
 
 
+def test_a_load_that_stops_between_two_months_of_a_batch_resumes(spark, awkward, tmp_path):
+    with stopping(sinks, "move", lambda *call: "event_month=2023-03-01" in call[-1]), pytest.raises(Stopped):
+        jobs.status_log_incremental_load(spark, awkward, output=str(tmp_path))
+    resumed = jobs.status_log_incremental_load(spark, awkward, output=str(tmp_path))
+    assert_matches_sql(resumed, "status_log_incremental_load", awkward)
+
+
 def test_merging_into_the_log_spares_other_months_and_quarantines_once(spark, awkward, tmp_path):
     events = read_source(spark, awkward, "status_event")
     is_late = F.coalesce((F.month("server_time_at_create") == 3) & (F.col("id") % 2 == 0), F.lit(False))
@@ -97,10 +104,10 @@ def test_merging_into_the_log_spares_other_months_and_quarantines_once(spark, aw
     log.merge(events)
     after = files_in(tmp_path / "events")
     assert before.items() <= after.items()
-    assert {path.parent.name[-6:] for path in after.keys() - before} == {"-03-01"}
+    assert {path.parents[1].name[-6:] for path in after.keys() - before} == {"-03-01"}
     undated = F.isnull("server_time_at_create")
-    assert rows_of(log.events().drop("event_month")) == rows_of(events.where(~undated).distinct())
-    assert rows_of(log.quarantined()) == rows_of(events.where(undated).distinct())
+    assert rows_of(log.read().drop("event_month")) == rows_of(events.where(~undated).distinct())
+    assert rows_of(log.quarantine.read()) == rows_of(events.where(undated).distinct())
 
 
 def test_equipment_batches_may_come_in_any_order_and_twice(spark, awkward, tmp_path):

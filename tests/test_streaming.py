@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from docketry import jobs
 from docketry.sources import sinks
 from docketry.sources.schemas import SCHEMAS
-from docketry.streaming.live_table import follow_folder
+from docketry.streaming.arrivals import follow_folder
 from docketry.streaming.status_log import CurrentStatus
 from tests.support import assert_matches_sql, assert_rows, at, source, stopping
 
