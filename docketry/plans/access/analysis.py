@@ -1,5 +1,6 @@
 """Views of the access update report: by editor, by month, and against what was known when the period closed."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,15 @@ from docketry.functions.literals import array_literal
 from docketry.functions.periods import TICK, moment, month_starts
 from docketry.functions.text import is_filled
 from docketry.operators.tabulation import columns_from_data, crosstab, quoted
-from docketry.plans.access.report import AccessRules, monthly_update_events, update_events, update_lines, update_period
+from docketry.plans.access.report import (
+    AccessRules,
+    activated_cards,
+    monthly_update_events,
+    qualifying_pairs,
+    reported_cards,
+    update_events,
+    update_period,
+)
 from docketry.plans.status_log.events import EDITOR, EVENT_TIME
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.scratch import materialize
@@ -20,6 +29,17 @@ from docketry.sources.sinks import store
 UNSTATED_KIND = "Не указано"
 
 
+def _update_counts(cards: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str] = ()) -> DataFrame:
+    """The number of report ``lines`` for each distinct pair of a card row and an event row.
+
+    Both sides are counted first and the counts multiplied, so pass only the columns to break the lines down by.
+    """
+    card_kinds = cards.groupBy(*cards.columns).agg(F.count("*").alias("copies"))
+    event_kinds = events.groupBy(*events.columns).agg(F.count("*").alias("events"))
+    pairs = qualifying_pairs(activated_cards(card_kinds, events, rules, per), event_kinds, rules, per, probe=events)
+    return pairs.withColumn("lines", F.col("copies") * F.col("events"))
+
+
 def access_update_restatement(
     spark: SparkSession, sources: Sources, *, as_of: datetime = AS_OF, rules: AccessRules = AccessRules()
 ) -> DataFrame:
@@ -39,9 +59,8 @@ def access_update_restatement(
         return F.struct(activations.alias("activations"), admitted.alias("decisions"))
 
     documents = events.groupBy("unid").agg(*(counts(known).alias(view) for view, known in views.items()))
-    cards = read_source(spark, sources, "resource_card")
-    copies = (cards.where(rules.is_tracked) if rules.strict else cards).groupBy("unid")
-    copies = copies.agg(F.count("*").alias("copies"), F.count_if(rules.is_tracked).alias("tracked"))
+    cards = reported_cards(spark, sources, rules).groupBy("unid")
+    copies = cards.agg(F.count("*").alias("copies"), F.count_if("is_tracked").alias("tracked"))
     lines = {
         view: F.col(view)["activations"] * F.col("copies") + F.col(view)["decisions"] * F.col("tracked")
         for view in views
@@ -67,9 +86,10 @@ def access_update_editor_crosstab(
     The stored table has a column per kind. The result has the same cells as a map, so its schema is fixed.
     """
     log = read_source(spark, sources, "status_event").where(update_period(as_of).covers(EVENT_TIME))
-    lines = update_lines(read_source(spark, sources, "resource_card"), update_events(log, rules), rules)
+    events = update_events(log, rules).select("unid", "statuscode", EDITOR)
     kind = F.when(is_filled("resourcetypename"), F.col("resourcetypename")).otherwise(UNSTATED_KIND)
-    sums = materialize(lines.groupBy(EDITOR, kind.alias("kind")).agg(F.sum("cnt").alias("cnt")))
+    cards = reported_cards(spark, sources, rules).select("unid", "is_tracked", kind.alias("kind"))
+    sums = materialize(_update_counts(cards, events, rules).groupBy(EDITOR, "kind").agg(F.sum("lines").alias("cnt")))
 
     columns = columns_from_data(sums, "kind", reserved=[EDITOR, "updates"])
     wide = store(crosstab(sums, EDITOR, "kind", columns, "cnt", "updates"), output)
@@ -92,9 +112,10 @@ def access_update_monthly_indicator(
     the updates that the most updated resource accounts for.
     """
     events = monthly_update_events(read_source(spark, sources, "status_event"), month_starts(since, as_of), rules)
-    lines = update_lines(read_source(spark, sources, "resource_card"), events, rules, ["report_month"])
+    cards = reported_cards(spark, sources, rules).select("unid", "is_tracked", "resource_type")
+    counts = _update_counts(cards, events.select("report_month", "unid", "statuscode"), rules, ["report_month"])
     groups = ["report_month", "resource_type"]
-    per_resource = lines.groupBy(*groups, "unid").agg(F.sum("cnt").alias("lines"))
+    per_resource = counts.groupBy(*groups, "unid").agg(F.sum("lines").alias("lines"))
     return per_resource.groupBy(*groups).agg(
         F.sum("lines").alias("updates"),
         F.count("*").alias("resources"),

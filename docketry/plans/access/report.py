@@ -69,30 +69,41 @@ def monthly_update_events(log: DataFrame, months: list[date], rules: AccessRules
     return events.withColumn("report_month", month_of(EVENT_TIME))
 
 
-def _activated_cards(cards: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str]) -> DataFrame:
-    """The cards that have an activation, and so at least one line."""
-    activations = events.where(F.col("statuscode") == rules.activated).groupBy(*per, "unid").count()
-    described = (cards.where(rules.is_tracked) if rules.strict else cards).select(
+def reported_cards(spark: SparkSession, sources: Sources, rules: AccessRules) -> DataFrame:
+    """The cards that can appear in the report, with what it shows of them and whether their type is tracked."""
+    cards = read_source(spark, sources, "resource_card").select(
+        "id",
         "unid",
         recode("resourcetypecode", rules.type_labels, rules.unknown_type_label).alias("resource_type"),
         "resourcetypename",
         document_anchor("resourcename").alias("link"),
-        rules.is_tracked.alias("is_tracked"),
+        F.col("resourcetypecode").isin(*rules.tracked_types).alias("is_tracked"),
     )
-    activated = spread_join(described, activations, ["unid"])
-    return activated.withColumn("counts_decisions", F.col("is_tracked") & (F.col("count") > 1))
+    return cards.where("is_tracked") if rules.strict else cards
 
 
-def update_lines(cards: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str] = ()) -> DataFrame:
-    """The lines for the ``update_events`` of one period, or of the periods that the ``per`` columns tell apart.
+def activated_cards(cards: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str] = ()) -> DataFrame:
+    """The cards that have an activation, and so at least one line, and whether their decisions count too.
 
-    Repeated events and copies of a card each give their own lines. Whether a card's decisions count is
-    settled on the card, so that the events, where one document may dominate, take part in a single join.
+    ``events`` are the ``update_events`` of one period, or of the periods that the ``per`` columns tell apart.
+    Settling this on the card lets the events, where one document may dominate, get by with a single join.
     """
-    events = events.select(*per, "unid", "statuscode", EDITOR)
-    pairs = spread_join(events, _activated_cards(cards, events, rules, per), [*per, "unid"], probe=events)
-    lines = pairs.where((F.col("statuscode") == rules.activated) | F.col("counts_decisions"))
-    return lines.select(*per, "unid", "resource_type", "resourcetypename", "link", EDITOR, F.lit(1).alias("cnt"))
+    activations = events.where(F.col("statuscode") == rules.activated).groupBy(*per, "unid").count()
+    activated = spread_join(cards, activations, ["unid"])
+    return activated.withColumn("counts_decisions", F.col("is_tracked") & (F.col("count") > 1))
+
+
+def qualifying_pairs(
+    activated: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str], probe: DataFrame
+) -> DataFrame:
+    """Every pair of an activated card row and an event row that makes a line."""
+    pairs = spread_join(events, activated, [*per, "unid"], probe=probe)
+    return pairs.where((F.col("statuscode") == rules.activated) | F.col("counts_decisions"))
+
+
+def _lines(activated: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str] = ()) -> DataFrame:
+    pairs = qualifying_pairs(activated, events.select(*per, "unid", "statuscode", EDITOR), rules, per, probe=events)
+    return pairs.select(*per, "resource_type", "resourcetypename", "link", EDITOR, F.lit(1).alias("cnt"))
 
 
 def access_update_report(
@@ -106,13 +117,13 @@ def access_update_report(
 ) -> DataFrame:
     """List the resources brought up to date in a period, one line per event; ``cnt`` sums to the indicator.
 
-    Without a ``period`` it is the one that a run on ``as_of`` reports on.
+    Repeated events and copies of a card each give their own lines. Without a ``period`` it is the one that a
+    run on ``as_of`` reports on.
     """
-    cards = read_source(spark, sources, "resource_card")
     log = read_source(spark, sources, "status_event")
     events = update_events(log.where((period or update_period(as_of)).covers(EVENT_TIME)), rules)
-    lines = update_lines(cards, events, rules).drop("unid")
-    return store(or_placeholder(lines, rules.placeholder, witness=_activated_cards(cards, events, rules, ())), output)
+    activated = activated_cards(reported_cards(spark, sources, rules), events, rules)
+    return store(or_placeholder(_lines(activated, events, rules), rules.placeholder, witness=activated), output)
 
 
 def access_update_report_strict(
@@ -143,14 +154,11 @@ def access_update_backfill(
     """
 
     def build(months: list[date]) -> DataFrame:
-        cards = read_source(spark, sources, "resource_card")
         events = monthly_update_events(read_source(spark, sources, "status_event"), months, rules)
-        return with_group_placeholders(
-            update_lines(cards, events, rules, ["report_month"]).drop("unid"),
-            listed(spark, "report_month", months),
-            rules.placeholder,
-            witness=_activated_cards(cards, events, rules, ["report_month"]),
-        )
+        activated = activated_cards(reported_cards(spark, sources, rules), events, rules, ["report_month"])
+        lines = _lines(activated, events, rules, ["report_month"])
+        all_months = listed(spark, "report_month", months)
+        return with_group_placeholders(lines, all_months, rules.placeholder, witness=activated)
 
     table = PeriodTable(spark, output or scratch_folder(spark))
     wanted = month_starts(since, as_of)

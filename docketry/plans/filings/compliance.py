@@ -23,11 +23,12 @@ from docketry.operators.ordering import Ordering
 from docketry.operators.skew import spread_join
 from docketry.plans.filings.staging import (
     ReserveRules,
-    classified_filings,
     reporting_entities,
     reporting_year,
-    reserve_filings,
+    reserve_statements,
     stage_finance_heads,
+    statement_violation,
+    with_parties,
 )
 from docketry.plans.organisation.structure import ACCOUNT
 from docketry.session import concurrently
@@ -83,8 +84,15 @@ def _entities(spark: SparkSession, sources: Sources, rules: ReserveRules) -> Dat
     return reporting_entities(spark, sources, rules).accepted.withColumn("name_key", rules.name_key("full_name"))
 
 
-def _filings(spark: SparkSession, sources: Sources, years: list[int], rules: ReserveRules) -> DataFrame:
-    return classified_filings(reserve_filings(spark, sources, years, rules).accepted, rules)
+def _statements(spark: SparkSession, sources: Sources, years: list[int], rules: ReserveRules) -> DataFrame:
+    statements = reserve_statements(read_source(spark, sources, "filing"), years, rules).accepted
+    return statements.withColumn("violation_type", statement_violation())
+
+
+def _by_name(statements: DataFrame, sources: Sources, rules: ReserveRules) -> DataFrame:
+    """Facts about statements, under the ``name_key`` of each party in place of the statement's ``unid``."""
+    named = with_parties(statements, sources).withColumn("name_key", rules.name_key("jur_person_name"))
+    return named.drop("unid", "jur_person_name")
 
 
 def enterprise_compliance_scorecard(
@@ -95,10 +103,12 @@ def enterprise_compliance_scorecard(
     Entities and filings are counted per name and the counts multiplied, so the lines are never built.
     """
     entities = _entities(spark, sources, rules).groupBy("predpr", "name_key").agg(F.count("*").alias("entities"))
-    outcomes = _filings(spark, sources, [reporting_year(as_of)], rules).groupBy("name_key", "violation_type").count()
-    matched = spread_join(entities, outcomes, ["name_key"], "left").fillna({"violation_type": NOT_FILED, "count": 1})
+    copies = _statements(spark, sources, [reporting_year(as_of)], rules).distinct().groupBy("unid", "violation_type")
+    named = _by_name(copies.count(), sources, rules).groupBy("name_key", "violation_type")
+    matched = spread_join(entities, named.agg(F.sum("count").alias("filings")), ["name_key"], "left")
 
-    lines, violation = F.col("entities") * F.col("count"), F.col("violation_type")
+    lines = F.col("entities") * F.coalesce("filings", F.lit(1))
+    violation = F.coalesce("violation_type", F.lit(NOT_FILED))
     scores = matched.groupBy("predpr").agg(
         F.sum(F.when(violation != ON_TIME, lines).otherwise(0)).alias("qty_vio"),
         F.sum(F.when(violation == ON_TIME, lines).otherwise(0)).alias("qty_nrm"),
@@ -113,9 +123,8 @@ def enterprise_compliance_scorecard(
     )
 
 
-def _addressed_violations(entities: DataFrame, filings: DataFrame, heads: DataFrame) -> DataFrame:
+def _addressed_violations(entities: DataFrame, outcomes: DataFrame, heads: DataFrame) -> DataFrame:
     """Each entity's violations with each ``recipient``, who is blank if there is nobody to address."""
-    outcomes = filings.select("name_key", "violation_type", F.col("initiator_ln_edit").alias("recipient"))
     faulty = spread_join(entities, outcomes.where(F.col("violation_type") != ON_TIME).distinct(), ["name_key"])
 
     missing = spread_join(entities, outcomes.select("name_key").distinct(), ["name_key"], "left_anti")
@@ -148,11 +157,12 @@ def violation_notices(
     ``output`` gets the ``notices``, and the violations that nobody would hear of as ``unaddressed``.
     """
     entities = _entities(spark, sources, rules).select("unid", "full_name", "predpr", "name_key").distinct()
-    outcomes = ["name_key", "violation_type", "initiator_ln_edit"]
+    statements = _statements(spark, sources, [reporting_year(as_of)], rules)
+    outcomes = statements.select("unid", "violation_type", F.col("initiator_ln_edit").alias("recipient"))
     staged = concurrently(
         spark,
         lambda: materialize(entities),
-        lambda: materialize(_filings(spark, sources, [reporting_year(as_of)], rules).select(*outcomes)),
+        lambda: materialize(_by_name(outcomes, sources, rules)),
         lambda: stage_finance_heads(spark, sources, rules=rules),
     )
     violations = materialize(_addressed_violations(*staged))
@@ -184,8 +194,9 @@ def repeat_violators(
 ) -> DataFrame:
     """Find the entities that had no statement confirmed on time in two or more years running."""
     years = list(range(first_year, reporting_year(as_of) + 1))
-    timely = _filings(spark, sources, years, rules).where(F.col("violation_type") == ON_TIME)
-    met = timely.groupBy("name_key").agg(F.collect_set("report_year").alias("met_years"))
+    timely = _statements(spark, sources, years, rules).where(F.col("violation_type") == ON_TIME)
+    named = _by_name(timely.select("unid", "report_year"), sources, rules)
+    met = named.groupBy("name_key").agg(F.collect_set("report_year").alias("met_years"))
     entities = _entities(spark, sources, rules).select("unid", "full_name", "name_key").distinct()
     met_years = F.coalesce("met_years", F.array().cast("array<int>"))
     return (

@@ -14,7 +14,8 @@ from docketry.plans.filings.staging import (
     entity_name,
     reporting_entities,
     reporting_year,
-    reserve_filings,
+    reserve_statements,
+    with_parties,
 )
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.scratch import materialize
@@ -28,7 +29,8 @@ def entity_party_collated_match(
     The second is how the source databases compare text, so the gap shows what ``collate_names`` would change.
     """
     entities = reporting_entities(spark, sources, rules).accepted.select("unid", "full_name").distinct()
-    filings = reserve_filings(spark, sources, [reporting_year(as_of)], rules).accepted.select("unid", "jur_person_name")
+    statements = reserve_statements(read_source(spark, sources, "filing"), [reporting_year(as_of)], rules).accepted
+    filings = materialize(with_parties(statements.select("unid"), sources))
     for counted, name_key in (("exact_filings", F.col), ("collated_filings", fold_case)):
         per_name = filings.groupBy(name_key("jur_person_name").alias("name_key"))
         counts = per_name.agg(F.count_distinct("unid").alias(counted))

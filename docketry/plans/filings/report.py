@@ -24,12 +24,12 @@ from docketry.operators.placeholders import listed, with_group_placeholders
 from docketry.operators.skew import spread_join
 from docketry.plans.filings.staging import (
     ReserveRules,
-    classified_filings,
     reporting_entities,
     reporting_year,
     reserve_filings,
     responsible_lists,
     stage_finance_heads,
+    statement_violation,
     store_stage,
 )
 from docketry.session import concurrently
@@ -47,7 +47,9 @@ def _matched_lines(entities: DataFrame, filings: DataFrame, years: Sequence[int]
     join, but not on the optional side of an outer one.
     """
     entities = entities.select("full_name", "unid", "link_ln", "predpr", rules.name_key("full_name").alias("name_key"))
-    filings = classified_filings(filings, rules)
+    filings = filings.withColumnsRenamed({"unid": "filing_unid", "link_ln": "filing_link"}).withColumns(
+        {"violation_type": statement_violation(), "name_key": rules.name_key("jur_person_name")}
+    )
     filed = spread_join(entities, filings, ["name_key"])
     due = entities.withColumns({"report_year": F.explode(F.lit(list(years))), "violation_type": F.lit(NOT_FILED)})
     keys = ["name_key", "report_year"]

@@ -112,19 +112,25 @@ def reserve_statements(filings: DataFrame, years: Sequence[int], rules: ReserveR
     return conform(rows, STATEMENT_SCHEMA)
 
 
-def reserve_filings(spark: SparkSession, sources: Sources, years: Sequence[int], rules: ReserveRules) -> Checked:
-    """The distinct statements of the years, once for each party. A statement without a party drops out."""
-    statements, rejected = reserve_statements(read_source(spark, sources, "filing"), years, rules)
-    parties = read_source(spark, sources, "filing_party").withColumnRenamed("parentdocunid", "unid")
-    # Both sides lose their repeats first, so copies never multiply each other and the pairs are distinct.
-    return Checked(spread_join(statements.distinct(), parties.distinct(), ["unid"]), rejected)
+def statement_violation() -> Column:
+    """The deadline class of a row of ``reserve_statements``."""
+    return violation_type(F.col("statconfirmdate"), yearly_deadline("report_year"))
+
+
+def with_parties(statements: DataFrame, sources: Sources) -> DataFrame:
+    """Each distinct statement row once for each distinct name that its filing gives, and not at all without one.
+
+    Both sides lose their repeats first, so copies never multiply each other. The fewer columns the statements
+    bring, the more of them merge.
+    """
+    parties = read_source(statements.sparkSession, sources, "filing_party").withColumnRenamed("parentdocunid", "unid")
+    return spread_join(statements.distinct(), parties.distinct(), ["unid"])
 
 
-def classified_filings(filings: DataFrame, rules: ReserveRules) -> DataFrame:
-    """Staged filings with their ``violation_type`` and the ``name_key`` by which entities find them."""
-    violation = violation_type(F.col("statconfirmdate"), yearly_deadline("report_year"))
-    renamed = filings.withColumnsRenamed({"unid": "filing_unid", "link_ln": "filing_link"})
-    return renamed.withColumns({"violation_type": violation, "name_key": rules.name_key("jur_person_name")})
+def reserve_filings(spark: SparkSession, sources: Sources, years: Sequence[int], rules: ReserveRules) -> Checked:
+    """The reserve statements of the years with their parties."""
+    statements, rejected = reserve_statements(read_source(spark, sources, "filing"), years, rules)
+    return Checked(with_parties(statements, sources), rejected)
 
 
 def store_stage(name: str, staged: Checked, output: str | None) -> DataFrame:

@@ -17,58 +17,60 @@ from docketry.sources.scratch import materialize
 # A track record starts out as this many filings with the overall miss rate.
 PRIOR_FILINGS = 3
 
-# Whose earlier filings make up a track record.
-SUBJECTS = ("party", "author")
-FEATURES = ("days_left", "undated", "drafted_late", *(f"{subject}_record" for subject in SUBJECTS))
+FEATURES = ("days_left", "undated", "drafted_late", "party_record", "author_record")
 
+_AUTHOR = "initiator_ln_edit"
 
-def _mentions(filings: DataFrame, parties: DataFrame) -> DataFrame:
-    """Each filing with each party and with its author. A name is only ever compared, so its hash will do."""
-    carried = ["id", "learning_year", "known_miss"]
-    named = parties.where(is_filled("jur_person_name"))
-    names = named.select(F.col("parentdocunid").alias("unid"), F.xxhash64("jur_person_name").alias("name")).distinct()
-    by_party = spread_join(filings, names, ["unid"]).select(*carried, F.lit("party").alias("subject"), "name")
-    authored = filings.where(is_filled("initiator_ln_edit"))
-    return by_party.union(authored.select(*carried, F.lit("author"), F.xxhash64("initiator_ln_edit")))
 
+def _totals(outcomes: DataFrame, key: str) -> DataFrame:
+    return outcomes.groupBy(key, "learning_year").agg(*(F.sum(name).alias(name) for name in ("known", "misses")))
 
-def _track_records(mentions: DataFrame, miss_rate: float) -> DataFrame:
-    """Per filing, how often its parties and its author missed deadlines in the *other* learning years.
+
+def _in_other_years(outcomes: DataFrame, key: str) -> DataFrame:
+    """Per key and year, the outcomes of the *other* learning years; for scored filings that is all of them.
 
     Leaving out a filing's own year keeps its outcome, and that of its copies, out of its own features.
     """
-    keys = ["subject", "name", "learning_year"]
-    yearly = mentions.groupBy(*keys).agg(F.count("known_miss").alias("filed"), F.count_if("known_miss").alias("missed"))
-    all_years = Window.partitionBy("subject", "name")
-    filed, missed = (F.sum(name).over(all_years) - F.col(name) for name in ("filed", "missed"))
-    records = yearly.select(*keys, filed.alias("filed"), missed.alias("missed"))
+    others = {name: F.sum(name).over(Window.partitionBy(key)) - F.col(name) for name in ("known", "misses")}
+    return _totals(outcomes, key).withColumns(others)
 
-    def record(subject: str) -> Column:
-        filed, missed = (F.sum(F.when(F.col("subject") == subject, F.col(name))) for name in ("filed", "missed"))
-        return ((missed + PRIOR_FILINGS * miss_rate) / (filed + PRIOR_FILINGS)).alias(f"{subject}_record")
 
-    return spread_join(mentions, records, keys, null_safe=True).groupBy("id").agg(*map(record, SUBJECTS))
+def _party_history(filings: DataFrame, parties: DataFrame) -> DataFrame:
+    """Per document and year, the outcomes in other years of all the parties that it names."""
+    # A name is only ever compared, so its hash will do.
+    named = parties.where(is_filled("jur_person_name")).select("parentdocunid", F.xxhash64("jur_person_name"))
+    mentions = spread_join(named.toDF("unid", "party").distinct(), _totals(filings, "unid"), ["unid"])
+    keys = ["party", "learning_year"]
+    history = spread_join(mentions.select("unid", *keys), _in_other_years(mentions, "party"), keys, null_safe=True)
+    return _totals(history, "unid")
 
 
 def _features(filings: DataFrame, parties: DataFrame, miss_rate: float) -> DataFrame:
     """The ``FEATURES`` of each filing, on a coarse grid so that equal rows can be learned from as one."""
+    histories = {
+        "party_record": ("unid", _party_history(filings, parties)),
+        "author_record": (_AUTHOR, _in_other_years(filings.where(is_filled(_AUTHOR)), _AUTHOR)),
+    }
+    record = F.round((F.col("misses") + PRIOR_FILINGS * miss_rate) / (F.col("known") + PRIOR_FILINGS), 2)
+    for feature, (key, history) in histories.items():
+        keys = [key, "learning_year"]
+        records = history.select(*keys, record.alias(feature))
+        filings = spread_join(filings, records, keys, "left", null_safe=True).fillna(miss_rate, feature)
+
     time_runs_out = F.date_add(deadline_after("period_date"), 1).cast("timestamp_ntz")
     days_left = elapsed(F.col("created"), time_runs_out, timedelta(hours=12)) / 2
-    return filings.join(_track_records(_mentions(filings, parties), miss_rate), "id", "left").select(
-        "id",
-        "missed",
-        "known_miss",
-        F.least(F.greatest(days_left, F.lit(0)), F.lit(DAYS_TO_FILE)).alias("days_left"),
-        F.isnull("created").cast("double").alias("undated"),
-        F.coalesce(F.col("created") >= time_runs_out, F.lit(False)).cast("double").alias("drafted_late"),
-        *(F.round(F.coalesce(f"{who}_record", F.lit(miss_rate)), 2).alias(f"{who}_record") for who in SUBJECTS),
-    )
+    timing = {
+        "days_left": F.least(F.greatest(days_left, F.lit(0)), F.lit(DAYS_TO_FILE)),
+        "undated": F.isnull("created").cast("double"),
+        "drafted_late": F.coalesce(F.col("created") >= time_runs_out, F.lit(False)).cast("double"),
+    }
+    return filings.withColumns(timing).select("id", "missed", "known", *FEATURES)
 
 
 def _fit_risk(features: DataFrame) -> Column:
     """Fit a logistic regression and return its prediction as a column expression."""
-    label = F.col("known_miss").cast("double").alias("label")
-    cases = features.where(F.isnotnull("known_miss")).groupBy(label, *FEATURES).count()
+    label = F.col("missed").cast("double").alias("label")
+    cases = features.where(F.col("known") == 1).groupBy(label, *FEATURES).count()
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=50).fit(vectors)
     # The last digits vary with the order in which tasks finish, so they are dropped to make runs repeat.
@@ -90,14 +92,15 @@ def late_filing_risk(spark: SparkSession, sources: Sources, *, cutoff: date = da
     filings = filings.withColumns(
         {
             "missed": missed,
-            "known_miss": F.when(is_learning, missed),
+            "known": is_learning.cast("int"),
+            "misses": (is_learning & missed).cast("int"),
             "learning_year": F.when(is_learning, F.year(period_end)),
         }
     )
-    known, misses = filings.agg(F.count("known_miss"), F.count_if("known_miss")).first()
+    known, misses = filings.where(is_learning).agg(F.count("*"), F.count_if("missed")).first()
     miss_rate = (misses + 1) / (known + 2)
     if misses in (0, known):
         return filings.where(~is_learning).select("id", "missed", F.lit(miss_rate).alias("risk"))
 
     features = materialize(_features(filings, read_source(spark, sources, "filing_party"), miss_rate))
-    return features.where(F.isnull("known_miss")).select("id", "missed", _fit_risk(features).alias("risk"))
+    return features.where(F.col("known") == 0).select("id", "missed", _fit_risk(features).alias("risk"))

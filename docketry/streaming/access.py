@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from docketry.functions.periods import month_of
 from docketry.operators.skew import spread_join
-from docketry.plans.access.report import AccessRules, update_events
+from docketry.plans.access.report import AccessRules, reported_cards, update_events
 from docketry.plans.status_log.events import EDITOR, EVENT_TIME
 from docketry.session import concurrently
 from docketry.sources.batch_tables import AppendTable, CounterTable, UpsertTable
-from docketry.sources.catalog import Sources, read_source
+from docketry.sources.catalog import Sources
 from docketry.streaming.deduplication import first_arrivals
 from docketry.streaming.live_table import Batch, LiveTable
 
@@ -31,8 +31,7 @@ class AccessUpdates(LiveTable):
     ):
         super().__init__(spark, sources, folder)
         self.rules = rules
-        cards = read_source(spark, sources, "resource_card")
-        self.cards = cards.select("unid", F.col("id").alias("card_id"), rules.is_tracked.alias("is_tracked"))
+        self.cards = reported_cards(spark, sources, rules).withColumnRenamed("id", "card_id")
         event = f"report_month date, statuscode int, {EDITOR} string"
         counter = "unid string, report_month date, count bigint"
         self.activations = CounterTable(spark, f"{self.folder}/activations", counter, _CARD_MONTH)
@@ -57,8 +56,7 @@ class AccessUpdates(LiveTable):
         held_changes = waiting.unionByName(released.withColumn(UpsertTable.REMOVED, F.lit(True)))
 
         ready = activations.unionByName(decisions.join(reactivated, _CARD_MONTH, "left_semi")).unionByName(released)
-        shown = F.col("is_tracked") if self.rules.strict else F.col("is_tracked") | is_activation
-        lines = spread_join(ready, self.cards, ["unid"], probe=batch.rows).where(shown)
+        lines = spread_join(ready, self.cards, ["unid"], probe=batch.rows).where(F.col("is_tracked") | is_activation)
         concurrently(
             self.spark,
             lambda: self.lines.commit(batch.number, lines),

@@ -21,7 +21,7 @@ def scans(spark, job, folder: str, table: str) -> list[str]:
     [
         (jobs.access_update_restatement, "status_event", ["GreaterThanOrEqual(server_time_at_create", "In(statuscode"]),
         (jobs.equipment_inventory_crosstab, "equipment", ["EqualTo(enterprise_owner_unit", "In(category"]),
-        (jobs.entity_party_collated_match, "filing", ["GreaterThanOrEqual(period_date", "EqualTo(type_project"]),
+        (jobs.repeat_violators, "filing", ["GreaterThanOrEqual(period_date", "EqualTo(type_project"]),
         (jobs.stage_confirmed_approvals, "approval", ["LessThanOrEqual(statconfirmdate", "In(type_project"]),
     ],
 )

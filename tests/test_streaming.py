@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docketry import jobs
-from docketry.sources import sinks
+from docketry.sources import batch_tables, sinks
 from docketry.sources.schemas import SCHEMAS
 from docketry.streaming.arrivals import follow_folder
 from docketry.streaming.status_log import CurrentStatus
@@ -54,6 +54,13 @@ def test_a_stream_that_stops_inside_a_batch_resumes_without_loss_or_doubles(spar
     assert_matches_sql(catch_up(), name, awkward)
 
 
+@pytest.mark.parametrize("name", ["stream_editor_sessions", "stream_unsigned_approvals", "stream_deadline_board"])
+def test_a_stream_goes_on_from_its_snapshots(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 2)
+    assert_matches_sql(getattr(jobs, name)(spark, awkward, output=str(tmp_path), batches=5), name, awkward)
+    assert list(tmp_path.glob("*/snapshot=*"))
+
+
 def test_a_single_file_is_streamed_in_several_batches(spark, awkward, tmp_path):
     jobs.stream_current_status(spark, awkward, output=str(tmp_path), batches=4)
     assert len(list((tmp_path / "documents").glob("batch=*"))) == 4
