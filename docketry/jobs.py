@@ -8,6 +8,7 @@ from docketry.plans.access.analysis import (
 from docketry.plans.access.cards import overdue_resource_cards, resource_card_replica_merge, resource_status_month_end
 from docketry.plans.access.report import access_update_backfill, access_update_report, access_update_report_strict
 from docketry.plans.approvals.documents import approval_signer_lists, cited_approvals
+from docketry.plans.approvals.org_paths import productivity_by_org_path
 from docketry.plans.approvals.productivity import (
     productivity_backfill,
     productivity_lost_projects,
@@ -16,7 +17,6 @@ from docketry.plans.approvals.productivity import (
 )
 from docketry.plans.approvals.signers import (
     approx_signed_projects,
-    productivity_by_org_path,
     signer_monthly_ranking,
     visa_audit_sample,
     visa_count_once_totals,

@@ -1,14 +1,11 @@
-"""How much each signer, and each part of the organisation, signs."""
+"""How much each signer signs: totals, rankings, estimates and a sample to audit them by."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketry.functions.periods import month_of
-from docketry.functions.text import is_filled, path_depth, path_prefix
 from docketry.operators.count_once import count_once
 from docketry.operators.skew import spread_join
-from docketry.plans.approvals.visas import PROJECT, SIGNER, first_level
-from docketry.plans.organisation.structure import ACCOUNT
+from docketry.plans.approvals.visas import PROJECT, SIGNER, by_month, first_level
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.scratch import materialize
 from docketry.sources.sinks import store
@@ -17,11 +14,6 @@ from docketry.sources.sinks import store
 SKETCH_BITS = 13
 
 
-def _monthly(visas: DataFrame) -> DataFrame:
-    """The visas with a known signer and time, and their ``report_month``."""
-    return visas.where(F.isnotnull("created") & F.isnotnull(SIGNER)).withColumn("report_month", month_of("created"))
-
-
 def visa_count_once_totals(spark: SparkSession, sources: Sources) -> DataFrame:
     """Flag each project's and each person's first signature, crediting a project to its first signer.
 
@@ -40,37 +32,12 @@ def visa_count_once_totals(spark: SparkSession, sources: Sources) -> DataFrame:
     )
 
 
-def productivity_by_org_path(spark: SparkSession, sources: Sources) -> DataFrame:
-    """Count first-level visas, projects and signers per month under every prefix of the organisation's paths.
-
-    Each counts once per prefix, however many positions its signer has there.
-    """
-    structure = read_source(spark, sources, "org_structure").where(is_filled(ACCOUNT) & is_filled("shortpath"))
-    prefixes = (
-        structure.withColumn("depth", F.explode(F.sequence(F.lit(1), path_depth("shortpath"))))
-        .select(F.col(ACCOUNT).alias(SIGNER), path_prefix("shortpath", "depth").alias("path_prefix"))
-        .distinct()
-    )
-    visas = _monthly(first_level(read_source(spark, sources, "visa")))
-    groups = ["report_month", "path_prefix"]
-
-    # A visa has one signer, so visas add up over signers. Only projects have to be told apart per prefix.
-    per_signer = visas.groupBy("report_month", SIGNER).agg(F.count_distinct("id").alias("visas"))
-    work = spread_join(per_signer, prefixes, [SIGNER]).groupBy(*groups)
-    work = work.agg(F.sum("visas").alias("visas"), F.count("*").alias("signers"))
-    signed = visas.select("report_month", SIGNER, PROJECT).distinct()
-    projects = spread_join(signed, prefixes, [SIGNER], probe=visas).groupBy(*groups)
-    projects = projects.agg(F.count_distinct(PROJECT).alias("projects"))
-    depth = path_depth("path_prefix").alias("depth")
-    return work.join(projects, groups).select(*groups, depth, "visas", "projects", "signers")
-
-
 def signer_monthly_ranking(spark: SparkSession, sources: Sources, *, places: int = 10) -> DataFrame:
     """Rank each month's signers by distinct first-level projects, keeping the best ``places`` and all ties.
 
     ``shared_credit`` gives each signer of a project an equal part of it.
     """
-    visas = _monthly(first_level(read_source(spark, sources, "visa"))).where(F.isnotnull(PROJECT))
+    visas = by_month(first_level(read_source(spark, sources, "visa"))).where(F.isnotnull(PROJECT))
     signed = visas.select("report_month", PROJECT, SIGNER).distinct()
     shared = signed.groupBy("report_month", PROJECT).count().where(F.col("count") > 1)
     credit = 1 / F.coalesce("count", F.lit(1))
@@ -91,7 +58,7 @@ def project_sketches(visas: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the signed projects per signer and month."""
     # The sketch skips empty strings, so it is fed the project's hash.
     sketch = F.hll_sketch_agg(F.xxhash64(PROJECT), SKETCH_BITS)
-    return _monthly(visas).where(F.isnotnull(PROJECT)).groupBy(SIGNER, "report_month").agg(sketch.alias("sketch"))
+    return by_month(visas).where(F.isnotnull(PROJECT)).groupBy(SIGNER, "report_month").agg(sketch.alias("sketch"))
 
 
 def estimate_projects(sketches: DataFrame) -> DataFrame:
@@ -110,7 +77,7 @@ def visa_audit_sample(spark: SparkSession, sources: Sources, *, size: int = 5, s
     Visas are drawn in the order of a seeded hash of their id, so a seed always gives the same draw.
     """
     groups = [SIGNER, "report_month"]
-    visas = _monthly(first_level(read_source(spark, sources, "visa"))).select(*groups, "id").distinct()
+    visas = by_month(first_level(read_source(spark, sources, "visa"))).select(*groups, "id").distinct()
     # Spark applies a limit on a row number before the shuffle too, so a large group arrives already cut down.
     draw_no = F.row_number().over(Window.partitionBy(*groups).orderBy(F.xxhash64(F.lit(seed), "id"), "id"))
     drawn = visas.withColumn("draw_no", draw_no).where(F.col("draw_no") <= size)

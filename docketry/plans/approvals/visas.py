@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions.periods import month_of
+
 PROJECT = "mostparentdocunid"
 SIGNER = "author_ln_edit"
 
@@ -10,3 +12,8 @@ SIGNER = "author_ln_edit"
 def first_level(visas: DataFrame) -> DataFrame:
     """The signatures of the first signing level, which are the ones that count as a specialist's work."""
     return visas.where(F.col("currentlevel") == 1)
+
+
+def by_month(visas: DataFrame) -> DataFrame:
+    """The visas with a known signer and time, and their ``report_month``."""
+    return visas.where(F.isnotnull("created") & F.isnotnull(SIGNER)).withColumn("report_month", month_of("created"))
