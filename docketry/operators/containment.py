@@ -61,17 +61,16 @@ def _runs(texts: DataFrame, text: str, pattern: str) -> DataFrame:
 
 def _run_openings(runs: DataFrame, widths: list[int]) -> DataFrame:
     """For every position of every run, a hash of the next characters in each width."""
-    blocks = runs.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("_run") - widths[0], F.lit(BLOCK))))
-    block = F.substring("_run", F.col("start") + 1, BLOCK + widths[-1] - 1).alias("block")
+    blocks = F.regexp_extract_all("_run", F.lit(f"(?s)(?=(.{{1,{BLOCK + widths[-1] - 1}}})).{{1,{BLOCK}}}"), 1)
     last_step = F.least(F.lit(BLOCK - 1), F.length("block") - F.col("width"))
     return (
-        blocks.select("_run_key", "start", block)
+        runs.select("_run_key", F.posexplode(blocks).alias("block_no", "block"))
         .withColumn("width", F.explode(F.lit(widths)))
         .where(last_step >= 0)
         .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .select(
             "_run_key",
-            (F.col("start") + F.col("step")).alias("_offset"),
+            (F.col("block_no") * BLOCK + F.col("step")).alias("_offset"),
             F.xxhash64(F.substring("block", F.col("step") + 1, F.col("width"))).alias("opening"),
         )
     )

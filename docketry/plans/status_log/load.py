@@ -45,8 +45,8 @@ class StoredLog:
 
     def _add(self, events: DataFrame) -> None:
         # Copies of an event share its time, so only the ids of the batch's own months need to be read.
-        months = [month for (month,) in events.select("event_month").distinct().collect()]
-        known = self.read().where(F.col("event_month").isin(months))
+        month = F.col("event_month").cast("string")
+        known = self.read().where(month.isin([text for (text,) in events.select(month).distinct().collect()]))
         fresh = events.distinct().join(known, "id", "left_anti").hint("rebalance", "event_month")
         publish_partitions(fresh, self.folder, "event_month", f"load={uuid4()}")
 

@@ -47,7 +47,7 @@ class AccessUpdates(LiveTable):
         is_activation = F.col("statuscode") == self.rules.activated
         activations, decisions = batch.rows.where(is_activation), batch.rows.where(~is_activation)
         self.activations.commit(batch.number, activations.groupBy(*_CARD_MONTH).count())
-        recent = F.col("report_month") >= batch.rows.agg(F.min("report_month")).first()[0]
+        recent = F.col("report_month") >= batch.rows.agg(F.min("report_month").cast("string")).first()[0]
         counts = self.activations.look_up(batch.rows.select(*_CARD_MONTH), before=batch.number + 1, recent=recent)
         reactivated = batch.keep(counts.where(F.col("count") > 1).select(*_CARD_MONTH))
 

@@ -4,7 +4,8 @@ import pytest
 
 from docketry import jobs
 from docketry.plain_sql import has_plain_sql
-from tests.support import assert_matches_sql
+from tests.awkward import write_extracts
+from tests.support import assert_matches_sql, at
 
 
 @pytest.mark.parametrize("name", [name for name in jobs.__all__ if has_plain_sql(name)])
@@ -12,3 +13,12 @@ from tests.support import assert_matches_sql
 def test_job_matches_its_plain_sql(spark, request, extracts, name):
     folder = request.getfixturevalue(extracts)
     assert_matches_sql(getattr(jobs, name)(spark, folder), name, folder)
+
+
+@pytest.mark.parametrize("name", ["status_log_incremental_load", "stream_access_updates", "stream_editor_sessions"])
+def test_times_at_the_ends_of_the_calendar(spark, tmp_path, name):
+    times = [at("0001-01-01"), at("1582-10-10"), at("9999-12-31 23:59:59.997")] * 2
+    usual = {"parentdocunids": "card", "statuscode": 20, "user_name_creator_fio": "editor"}
+    events = [{"id": n, "server_time_at_create": time, "loaded_at": time, **usual} for n, time in enumerate(times)]
+    folder = write_extracts(tmp_path, {"status_event": events, "resource_card": [{"id": 1, "unid": "card"}]})
+    assert_matches_sql(getattr(jobs, name)(spark, folder), name, folder)
