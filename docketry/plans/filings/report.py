@@ -124,13 +124,19 @@ def deadline_reports(
 
     Each is dated as if run on the day and time of ``as_of`` in the year after it.
     """
-    entities, filings, lists = concurrently(
-        spark,
-        lambda: store_stage("reporting_entities", reporting_entities(spark, sources, rules), staging),
-        lambda: store_stage("reserve_filings", reserve_filings(spark, sources, years, rules), staging),
-        lambda: responsible_lists(stage_finance_heads(spark, sources, output=staging, rules=rules)),
-    )
-    lines = _numbered(_matched_lines(entities, filings, years, rules))
+
+    def number_lines() -> DataFrame:
+        entities, filings = concurrently(
+            spark,
+            lambda: store_stage("reporting_entities", reporting_entities(spark, sources, rules), staging),
+            lambda: store_stage("reserve_filings", reserve_filings(spark, sources, years, rules), staging),
+        )
+        return _numbered(_matched_lines(entities, filings, years, rules))
+
+    def list_heads() -> DataFrame:
+        return responsible_lists(stage_finance_heads(spark, sources, output=staging, rules=rules))
+
+    lines, lists = concurrently(spark, number_lines, list_heads)
     # A year without entities still gets its header.
     all_years, no_lines = listed(spark, "report_year", years), {"qty_vio": 0, "qty_nrm": 0}
     reports = with_group_placeholders(_with_responsible(lines, lists), all_years, no_lines, witness=lines)
