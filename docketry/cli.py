@@ -13,16 +13,27 @@ from docketry.sources.sinks import store
 # How to read an option of each type. Parameters of other types, such as the rules, can be set from Python only.
 _READERS = {str | None: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+# The options that many jobs share. A job's description explains its others.
+_MEANINGS = {
+    "output": "where the job keeps its tables; without it they last only for the run",
+    "staging": "where to keep the staged sets and their rejected rows",
+    "as_of": "the time that the run stands for",
+    "since": "a day in the first period to cover",
+    "revision": "a higher number rebuilds periods that are already stored",
+    "batches": "into how many batches to cut what has arrived",
+}
+
 
 def _add_job(commands, name: str, job: Callable) -> None:
-    description = inspect.getdoc(job)
+    description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("sources", help="a folder of <name>.parquet extracts, or table:<database>")
     command.add_argument("--result", help="a new folder or table:<name> for the returned rows; else some are shown")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _READERS:
             flag, reader = "--" + parameter.name.replace("_", "-"), _READERS[parameter.annotation]
-            command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
+            meaning = f"{_MEANINGS.get(parameter.name, 'see above')} (default: %(default)s)"
+            command.add_argument(flag, type=reader, default=parameter.default, help=meaning)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -43,4 +54,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if destination:
         store(result, destination)
     else:
-        result.show()
+        result.show(truncate=40)

@@ -50,7 +50,8 @@ def signer_monthly_ranking(spark: SparkSession, sources: Sources, *, places: int
     better = Window.partitionBy("report_month").orderBy(F.desc("projects")).rowsBetween(Window.unboundedPreceding, -1)
     place = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
     scores = signers.groupBy("report_month", "projects").count().withColumn("place", place)
-    best = signers.join(scores.where(F.col("place") <= places), ["report_month", "projects"])
+    # The broadcast has at most ``places`` rows per calendar month.
+    best = signers.join(F.broadcast(scores.where(F.col("place") <= places)), ["report_month", "projects"])
     return best.select("report_month", SIGNER, F.col("place").cast("int"), "projects", "shared_credit")
 
 
