@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             # The same plans run on several sets of extracts, so keeping their compiled code saves minutes.
             "spark.sql.codegen.cache.maxEntries": "10000",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.stage.maxConsecutiveAttempts": "20",
             # A zone with daylight saving shows up any step that takes wall-clock times for instants.
             "spark.sql.session.timeZone": "America/New_York",
         },
