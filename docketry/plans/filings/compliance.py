@@ -134,10 +134,9 @@ def _addressed_violations(entities: DataFrame, outcomes: DataFrame, heads: DataF
 
 
 def _notices(violations: DataFrame) -> DataFrame:
-    per_entity = violations.groupBy("recipient", "unid").agg(F.min("violation_type").alias("violation_type"))
-    counts = per_entity.groupBy("recipient").agg(
-        F.count("*").alias("entities"), F.count_if(F.col("violation_type") == NOT_FILED).alias("not_filed")
-    )
+    has_not_filed = F.bool_or(F.col("violation_type") == NOT_FILED).alias("has_not_filed")
+    entities = violations.groupBy("recipient", "unid").agg(has_not_filed).groupBy("recipient")
+    counts = entities.agg(F.count("*").alias("entities"), F.count_if("has_not_filed").alias("not_filed"))
     by_name = Ordering.fit(violations, ["recipient"], ["full_name"])
     lists = by_name.concat(violations, F.col("full_name"), LIST_SEPARATOR, distinct=True)
     return counts.join(lists.select("recipient", F.col("text").alias("entity_names")), "recipient")

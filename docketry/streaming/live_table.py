@@ -51,8 +51,8 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 class LiveTable(ABC):
     """A table under ``folder`` that follows the sources named in ``streams``.
 
-    ``folder`` also holds the stream's checkpoint, so starting again on the same folder resumes. Without a
-    folder the table lasts as long as the application.
+    ``folder`` also holds the stream's checkpoint, so starting again on the same folder resumes, and must be
+    done with the same rules. Without a folder the table lasts as long as the application.
     """
 
     streams: tuple[str, ...]
