@@ -22,7 +22,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
         first_legs = longest.select("source", F.col("target").alias("via"))
         second_legs = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + covered).alias("hops"))
-        longer = spread_join(second_legs, first_legs, ["via"]).drop("via")
+        longer = spread_join(second_legs, first_legs, ["via"], probe=second_legs).drop("via")
         paths = materialize(paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
         covered *= 2
     return paths
@@ -33,8 +33,8 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of each link on to that node's own lowest neighbour."""
-    return spread_join(links, _lowest_neighbours(links, "low"), ["low"], "left").select(
+    """Move the low end of each link on to that node's own lowest neighbour. A large component's root is hot."""
+    return spread_join(links, _lowest_neighbours(links, "low"), ["low"], "left", probe=links).select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 

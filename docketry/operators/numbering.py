@@ -35,4 +35,4 @@ def with_place(rows: DataFrame, score: str, name: str) -> DataFrame:
     # The other columns break ties, which lets the sort split a score that most rows share.
     numbered = number_rows(rows, [F.desc(score), F.xxhash64(*rows.columns)], name)
     places = numbered.groupBy(score).agg(F.min(name).alias(name))
-    return spread_join(numbered.drop(name), places, [score], null_safe=True)
+    return spread_join(numbered.drop(name), places, [score], null_safe=True, probe=numbered)

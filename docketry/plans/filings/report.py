@@ -43,14 +43,14 @@ from docketry.sources.sinks import store
 def _matched_lines(entities: DataFrame, filings: DataFrame, years: Sequence[int], rules: ReserveRules) -> DataFrame:
     """Each entity with every filing that names it, and with each year in which none does.
 
-    This outer join is made in two halves, because Spark can split a name with very many filings in an inner
+    This outer join is made in two halves, because a name with very many filings can be split in an inner
     join, but not on the optional side of an outer one.
     """
     entities = entities.select("full_name", "unid", "link_ln", "predpr", rules.name_key("full_name").alias("name_key"))
     filings = filings.withColumnsRenamed({"unid": "filing_unid", "link_ln": "filing_link"}).withColumns(
         {"violation_type": statement_violation(), "name_key": rules.name_key("jur_person_name")}
     )
-    filed = spread_join(entities, filings, ["name_key"])
+    filed = spread_join(filings, entities, ["name_key"], probe=filings)
     due = entities.withColumns({"report_year": F.explode(F.lit(list(years))), "violation_type": F.lit(NOT_FILED)})
     keys = ["name_key", "report_year"]
     missing = spread_join(due, filings.select(*keys).distinct(), keys, "left_anti")
@@ -60,7 +60,8 @@ def _matched_lines(entities: DataFrame, filings: DataFrame, years: Sequence[int]
 def _numbered(lines: DataFrame) -> DataFrame:
     """The lines with their number within their year, and the year's totals."""
     # Ties on the name go by all other columns, so the numbers don't depend on the order of the input.
-    order = ["report_year", "full_name", *lines.drop("report_year", "full_name").columns]
+    leading = ["report_year", "full_name", "unid", "link_ln", "predpr"]
+    order = [*leading, *lines.drop(*leading).columns]
     lines = number_rows(lines, order, "serial")
     totals = lines.groupBy("report_year").agg(
         F.count_if(F.col("violation_type") != ON_TIME).alias("qty_vio"),

@@ -124,7 +124,8 @@ def with_parties(statements: DataFrame, sources: Sources) -> DataFrame:
     bring, the more of them merge.
     """
     parties = read_source(statements.sparkSession, sources, "filing_party").withColumnRenamed("parentdocunid", "unid")
-    return spread_join(statements.distinct(), parties.distinct(), ["unid"])
+    pairs = spread_join(parties.distinct(), statements.distinct(), ["unid"], probe=parties)
+    return pairs.select(*statements.columns, "jur_person_name")
 
 
 def reserve_filings(spark: SparkSession, sources: Sources, years: Sequence[int], rules: ReserveRules) -> Checked:
