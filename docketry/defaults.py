@@ -1,4 +1,4 @@
-"""Dates that the jobs fall back on. No job reads the clock, so every run can be repeated."""
+"""Dates that the jobs fall back on. The command line takes ``as_of`` from the clock instead."""
 
 from datetime import date, datetime
 
@@ -11,3 +11,6 @@ FIRST_REPORTING_YEAR = 2020
 
 # The oldest month that the monthly report tables carry.
 FIRST_REPORT_MONTH = date(2022, 12, 1)
+
+# For so many days after its end, rows may still arrive for a period.
+LATE_DAYS = 90

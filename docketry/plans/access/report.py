@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.defaults import AS_OF, FIRST_REPORT_MONTH
+from docketry.defaults import AS_OF, FIRST_REPORT_MONTH, LATE_DAYS
 from docketry.functions.links import document_anchor
 from docketry.functions.periods import Period, in_months, month_of, month_start, month_starts
 from docketry.functions.text import recode
@@ -146,11 +146,12 @@ def access_update_backfill(
     as_of: datetime = AS_OF,
     since: date = FIRST_REPORT_MONTH,
     revision: int = 1,
+    late_days: int = LATE_DAYS,
     rules: AccessRules = AccessRules(),
 ) -> DataFrame:
     """Store the access update report of each calendar month from ``since`` through ``as_of``.
 
-    Months that already have this ``revision`` are skipped; a higher one replaces them.
+    A stored month is built again until ``late_days`` after its end, and from then on only for a higher ``revision``.
     """
 
     def build(months: list[date]) -> DataFrame:
@@ -162,5 +163,5 @@ def access_update_backfill(
 
     table = PeriodTable(spark, output or scratch_folder(spark))
     wanted = month_starts(since, as_of)
-    table.rebuild(wanted, revision, build)
+    table.rebuild(wanted, revision, as_of, late_days, build)
     return table.read(wanted)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.defaults import AS_OF, FIRST_REPORT_MONTH
+from docketry.defaults import AS_OF, FIRST_REPORT_MONTH, LATE_DAYS
 from docketry.functions.links import anchor, document_anchor, document_url
 from docketry.functions.periods import in_months, month_of, month_start, month_starts
 from docketry.functions.text import fold_case, spaced
@@ -139,15 +139,16 @@ def productivity_backfill(
     as_of: datetime = AS_OF,
     since: date = FIRST_REPORT_MONTH,
     revision: int = 1,
+    late_days: int = LATE_DAYS,
     rules: ProductivityRules = ProductivityRules(),
 ) -> DataFrame:
     """Store the productivity report of each finished month from ``since`` on, and give projects per specialist.
 
-    Months that already have this ``revision`` are skipped; a higher one replaces them.
+    A stored month is built again until ``late_days`` after its end, and from then on only for a higher ``revision``.
     """
     table = PeriodTable(spark, output or scratch_folder(spark))
     months = month_starts(since, month_start(as_of, -1))
-    table.rebuild(months, revision, lambda pending: productivity_reports(spark, sources, pending, rules))
+    table.rebuild(months, revision, as_of, late_days, lambda due: productivity_reports(spark, sources, due, rules))
     return (
         table.read(months)
         .groupBy("report_month")

@@ -14,6 +14,8 @@ from docketry.sources.scratch import scratch_folder
 
 ITEM = "inventory_number"
 VERSION_ORDER = ("modified", "id")
+# The load keeps its progress by stretches of so many ids.
+IDS_PER_DELIVERY = 10_000
 
 
 def item_versions(equipment: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ def equipment_current_upsert(
     """Merge the newly arrived versions into the table of current items, and return its live items."""
     folder = output or scratch_folder(spark)
     table = CurrentEquipment(spark, folder)
-    load_in_batches(read_source(spark, sources, "equipment"), "id", batches, f"{folder}/progress", table.merge)
+    versions, delivery = read_source(spark, sources, "equipment"), F.expr(f"id div {IDS_PER_DELIVERY}")
+    load_in_batches(versions, "id", delivery, batches, f"{folder}/progress", table.merge)
     return table.read()
 
 

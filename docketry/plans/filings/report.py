@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.defaults import AS_OF, FIRST_REPORTING_YEAR
+from docketry.defaults import AS_OF, FIRST_REPORTING_YEAR, LATE_DAYS
 from docketry.functions.deadlines import (
     LATE,
     NOT_FILED,
@@ -186,16 +186,17 @@ def reserve_deadline_backfill(
     as_of: datetime = AS_OF,
     first_year: int = FIRST_REPORTING_YEAR,
     revision: int = 1,
+    late_days: int = LATE_DAYS,
     rules: ReserveRules = ReserveRules(),
 ) -> DataFrame:
     """Store the deadline report of each year from ``first_year`` on, and count each year's lines by outcome.
 
-    Years that already have this ``revision`` are skipped; a higher one replaces them. ``unassigned`` counts
-    the violations that nobody answers for.
+    A stored year is built again until ``late_days`` after its end, and from then on only for a higher ``revision``.
+    ``unassigned`` counts the violations that nobody answers for.
     """
     table = PeriodTable(spark, output or scratch_folder(spark), "report_year", "int")
     years = range(first_year, reporting_year(as_of) + 1)
-    table.rebuild(years, revision, lambda pending: deadline_reports(spark, sources, pending, as_of, rules))
+    table.rebuild(years, revision, as_of, late_days, lambda due: deadline_reports(spark, sources, due, as_of, rules))
 
     violation = F.col("violation_type")
     counted = {

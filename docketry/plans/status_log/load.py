@@ -48,7 +48,7 @@ class StoredLog:
         month = F.col("event_month").cast("string")
         known = self.read().where(month.isin([text for (text,) in events.select(month).distinct().collect()]))
         fresh = events.distinct().join(known, "id", "left_anti").hint("rebalance", "event_month")
-        publish_partitions(fresh, self.folder, "event_month", f"load={uuid4()}")
+        publish_partitions(fresh, self.folder, "event_month", lambda _: f"load={uuid4()}")
 
     def _set_aside(self, undated: DataFrame) -> None:
         fresh = undated.distinct().join(self.quarantine.read(), "id", "left_anti")
@@ -64,7 +64,8 @@ def status_log_incremental_load(
     """
     folder = output or scratch_folder(spark)
     log = StoredLog(spark, folder)
-    load_in_batches(read_source(spark, sources, "status_event"), "loaded_at", batches, f"{folder}/progress", log.merge)
+    events, arrival_day = read_source(spark, sources, "status_event"), F.unix_date(F.to_date("loaded_at"))
+    load_in_batches(events, "loaded_at", arrival_day, batches, f"{folder}/progress", log.merge)
     return (
         log.read()
         .groupBy("event_month")

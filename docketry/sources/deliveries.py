@@ -1,11 +1,12 @@
-"""Taking in a growing source batch by batch, with a record of how far the load has come."""
+"""Taking in a growing source batch by batch, with a record of what has been loaded."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.sources.batch_tables import AppendTable
+from docketry.sources.scratch import materialize
 
 
 def _batch_ends(rows: DataFrame, arrival: str, batches: int) -> list[str]:
@@ -17,20 +18,36 @@ def _batch_ends(rows: DataFrame, arrival: str, batches: int) -> list[str]:
 
 
 def load_in_batches(
-    source: DataFrame, arrival: str, batches: int, progress_folder: str, merge: Callable[[DataFrame], None]
+    source: DataFrame,
+    arrival: str,
+    delivery: Column,
+    batches: int,
+    progress_folder: str,
+    merge: Callable[[DataFrame], None],
 ) -> None:
     """Hand the rows that are not loaded yet to ``merge``, in batches of rising ``arrival``.
 
-    Progress is recorded after each merge, and the next run starts from there. It starts *at* the recorded
-    value, as more rows with that value may have come since, so ``merge`` must ignore rows that it has seen.
+    ``delivery`` numbers short stretches of ``arrival``. The progress holds the size and a checksum of the ids of
+    each delivery as it was merged, so new rows are noticed wherever they fall. A delivery that has changed is
+    handed over whole, so ``merge`` must ignore rows that it has seen.
     """
-    spark = source.sparkSession
-    arrival_type = source.schema[arrival].dataType.simpleString()
-    progress = AppendTable(spark, progress_folder, f"loaded_through {arrival_type}")
-    loaded = progress.read().agg(F.max("loaded_through").cast("string")).first()[0]
-    pending = source if loaded is None else source.where(F.col(arrival) >= F.lit(loaded).cast(arrival_type))
+    progress = AppendTable(source.sparkSession, progress_folder, "delivery bigint, size bigint, checksum decimal(38)")
+    tagged = source.withColumn("delivery", delivery.cast("bigint"))
+    deliveries = tagged.groupBy("delivery").agg(
+        F.count("*").alias("size"),
+        F.sum(F.xxhash64("id").cast("decimal(28)")).alias("checksum"),
+        F.min(arrival).alias("first"),
+        F.max(arrival).alias("last"),
+    )
+    changed = materialize(deliveries.join(progress.read(), progress.columns, "left_anti"))
+    since = changed.agg(F.min("first").cast("string")).first()[0]
+    if since is None:
+        return
+    arrival_type = source.schema[arrival].dataType
+    recent = tagged.where(F.col(arrival) >= F.lit(since).cast(arrival_type))
+    pending = recent.join(changed, "delivery", "left_semi").drop("delivery")
     for end in _batch_ends(pending, arrival, batches):
         through = F.lit(end).cast(arrival_type)
         merge(pending.where(F.col(arrival) <= through))
-        progress.commit(progress.next_batch(), spark.range(1, numPartitions=1).select(through.alias("loaded_through")))
-        pending = source.where(F.col(arrival) > through)
+        progress.commit(progress.next_batch(), changed.where(F.col("last") <= through))
+        pending, changed = pending.where(F.col(arrival) > through), changed.where(F.col("last") > through)

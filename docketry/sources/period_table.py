@@ -2,21 +2,29 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.functions.periods import midnight, month_start
 from docketry.sources.locations import partition_values
 from docketry.sources.sinks import publish_partitions
 
 PeriodKey = date | int
 
+_STAMP = "%Y%m%dT%H%M%S"
+
+
+def _end_of(period: PeriodKey) -> datetime:
+    """The first instant after a month, given by its first day, or after a year."""
+    return midnight(month_start(period, 1)) if isinstance(period, date) else datetime(period + 1, 1, 1)
+
 
 @dataclass(frozen=True)
 class PeriodTable:
-    """Parquet folders ``<column>=<period>/revision=<n>``; a period's highest revision is its content.
+    """Parquet folders ``<column>=<period>/revision=<n>/as_of=<time>``; a period's latest version is its content.
 
-    A revision appears in one rename, so the folders are also the record of progress. Older revisions stay
+    A version appears in one rename, so the folders are also the record of progress. Older versions stay
     as the trail of what was reported before.
     """
 
@@ -28,31 +36,51 @@ class PeriodTable:
     def _period_folder(self, period: PeriodKey | str) -> str:
         return f"{self.folder}/{self.column}={period}"
 
-    def revision_of(self, period: PeriodKey | str) -> int:
-        """The period's current revision, 0 if it was never built."""
-        return max(map(int, partition_values(self.spark, self._period_folder(period), "revision")), default=0)
+    def version_of(self, period: PeriodKey | str) -> tuple[int, str]:
+        """The period's current revision and the time that it stands for; revision 0 if it was never built."""
+        folder = self._period_folder(period)
+        versions = (
+            (int(revision), stamp)
+            for revision in partition_values(self.spark, folder, "revision")
+            for stamp in partition_values(self.spark, f"{folder}/revision={revision}", "as_of")
+        )
+        return max(versions, default=(0, ""))
 
-    def rebuild(self, periods: Sequence[PeriodKey], revision: int, build: Callable[[list], DataFrame]) -> None:
-        """Bring the periods up to ``revision`` and leave all others alone.
+    def rebuild(
+        self,
+        periods: Sequence[PeriodKey],
+        revision: int,
+        as_of: datetime,
+        late_days: int,
+        build: Callable[[list], DataFrame],
+    ) -> None:
+        """Bring the periods up to ``revision`` and ``as_of``, and leave all others alone.
 
-        ``build`` gets the periods that are still behind, all at once so that it reads the sources once, and
-        must return at least one row for each. Repeating a call resumes it; a higher revision replaces.
+        A period is open until ``late_days`` after its end, and one that was stored while open is built again for
+        a later ``as_of``. ``build`` gets the periods that are behind, all at once so that it reads the sources
+        once, and must return at least one row for each. Repeating a call resumes it.
         """
         if revision < 1:
             raise ValueError("revisions count from 1")
-        pending = sorted(period for period in set(periods) if self.revision_of(period) < revision)
+        stamp, pending, leaves = as_of.strftime(_STAMP), [], {}
+        for period in sorted(set(periods)):
+            stored_revision, stored_stamp = self.version_of(period)
+            closed = (_end_of(period) + timedelta(days=late_days)).strftime(_STAMP)
+            if stored_revision < revision or stored_stamp < min(stamp, closed):
+                pending.append(period)
+                leaves[str(period)] = f"revision={max(revision, stored_revision)}/as_of={stamp}"
         if pending:
-            publish_partitions(build(pending), self.folder, self.column, f"revision={revision}")
+            publish_partitions(build(pending), self.folder, self.column, leaves.__getitem__)
 
     def read(self, periods: Sequence[PeriodKey] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all, with the period as first column."""
         wanted = partition_values(self.spark, self.folder, self.column) if periods is None else set(periods)
         folders = [
-            f"{self._period_folder(period)}/revision={revision}"
-            for period in wanted
-            if (revision := self.revision_of(period))
+            f"{self._period_folder(period)}/revision={revision}/as_of={stamp}"
+            for period, (revision, stamp) in zip(wanted, map(self.version_of, wanted))
+            if revision
         ]
         if not folders:
             raise FileNotFoundError(f"{self.folder} holds none of the wanted periods")
-        rows = self.spark.read.option("basePath", self.folder).parquet(*folders)
-        return rows.select(rows[self.column].cast(self.column_type), *rows.drop(self.column, "revision").columns)
+        rows = self.spark.read.option("basePath", self.folder).parquet(*folders).drop("revision", "as_of")
+        return rows.select(rows[self.column].cast(self.column_type), *rows.drop(self.column).columns)

@@ -1,7 +1,7 @@
 """Writing a result so that readers see all of it or nothing."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +26,8 @@ def publish_folder(rows: DataFrame, folder: str, **write_options) -> None:
         move(spark, f"{staging}/rows", folder)
 
 
-def publish_partitions(rows: DataFrame, folder: str, column: str, leaf: str) -> None:
-    """Add a new folder ``folder/<column>=<value>/<leaf>`` for each value that ``rows`` has, each in one rename.
+def publish_partitions(rows: DataFrame, folder: str, column: str, leaf: Callable[[str], str]) -> None:
+    """Add a new folder ``folder/<column>=<value>/<leaf(value)>`` for each value in ``rows``, each in one rename.
 
     Appending in place would be shorter, but after a crash Hadoop commits the dead job's files along with the
     next job's, and the rows would be there twice.
@@ -36,7 +36,7 @@ def publish_partitions(rows: DataFrame, folder: str, column: str, leaf: str) ->
     with OwnFolder(spark, folder, STAGING) as staging:
         rows.write.partitionBy(column).parquet(f"{staging}/rows")
         for value in sorted(partition_values(spark, f"{staging}/rows", column)):
-            move(spark, f"{staging}/rows/{column}={value}", f"{folder}/{column}={value}/{leaf}")
+            move(spark, f"{staging}/rows/{column}={value}", f"{folder}/{column}={value}/{leaf(value)}")
 
 
 def store(rows: DataFrame, location: str | None, partition_by: Sequence[str] = ()) -> DataFrame:

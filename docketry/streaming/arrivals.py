@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.sources.catalog import Sources, locate, read_source
-from docketry.sources.locations import exists, is_folder, table_name
+from docketry.sources.locations import is_folder, partition_values, table_name
 from docketry.sources.schemas import declared_schema
 from docketry.sources.sinks import publish_folder
 
@@ -13,18 +13,26 @@ from docketry.sources.sinks import publish_folder
 MIN_ROWS_PER_FILE = 20_000
 
 
-def follow_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int) -> DataFrame:
+def follow_folder(spark: SparkSession, folder: str, source: str, files_per_batch: int, **options) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the source's declared schema."""
-    return spark.readStream.schema(declared_schema(source)).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.schema(declared_schema(source))
+    return reader.load(folder, "parquet", maxFilesPerTrigger=files_per_batch, **options)
 
 
-def _copy_in_files(rows: DataFrame, folder: str, batches: int) -> DataFrame:
+def _copy_new_rows(rows: DataFrame, folder: str, batches: int) -> DataFrame:
+    """Add the rows that the copy in ``folder`` lacks, as files for ``batches`` batches, and return the copy."""
     spark = rows.sparkSession
-    if not exists(spark, folder):
-        batch_rows = math.ceil(rows.count() / batches)
+    reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+    earlier = len(partition_values(spark, folder, "copy"))
+    if earlier:
+        if not reader.parquet(folder).exceptAll(rows).isEmpty():
+            raise ValueError(f"rows replayed from {folder} have left the source; start again with a new output")
+        rows = rows.exceptAll(reader.parquet(folder))
+    batch_rows = math.ceil(rows.count() / batches)
+    if batch_rows or not earlier:
         files = max(1, min(spark.sparkContext.defaultParallelism, batch_rows // MIN_ROWS_PER_FILE))
-        publish_folder(rows, folder, maxRecordsPerFile=math.ceil(batch_rows / files))
-    return spark.read.schema(rows.schema).parquet(folder)
+        publish_folder(rows, f"{folder}/copy={earlier}", maxRecordsPerFile=math.ceil(batch_rows / files))
+    return reader.parquet(folder)
 
 
 def _files_per_batch(files: int, batches: int) -> int:
@@ -33,18 +41,20 @@ def _files_per_batch(files: int, batches: int) -> int:
     return max(1, size if (batches - 1) * size < files else size - 1)
 
 
-def as_stream(
-    spark: SparkSession, sources: Sources, name: str, batches: int, copies: str, *, resumable: bool
-) -> DataFrame:
-    """An extract as a stream that brings what is there now in about ``batches`` batches.
+def as_stream(spark: SparkSession, sources: Sources, name: str, batches: int, copies: str) -> DataFrame:
+    """An extract as a stream that brings the files that are there now in about ``batches`` batches.
 
-    A folder is followed where it is. A single file, table or DataFrame is replayed from a copy that is cut into
-    files under ``copies``, once. So is a folder with too few files, unless a later run may resume this one
-    and must then see the files that have come since.
+    A folder or a stored table is followed where it is. A single file, a view or a DataFrame cannot be, and is
+    replayed from a copy under ``copies``. Each later call adds the source's new rows to that copy, and fails if
+    earlier rows have changed or gone, since a stream cannot take them back.
     """
     rows, location = read_source(spark, sources, name), locate(sources, name)
-    in_folder = isinstance(location, str) and not table_name(location) and is_folder(spark, location)
-    if not (in_folder and (resumable or len(rows.inputFiles()) >= batches)):
-        location = f"{copies}/{name}"
-        rows = _copy_in_files(rows, location, batches)
-    return follow_folder(spark, location, name, _files_per_batch(len(rows.inputFiles()), batches))
+    if isinstance(location, str):
+        table, step = table_name(location), _files_per_batch(len(rows.inputFiles()), batches)
+        if table and spark.catalog.getTable(table).tableType in ("MANAGED", "EXTERNAL"):
+            return spark.readStream.option("maxFilesPerTrigger", step).table(table).select(*rows.columns)
+        if not table and is_folder(spark, location):
+            return follow_folder(spark, location, name, step)
+    copy = _copy_new_rows(rows, f"{copies}/{name}", batches)
+    step = _files_per_batch(len(copy.inputFiles()), batches)
+    return follow_folder(spark, f"{copies}/{name}", name, step, recursiveFileLookup=True)

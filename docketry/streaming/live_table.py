@@ -60,7 +60,6 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None):
         self.spark = spark
         self.sources = sources
-        self.is_kept = folder is not None
         self.folder = folder or scratch_folder(spark)
 
     @abstractmethod
@@ -84,10 +83,7 @@ class LiveTable(ABC):
     def catch_up(self, batches: int) -> DataFrame:
         """Take in all that has arrived in the sources, in about ``batches`` steps, and return the table."""
         copies = f"{self.folder}/arrivals"
-        streams = {
-            name: as_stream(self.spark, self.sources, name, batches, copies, resumable=self.is_kept)
-            for name in self.streams
-        }
+        streams = {name: as_stream(self.spark, self.sources, name, batches, copies) for name in self.streams}
         self.start(streams, availableNow=True).awaitTermination()
         return self.read()
 
