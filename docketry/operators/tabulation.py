@@ -43,12 +43,8 @@ def columns_from_data(rows: DataFrame, across: str, reserved: Iterable[str]) ->
     """A column name for each non-null value of ``across``, for ``crosstab``.
 
     Spark ignores case in names, so a value that clashes with another or with a reserved name gets a number.
-    More values than ``spark.sql.pivotMaxValues`` raise an error, as no table can be that wide.
     """
-    limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    values = sorted(row[0] for row in rows.select(across).dropna().distinct().take(limit + 1))
-    if len(values) > limit:
-        raise ValueError(f"{across} has more than {limit} values; raise spark.sql.pivotMaxValues to tabulate it")
+    values = sorted(row[0] for row in rows.select(across).dropna().distinct().collect())
     taken = {name.casefold() for name in reserved}
     columns = {}
     for value in values:

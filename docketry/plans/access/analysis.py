@@ -11,7 +11,7 @@ from docketry.defaults import AS_OF, FIRST_REPORT_MONTH
 from docketry.functions.literals import array_literal
 from docketry.functions.periods import TICK, moment, month_starts
 from docketry.functions.text import is_filled
-from docketry.operators.tabulation import columns_from_data, crosstab, quoted
+from docketry.operators.tabulation import columns_from_data, crosstab
 from docketry.plans.access.report import (
     AccessRules,
     activated_cards,
@@ -27,6 +27,8 @@ from docketry.sources.scratch import materialize
 from docketry.sources.sinks import store
 
 UNSTATED_KIND = "Не указано"
+# Spark plans much wider tables slowly.
+KINDS_PER_TABLE = 1000
 
 
 def _update_counts(cards: DataFrame, events: DataFrame, rules: AccessRules, per: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +85,8 @@ def access_update_editor_crosstab(
 ) -> DataFrame:
     """Count each editor's updates by kind of object, for whichever kinds occur.
 
-    The stored table has a column per kind. The result has the same cells as a map, so its schema is fixed.
+    The stored table has a column per kind. Beyond a thousand kinds it continues in ``<output>_2`` and so on, each
+    part with the total of its own columns. The result has all the cells as a map, so its schema is fixed.
     """
     log = read_source(spark, sources, "status_event").where(update_period(as_of).covers(EVENT_TIME))
     events = update_events(log, rules).select("unid", "statuscode", EDITOR)
@@ -91,11 +94,16 @@ def access_update_editor_crosstab(
     cards = reported_cards(spark, sources, rules).select("unid", "is_tracked", kind.alias("kind"))
     sums = materialize(_update_counts(cards, events, rules).groupBy(EDITOR, "kind").agg(F.sum("lines").alias("cnt")))
 
-    columns = columns_from_data(sums, "kind", reserved=[EDITOR, "updates"])
-    wide = store(crosstab(sums, EDITOR, "kind", columns, "cnt", "updates"), output)
-    cells = F.array(*map(quoted, columns.values())).cast("array<bigint>")
-    kinds = array_literal(list(columns), StringType())
-    return wide.select(EDITOR, F.map_from_arrays(kinds, cells).alias("cells"), "updates")
+    columns = list(columns_from_data(sums, "kind", reserved=[EDITOR, "updates"]).items())
+    for part, first in enumerate(range(0, len(columns) or 1, KINDS_PER_TABLE), 1):
+        wide = crosstab(sums, EDITOR, "kind", dict(columns[first : first + KINDS_PER_TABLE]), "cnt", "updates")
+        store(wide, f"{output.rstrip('/')}_{part}" if output and part > 1 else output)
+
+    filled = F.map_from_entries(F.collect_list(F.struct("kind", "cnt"))).alias("filled")
+    editors = sums.groupBy(EDITOR).agg(filled, F.sum("cnt").alias("updates"))
+    unused = F.array_except(array_literal([kind for kind, _ in columns], StringType()), F.map_keys("filled"))
+    zeros = F.map_from_arrays(unused, F.array_repeat(F.lit(0).cast("bigint"), F.size(unused)))
+    return editors.select(EDITOR, F.map_concat("filled", zeros).alias("cells"), "updates")
 
 
 def access_update_monthly_indicator(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry import cli, jobs
+from docketry.plans.access import analysis
 from docketry.plans.equipment.current import CurrentEquipment
 from docketry.plans.equipment.inventory import InventoryRules, inventory_of
 from docketry.plans.publishing import run
@@ -16,7 +17,7 @@ from docketry.sources import sinks
 from docketry.sources.catalog import read_source
 from docketry.sources.period_table import PeriodTable
 from docketry.sources.schemas import SCHEMAS, SchemaMismatch
-from tests.support import Stopped, assert_matches_sql, at, executed_plan, rows_of, stopping
+from tests.support import Stopped, assert_matches_sql, at, executed_plan, rows_of, settings, stopping
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -142,6 +143,17 @@ def test_the_wide_editor_table_has_a_column_per_kind(spark, sample, tmp_path):
         assert wide[editor] == {"user_name_creator_fio": editor, **cells, "updates": updates}
 
 
+def test_a_table_too_wide_for_one_part_continues_in_others(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(analysis, "KINDS_PER_TABLE", 4)
+    with settings(spark, {"spark.sql.pivotMaxValues": 4}):
+        result = jobs.access_update_editor_crosstab(spark, awkward, output=f"{tmp_path}/wide")
+    assert_matches_sql(result, "access_update_editor_crosstab", awkward)
+    parts = [{row[0]: row[1:-1] for row in spark.read.parquet(str(p)).collect()} for p in sorted(tmp_path.iterdir())]
+    assert len(parts) > 1
+    for editor, cells, _ in result.collect():
+        assert [cell for part in parts for cell in part[editor]] == [cells[kind] for kind in sorted(cells)]
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, sample, tmp_path):
     options = ["--as-of", "2023-07-04", "--since", "2023-05-01", "--output", f"{tmp_path}/table"]
     cli.main(["productivity_backfill", sample, *options, "--result", f"{tmp_path}/result"])

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from docketry.operators.count_once import count_once
@@ -10,7 +9,7 @@ from docketry.operators.placeholders import listed, or_placeholder, with_group_p
 from docketry.operators.tabulation import columns_from_data, crosstab, subtotals, with_total_row
 from docketry.operators.validation import check_rules, conform
 from docketry.operators.versions import month_end_spans, newest_per_key, totals_by_month
-from tests.support import assert_rows, at, frame, settings
+from tests.support import assert_rows, at, frame
 
 
 def test_a_placeholder_appears_only_in_an_empty_report(spark):
@@ -54,10 +53,8 @@ def test_any_value_can_become_a_column(spark):
     assert_rows(with_total_row(table, "row"), expected)
 
 
-def test_too_many_columns_are_an_error_and_not_a_cut(spark):
-    rows = spark.range(5).select(F.col("id").cast("string"))
-    with settings(spark, {"spark.sql.pivotMaxValues": 4}), pytest.raises(ValueError, match="more than 4"):
-        columns_from_data(rows, "id", [])
+def test_any_number_of_values_get_columns(spark):
+    assert len(columns_from_data(spark.range(10_001).select(F.col("id").cast("string")), "id", [])) == 10_001
 
 
 def test_rejected_rows_name_all_their_faults(spark):
