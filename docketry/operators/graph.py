@@ -1,13 +1,13 @@
 """Reachability and connected components, in a number of passes that is logarithmic in the graph's depth.
 
-Every pass ends in a scratch table, so plans stay short and a lost executor costs one pass at most.
+Every pass ends in a scratch table that replaces the last, so plans stay short and a lost executor costs one pass.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.skew import spread_join
-from docketry.sources.scratch import materialize
+from docketry.sources.scratch import successive_tables
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     doubles the distance covered: a longer shortest path is one of exactly that distance followed by a known
     one, so in a tree no pair is produced twice.
     """
-    paths = materialize(edges.toDF("source", "target").dropna().distinct().withColumn("hops", F.lit(1)))
+    keep = successive_tables()
+    paths = keep(edges.toDF("source", "target").dropna().distinct().withColumn("hops", F.lit(1)))
     covered = 1
     while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
         first_legs = longest.select("source", F.col("target").alias("via"))
         second_legs = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + covered).alias("hops"))
         longer = spread_join(second_legs, first_legs, ["via"], probe=second_legs).drop("via")
-        paths = materialize(paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        paths = keep(paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
         covered *= 2
     return paths
 
@@ -57,8 +58,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node's neighbours are only ever aggregated, never gathered.
     """
     edges = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    links = materialize(edges.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
+    keep = successive_tables()
+    links = keep(edges.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
     while True:
-        links = materialize(_small_star(_large_star(links)).groupBy("high", "low").agg(F.max("moved").alias("moved")))
+        links = keep(_small_star(_large_star(links)).groupBy("high", "low").agg(F.max("moved").alias("moved")))
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

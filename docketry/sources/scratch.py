@@ -1,23 +1,29 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.sources.locations import OwnFolder
 
+# An application that is handed local sessions without a checkpoint folder may name one for them here.
+LOCAL_SESSION_FOLDER: str | None = None
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder in ``spark.checkpoint.dir`` or, where that is unset, one in a warehouse that all executors reach."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
+    is_local, warehouse = spark.sparkContext.master.startswith("local"), spark.conf.get("spark.sql.warehouse.dir", "")
+    if is_local and LOCAL_SESSION_FOLDER:
+        return LOCAL_SESSION_FOLDER
+    if is_local or urlsplit(warehouse).scheme not in ("", "file"):
+        return f"{warehouse.rstrip('/')}/docketry-scratch"
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -48,3 +54,16 @@ def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
     folder = f"{within}/{uuid4().hex}" if within else scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def successive_tables() -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the passes of a loop, which removes each table once the next is written."""
+    latest = ExitStack()
+
+    def supersede(rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _session_folder(spark, shared_folder(spark)), "pass")
+        with latest.pop_all():
+            return materialize(rows, within=latest.enter_context(folder))
+
+    return supersede

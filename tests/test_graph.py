@@ -3,11 +3,12 @@
 import random
 from collections import defaultdict
 from itertools import count, pairwise
+from pathlib import Path
 
 import pytest
 
-from docketry.operators import graph
 from docketry.operators.graph import connected_components, shortest_paths
+from docketry.sources import scratch
 from tests.support import assert_rows, frame
 
 
@@ -61,8 +62,8 @@ def test_connected_components(spark, name):
 
 @pytest.mark.parametrize(("operator", "rows"), [(shortest_paths, 300 * 299 // 2), (connected_components, 299)])
 def test_a_long_chain_takes_few_passes(spark, monkeypatch, operator, rows):
-    passes = []
-    materialize = graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda table: passes.append(table) or materialize(table))
+    passes, store = [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda table, within: passes.append(within) or store(table, within))
     assert operator(frame(spark, "a int, b int", shuffled_chain(300))).count() == rows
     assert len(passes) <= 12
+    assert [folder for folder in passes if Path(folder).exists()] == passes[-1:]
