@@ -2,8 +2,9 @@
 
 Neither side has to fit in memory, and no text is compared with every needle:
 
-1. Texts are cut down to their *runs*, the stretches made only of characters that occur in needles. Runs repeat
-   a great deal, and each distinct one is searched once.
+1. Long texts are cut into overlapping *sections*, so that the work is linear in their length and many tasks share
+   it. Sections are cut down to their *runs*, the stretches made only of characters that occur in needles. Runs
+   repeat a great deal, and each distinct one is searched once.
 2. At every position of a run, the next few characters look up the lengths of the needles that open that way.
 3. The substrings of just those lengths are looked up among the needles. However many needles share an opening,
    a position has at most one candidate for each length.
@@ -11,10 +12,11 @@ Neither side has to fit in memory, and no text is compared with every needle:
 
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.skew import spread_join
+from docketry.sources.scratch import materialize
 
 MAX_OPENING = 32
 # Needles get an opening of their own width once they are this many times as long as the one before.
@@ -23,23 +25,24 @@ OPENING_RATIO = 4
 MAX_ALPHABET = 512
 # Finding a position in UTF-8 means scanning to it, so long runs are first cut into overlapping blocks.
 BLOCK = 256
-# Cutting out runs is costly, so only this part of the texts is cut for the purpose of finding hot runs.
-PROBED_TEXTS = 0.25
-
-
-def _describe(needles: DataFrame) -> tuple[list[int], set[str]]:
-    """The rising widths of the needles' openings, and their alphabet. Collects one row per power of two."""
-    letters = needles.select(
-        F.least(F.length("_needle"), F.lit(MAX_OPENING)).alias("length"),
-        F.explode(F.split("_needle", "")).alias("letter"),
-    ).distinct()
-    octaves = letters.groupBy(F.floor(F.log2("length"))).agg(F.min("length"), F.collect_set("letter"))
-    widths, alphabet = [], set()
-    for _, shortest, found in sorted(octaves.collect()):
+# Sections start this far apart, or as far as the longest needle is long.
+SECTION = 2048
+
+
+def _describe(needles: DataFrame) -> tuple[list[int], set[str], int]:
+    """The rising widths of the needles' openings, their alphabet and their greatest length.
+
+    Collects one row per power of two.
+    """
+    letters = needles.select(F.length("_needle").alias("length"), F.explode(F.split("_needle", "")).alias("letter"))
+    width = F.least("length", F.lit(MAX_OPENING))
+    octaves = letters.groupBy(F.floor(F.log2(width))).agg(F.min(width), F.max("length"), F.collect_set("letter"))
+    widths, alphabet, longest = [], set(), 0
+    for _, shortest, longest, found in sorted(octaves.collect()):
         alphabet.update(found)
         if not widths or shortest >= OPENING_RATIO * widths[-1]:
             widths.append(shortest)
-    return widths, alphabet
+    return widths, alphabet, longest
 
 
 def _run_pattern(alphabet: set[str], shortest: int) -> str:
@@ -51,17 +54,27 @@ def _run_pattern(alphabet: set[str], shortest: int) -> str:
     return "[" + "".join(f"\\x{{{span[0]:x}}}-\\x{{{span[-1]:x}}}" for span in spans) + f"]{{{shortest},}}"
 
 
-def _runs(texts: DataFrame, text: str, pattern: str) -> DataFrame:
-    """In place of each text, its distinct runs and where each of them first occurs."""
-    runs = texts.withColumn("_run", F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))))
+def _overlapping(text: str, step: int, overlap: int) -> Column:
+    """Pieces of a text that start ``step`` apart and reach ``overlap`` characters into the next."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{step + overlap}}})).{{1,{step}}}"), 1)
+    return F.when(F.octet_length(text) > step, pieces).otherwise(F.array(text))
+
+
+def _runs(texts: DataFrame, text: str, pattern: str, longest: int) -> DataFrame:
+    """In place of each text, the distinct runs of each of its sections and where in the text they first occur."""
+    step = max(SECTION, longest)
+    cut = F.posexplode(_overlapping(text, step, longest - 1)).alias("_section_no", "_section")
+    sections = texts.select(*texts.drop(text).columns, cut)
+    runs = sections.withColumn("_run", F.explode(F.array_distinct(F.regexp_extract_all("_section", F.lit(pattern), 0))))
+    position = F.col("_section_no") * step + F.instr("_section", F.col("_run"))
     # A digest stands in for the run, which would otherwise be shuffled once for each of its positions.
-    located = {"_run_key": F.unhex(F.sha2("_run", 256)), "_run_position": F.instr(text, F.col("_run"))}
-    return runs.withColumns(located).drop(text)
+    located = {"_run_key": F.unhex(F.sha2("_run", 256)), "_run_position": position}
+    return runs.withColumns(located).drop("_section_no", "_section")
 
 
 def _run_openings(runs: DataFrame, widths: list[int]) -> DataFrame:
     """For every position of every run, a hash of the next characters in each width."""
-    blocks = F.regexp_extract_all("_run", F.lit(f"(?s)(?=(.{{1,{BLOCK + widths[-1] - 1}}})).{{1,{BLOCK}}}"), 1)
+    blocks = _overlapping("_run", BLOCK, widths[-1] - 1)
     last_step = F.least(F.lit(BLOCK - 1), F.length("block") - F.col("width"))
     return (
         runs.select("_run_key", F.posexplode(blocks).alias("block_no", "block"))
@@ -89,7 +102,7 @@ def _first_hits(runs: DataFrame, needles: DataFrame, widths: list[int]) -> DataF
     starts = spread_join(_run_openings(runs, widths), _needle_openings(needles, widths), ["opening"])
     substring = F.substring("_run", F.col("_offset") + 1, F.col("length")).alias("_needle")
     candidates = spread_join(starts, runs, ["_run_key"]).select("_run_key", "_offset", substring)
-    hits = spread_join(candidates, needles.distinct(), ["_needle"], "left_semi")
+    hits = spread_join(candidates, needles, ["_needle"], "left_semi")
     return hits.groupBy("_run_key", "_needle").agg(F.min("_offset").alias("_offset"))
 
 
@@ -100,16 +113,15 @@ def contains_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
     Rows that agree in those other columns count as one. Null and empty needles match nothing.
     """
     carried = [name for name in texts.columns if name != text]
-    needles = needles.select(F.col(needle).alias("_needle")).where(F.col("_needle") != "")
-    widths, alphabet = _describe(needles)
+    needles = materialize(needles.select(F.col(needle).alias("_needle")).where(F.col("_needle") != "").distinct())
+    widths, alphabet, longest = _describe(needles)
     if not widths:
         return texts.limit(0).select(*carried, F.col(text).alias(needle), F.lit(0).alias("first_position"))
 
-    pattern = _run_pattern(alphabet, widths[0])
-    runs = _runs(texts, text, pattern)
+    runs = materialize(_runs(texts, text, _run_pattern(alphabet, widths[0]), longest))
     hits = _first_hits(runs.select("_run_key", "_run").distinct(), needles, widths)
     return (
-        spread_join(runs.drop("_run"), hits, ["_run_key"], probe=_runs(texts.sample(PROBED_TEXTS, 0), text, pattern))
+        spread_join(runs.drop("_run"), hits, ["_run_key"], probe=runs)
         .groupBy(*carried, F.col("_needle").alias(needle))
         .agg(F.min(F.col("_run_position") + F.col("_offset")).alias("first_position"))
     )

@@ -24,6 +24,7 @@ def check_containment(spark, texts, needles):
 @pytest.mark.parametrize("seed", range(3))
 def test_needles_of_any_length_are_found_across_blocks(spark, monkeypatch, full_probe, seed):
     monkeypatch.setattr(containment, "BLOCK", 7)
+    monkeypatch.setattr(containment, "SECTION", 20)
     draw = random.Random(seed)
     texts = ["".join(draw.choices("abя😀\n", k=draw.randrange(150))) for _ in range(40)]
     cuts = [(draw.choice(texts), draw.randrange(60), draw.choice([1, 2, 3, 5, 9, 17, 40, 90])) for _ in range(60)]
@@ -45,6 +46,15 @@ def test_a_needle_at_the_end_of_a_long_text_is_found(spark):
     check_containment(spark, ["0123456789" * 5000 + "9876"], ["99876", "0123456789" * 30, "00"])
 
 
+def test_a_long_list_without_separators_is_searched_in_short_runs(spark, monkeypatch):
+    search, searched = containment._first_hits, []
+    monkeypatch.setattr(containment, "_first_hits", lambda runs, *rest: searched.append(runs) or search(runs, *rest))
+    draw = random.Random(0)
+    ids = [f"{draw.getrandbits(128):032X}" for _ in range(8000)]
+    check_containment(spark, ["x" + "".join(ids)], ids)
+    assert max(len(row["_run"]) for row in searched[0].collect()) < containment.SECTION + 32
+
+
 def test_needles_from_a_large_alphabet(spark):
     needles = [chr(0x4E00 + 2 * step) + "x" for step in range(containment.MAX_ALPHABET + 1)]
     check_containment(spark, ["\n" + needles[7] + needles[-1], "x"], needles)
