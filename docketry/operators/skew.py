@@ -12,7 +12,11 @@ from pyspark.sql.types import LongType
 
 from docketry.functions.literals import array_literal
 from docketry.session import shuffle_partitions
+from docketry.sources.locations import file_size
 
+# Rows from so few files and bytes would not overload one task, and are not worth a probe.
+UNPROBED_FILES = 16
+UNPROBED_BYTES = 8 << 20
 PROBE_FRACTION = 0.02
 # Keys seen less often than this in the probe are noise.
 MIN_PROBE_HITS = 20
@@ -30,6 +34,11 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    return 0 < len(files) <= UNPROBED_FILES and sum(file_size(rows.sparkSession, f) for f in files) <= UNPROBED_BYTES
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overload a task, by fingerprint, each with the number of pieces to cut it into."""
@@ -41,6 +50,8 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
         """Count the keys in a sample of the rows; None if no key stands out."""
+        if _is_small(rows):
+            return None
         sample = rows.sample(PROBE_FRACTION, seed=0).select(fingerprint(keys).alias("key"))
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         piece = counts.pop(None, 0) / min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))

@@ -16,7 +16,7 @@ from docketry.operators.skew import spread_join
 from docketry.plans.status_log.events import ACTIVATED, DOCUMENT, EDITOR, EVENT_TIME, PUT_IN_FORCE
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.period_table import PeriodTable
-from docketry.sources.scratch import scratch_folder
+from docketry.sources.scratch import materialize, scratch_folder
 from docketry.sources.sinks import store
 
 # Captions of the resource type codes. The reporting tool matches on them, leading space and spelling included.
@@ -122,7 +122,8 @@ def access_update_report(
     """
     log = read_source(spark, sources, "status_event")
     events = update_events(log.where((period or update_period(as_of)).covers(EVENT_TIME)), rules)
-    activated = activated_cards(reported_cards(spark, sources, rules), events, rules)
+    events = materialize(events.select("unid", "statuscode", EDITOR))
+    activated = materialize(activated_cards(reported_cards(spark, sources, rules), events, rules))
     return store(or_placeholder(_lines(activated, events, rules), rules.placeholder, witness=activated), output)
 
 

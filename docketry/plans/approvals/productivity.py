@@ -68,8 +68,8 @@ def _signature_lines(spark: SparkSession, sources: Sources, months: list[date],
     """One line per visa, position of its signer and confirmed approval; repeats on any side multiply."""
     visas = first_level(read_source(spark, sources, "visa")).select(PROJECT, SIGNER, "author_fio", "created")
     approvals = confirmed_approvals(spark, sources, months, rules).drop("id").withColumnRenamed("unid", PROJECT)
-    signed = spread_join(visas, _desk_positions(spark, sources, rules), [SIGNER], probe=visas)
-    return spread_join(signed, approvals, [PROJECT], probe=visas).select(
+    signed = materialize(spread_join(visas, _desk_positions(spark, sources, rules), [SIGNER], probe=visas))
+    return spread_join(signed, approvals, [PROJECT], probe=signed).select(
         month_of("statconfirmdate").alias("report_month"),
         F.col("author_fio").alias("fio"),
         anchor("position_url", spaced("author_fio", "shortpath")).alias("link_plus_fio"),

@@ -1,5 +1,6 @@
 """Locations, and the few file-system calls that the writers need."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved) and system.getFileStatus(resolved).isDirectory()
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that ``DataFrame.inputFiles`` names."""
+    system, resolved = _resolve(spark, unquote(uri))
+    return system.getFileStatus(resolved).getLen()
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders in a folder, which need not exist."""
     system, resolved = _resolve(spark, folder)

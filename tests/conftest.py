@@ -50,6 +50,7 @@ def large_sample(data_root) -> str:
 @pytest.fixture
 def full_probe(monkeypatch) -> None:
     """Look for hot keys in all rows, so that even small inputs are salted and sliced."""
+    monkeypatch.setattr(skew, "UNPROBED_FILES", 0)
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_PROBE_HITS", 3)
 
