@@ -2,7 +2,8 @@
 
 Each batch is one folder ``batch=<n>`` that appears in one rename, and committing a number again does
 nothing, so a batch that is replayed after a stop takes effect exactly once. A batch holds only what changed:
-writing it costs the same however large the table is.
+writing it costs the same however large the table is. Keyed tables sort and index their files by the column that
+they are searched by, so looking up a small batch's keys reads little of them.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from docketry.operators.skew import spread_join
 from docketry.sources.catalog import read_folders
+from docketry.sources.keyed_files import key_options, narrowed
 from docketry.sources.locations import exists, partition_values
 from docketry.sources.sinks import publish_folder
 
@@ -40,6 +42,9 @@ class AppendTable:
     def _stored(self, before: int | None = None) -> DataFrame:
         return read_folders(self.spark, self._folders(before), self.schema)
 
+    def _publish(self, rows: DataFrame, folder: str) -> None:
+        publish_folder(rows, folder)
+
     def next_batch(self) -> int:
         """The lowest number above all committed batches."""
         return max(self._numbers("batch"), default=-1) + 1
@@ -48,7 +53,7 @@ class AppendTable:
         """Store ``rows`` as this batch, unless it is stored already."""
         folder = f"{self.folder}/batch={batch}"
         if not exists(self.spark, folder):
-            publish_folder(rows.select(*self.schema.names).to(self.schema), folder)
+            self._publish(rows.select(*self.schema.names).to(self.schema), folder)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -56,17 +61,24 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable, ABC):
-    """A table whose batches are merged into one row per key when it is read."""
+    """A table whose batches are merged into one row per key when it is read.
+
+    Every ``look_up`` must name the column ``sought``, which is the first key unless another is given.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], sought: str | None = None):
         super().__init__(spark, folder, schema)
         self.keys = list(keys)
+        self.sought = sought or keys[0]
         self.values = [name for name in self.schema.names if name not in self.keys]
 
     @abstractmethod
     def _merge(self, stored: DataFrame) -> DataFrame:
         """Reduce stored rows to at most one per key, keeping the stored columns."""
 
+    def _publish(self, rows: DataFrame, folder: str) -> None:
+        publish_folder(rows.sortWithinPartitions(self.sought), folder, **key_options(self.sought))
+
     def _folders(self, before: int | None) -> list[str]:
         snapshot = max(self._numbers("snapshot", before), default=None)
         if snapshot is None:
@@ -77,7 +89,7 @@ class KeyedTable(AppendTable, ABC):
     def commit(self, batch: int, rows: DataFrame) -> None:
         super().commit(batch, rows)
         if len(self._folders(before=batch + 1)) > BATCHES_PER_SNAPSHOT:
-            publish_folder(self._merge(self._stored(before=batch + 1)), f"{self.folder}/snapshot={batch}")
+            self._publish(self._merge(self._stored(before=batch + 1)), f"{self.folder}/snapshot={batch}")
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -90,6 +102,7 @@ class KeyedTable(AppendTable, ABC):
         a key, it must hold for the later ones.
         """
         stored = self._stored(before) if recent is None else self._stored(before).where(recent)
+        stored = narrowed(stored, wanted, self.sought)
         # A whole key has at most one stored row per batch, so only a part of a key can be hot.
         join = DataFrame.join if set(wanted.columns) == set(self.keys) else spread_join
         return self._merge(join(stored, wanted.distinct(), wanted.columns, "left_semi")).select(*self.columns)
@@ -100,8 +113,8 @@ class UpsertTable(KeyedTable):
 
     REMOVED = "removed"
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, folder, f"{schema}, {self.REMOVED} boolean, written_in bigint", keys)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], sought: str | None = None):
+        super().__init__(spark, folder, f"{schema}, {self.REMOVED} boolean, written_in bigint", keys, sought)
         self.columns = StructType.fromDDL(schema).names
 
     def _merge(self, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The access update report as a live feed."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from docketry.plans.status_log.events import EDITOR, EVENT_TIME
 from docketry.session import concurrently
 from docketry.sources.batch_tables import AppendTable, CounterTable, UpsertTable
 from docketry.sources.catalog import Sources
-from docketry.streaming.deduplication import first_arrivals
+from docketry.sources.keyed_files import narrowed, stored_by_key
 from docketry.streaming.live_table import Batch, LiveTable
 
 _CARD_MONTH = ["unid", "report_month"]
@@ -31,17 +33,23 @@ class AccessUpdates(LiveTable):
     ):
         super().__init__(spark, sources, folder)
         self.rules = rules
-        self.cards = reported_cards(spark, sources, rules).withColumnRenamed("id", "card_id")
         event = f"report_month date, statuscode int, {EDITOR} string"
         counter = "unid string, report_month date, count bigint"
         self.activations = CounterTable(spark, f"{self.folder}/activations", counter, _CARD_MONTH)
-        self.held = UpsertTable(spark, f"{self.folder}/held", f"event_id bigint, unid string, {event}", ["event_id"])
+        held = f"event_id bigint, unid string, {event}"
+        self.held = UpsertTable(spark, f"{self.folder}/held", held, ["event_id"], sought="unid")
         self.lines = AppendTable(spark, f"{self.folder}/lines", f"event_id bigint, card_id bigint, {event}")
 
+    @cached_property
+    def cards(self) -> DataFrame:
+        """The cards as this run first finds them."""
+        cards = reported_cards(self.spark, self.sources, self.rules)
+        return stored_by_key(cards.select(F.col("id").alias("card_id"), "unid", "is_tracked"), "unid")
+
     def changes(self, status_event: DataFrame) -> DataFrame:
         events = update_events(status_event.where(F.isnotnull(EVENT_TIME)), self.rules)
         events = events.withColumns({"event_id": F.col("id"), "report_month": month_of(EVENT_TIME)})
-        return first_arrivals(events.select(*self.held.columns))
+        return events.select(*self.held.columns).dropDuplicates(["event_id"])
 
     def apply(self, batch: Batch) -> None:
         is_activation = F.col("statuscode") == self.rules.activated
@@ -52,11 +60,14 @@ class AccessUpdates(LiveTable):
         reactivated = batch.keep(counts.where(F.col("count") > 1).select(*_CARD_MONTH))
 
         released = self.held.look_up(reactivated, before=batch.number, recent=recent)
-        waiting = decisions.join(reactivated, _CARD_MONTH, "left_anti").withColumn(UpsertTable.REMOVED, F.lit(False))
+        waiting = spread_join(decisions, reactivated, _CARD_MONTH, "left_anti", probe=decisions)
+        waiting = waiting.withColumn(UpsertTable.REMOVED, F.lit(False))
         held_changes = waiting.unionByName(released.withColumn(UpsertTable.REMOVED, F.lit(True)))
 
-        ready = activations.unionByName(decisions.join(reactivated, _CARD_MONTH, "left_semi")).unionByName(released)
-        lines = spread_join(ready, self.cards, ["unid"], probe=batch.rows).where(F.col("is_tracked") | is_activation)
+        admitted = spread_join(decisions, reactivated, _CARD_MONTH, "left_semi", probe=decisions)
+        ready = activations.unionByName(admitted).unionByName(released)
+        cards = narrowed(self.cards, batch.rows, "unid")
+        lines = spread_join(ready, cards, ["unid"], probe=batch.rows).where(F.col("is_tracked") | is_activation)
         concurrently(
             self.spark,
             lambda: self.lines.commit(batch.number, lines),

@@ -5,6 +5,7 @@ would keep every signature, and put all those of a much-signed approval into one
 """
 
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from docketry.plans.approvals.visas import PROJECT, SIGNER, first_level
 from docketry.session import concurrently
 from docketry.sources.batch_tables import CounterTable, KeyedTable, UpsertTable
 from docketry.sources.catalog import Sources, read_source
-from docketry.streaming.deduplication import first_arrivals
+from docketry.sources.keyed_files import narrowed, stored_by_key
 from docketry.streaming.live_table import Batch, LiveTable
 
 TIME_TO_SIGN = timedelta(hours=72)
@@ -30,7 +31,6 @@ class SignerProductivity(LiveTable):
 
     def __init__(self, spark: SparkSession, sources: Sources, folder: str | None = None):
         super().__init__(spark, sources, folder)
-        self.index = read_source(spark, sources, "approval_index")
         signatures = f"unid string, {SIGNER} string, count bigint"
         self.signatures = CounterTable(spark, f"{self.folder}/signatures", signatures, ["unid", SIGNER])
         confirmations = "unid string, report_month date"
@@ -38,18 +38,26 @@ class SignerProductivity(LiveTable):
         counts = f"report_month date, {SIGNER} string, visas bigint, projects bigint"
         self.counts = CounterTable(spark, f"{self.folder}/counts", counts, ["report_month", SIGNER])
 
+    @cached_property
+    def index(self) -> DataFrame:
+        """The ids of the approvals that are open to reporting, as this run first finds them."""
+        ids = read_source(self.spark, self.sources, "approval_index").distinct()
+        return stored_by_key(ids.toDF("approval_id"), "approval_id")
+
     def changes(self, visa: DataFrame, approval: DataFrame) -> DataFrame:
-        visas = first_level(visa).select("id", F.col(PROJECT).alias("unid"), SIGNER).dropna()
-        indexed = approval.join(self.index, "id", "left_semi")
-        confirmations = indexed.select("unid", month_of(confirmed_at()).alias("report_month")).dropna()
-        return first_arrivals(visas.unionByName(confirmations, allowMissingColumns=True))
+        visas = first_level(visa).select("id", F.col(PROJECT).alias("unid"), SIGNER).dropna().dropDuplicates(["id"])
+        month = month_of(confirmed_at()).alias("report_month")
+        confirmations = approval.select(F.col("id").alias("approval_id"), "unid", month).dropna()
+        return visas.unionByName(confirmations, allowMissingColumns=True)
 
     def apply(self, batch: Batch) -> None:
         signed_now = batch.rows.where(F.isnotnull("id")).groupBy("unid", SIGNER).count()
-        confirmed_now = batch.rows.where(F.isnull("id")).select("unid", "report_month")
         touched = batch.rows.select("unid")
         signed_before = self.signatures.look_up(touched, before=batch.number)
         confirmed_before = self.confirmations.look_up(touched, before=batch.number)
+        indexed = batch.rows.join(narrowed(self.index, batch.rows, "approval_id"), "approval_id", "left_semi")
+        confirmed = indexed.select(*self.confirmations.keys).distinct()
+        confirmed_now = batch.keep(confirmed.join(confirmed_before, self.confirmations.keys, "left_anti"))
 
         def with_age(now: DataFrame, before: DataFrame) -> DataFrame:
             return now.withColumn("is_new", F.lit(True)).unionByName(before.withColumn("is_new", F.lit(False)))
@@ -109,7 +117,7 @@ class UnsignedApprovals(LiveTable):
         self.until = until
         self.signing_times = _SigningTimes(spark, f"{self.folder}/signing_times")
         alerts = "approval_id bigint, unid string, type_project string, created timestamp_ntz, due_at timestamp_ntz"
-        self.alerts = UpsertTable(spark, f"{self.folder}/alerts", alerts, ["approval_id"])
+        self.alerts = UpsertTable(spark, f"{self.folder}/alerts", alerts, ["approval_id"], sought="unid")
 
     def changes(self, approval: DataFrame, visa: DataFrame) -> DataFrame:
         due = {"approval_id": F.col("id"), "due_at": F.col("created") + duration(TIME_TO_SIGN)}

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from docketry.operators.skew import spread_join
 from docketry.plans.filings.staging import ReserveRules, reporting_entities, reporting_year, reserve_statements
 from docketry.sources.batch_tables import UpsertTable
 from docketry.sources.catalog import Sources, read_source
-from docketry.streaming.deduplication import sightings
+from docketry.sources.keyed_files import narrowed, stored_by_key
 from docketry.streaming.live_table import Batch, LiveTable
 
 # The stream's batches count from 0, so the opening board goes before them.
@@ -39,10 +40,15 @@ class DeadlineBoard(LiveTable):
         super().__init__(spark, sources, folder)
         self.year = year
         self.rules = rules
-        name_key = rules.name_key("jur_person_name").alias("name_key")
-        parties = read_source(spark, sources, "filing_party")
-        self.parties = parties.select(F.col("parentdocunid").alias("unid"), name_key)
-        self.board = UpsertTable(spark, f"{self.folder}/board", self.SCHEMA, ["unid", "full_name"])
+        self.statements = UpsertTable(spark, f"{self.folder}/statements", "unid string", ["unid"])
+        self.board = UpsertTable(spark, f"{self.folder}/board", self.SCHEMA, ["unid", "full_name"], sought="name_key")
+
+    @cached_property
+    def parties(self) -> DataFrame:
+        """The distinct names that each filing gives, as this run first finds them."""
+        parties = read_source(self.spark, self.sources, "filing_party")
+        keys = parties.select("parentdocunid", self.rules.name_key("jur_person_name"))
+        return stored_by_key(keys.toDF("unid", "name_key").distinct(), "unid")
 
     def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
         self.board.commit(_OPENING_BATCH, self._opening_board())
@@ -59,12 +65,16 @@ class DeadlineBoard(LiveTable):
         return entities.select("unid", "full_name").distinct().withColumns(standing)
 
     def changes(self, filing: DataFrame) -> DataFrame:
-        # A statement counts when its first copy arrives, but any copy may bring an earlier confirmation.
-        copies = reserve_statements(filing, [self.year], self.rules).accepted
-        return sightings(copies, ["unid"], confirmed=F.min("statconfirmdate"))
+        return reserve_statements(filing, [self.year], self.rules).accepted.select("unid", "statconfirmdate")
 
     def apply(self, batch: Batch) -> None:
-        mentions = spread_join(self.parties, batch.rows, ["unid"]).distinct().groupBy("name_key")
+        # A statement counts when its first copy arrives, but any copy may bring an earlier confirmation.
+        seen = self.statements.look_up(batch.rows.select("unid"), batch.number).withColumn("is_first", F.lit(False))
+        statements = batch.rows.groupBy("unid").agg(F.min("statconfirmdate").alias("confirmed"))
+        statements = batch.keep(statements.join(seen, "unid", "left").fillna(True, "is_first"))
+        self.statements.commit(batch.number, statements.where("is_first"))
+
+        mentions = spread_join(narrowed(self.parties, statements, "unid"), statements, ["unid"]).groupBy("name_key")
         news = batch.keep(mentions.agg(F.count_if("is_first").alias("added"), F.min("confirmed").alias("confirmed")))
         entities = self.board.look_up(news.select("name_key"), before=batch.number)
         first_confirmed = F.least("first_confirmed", "confirmed")

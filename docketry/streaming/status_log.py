@@ -11,7 +11,6 @@ from docketry.operators.versions import newest_per_key
 from docketry.plans.status_log.events import ACTIVATED, DOCUMENT, EDITOR, EVENT_TIME, complete_events
 from docketry.sources.batch_tables import CounterTable, UpsertTable
 from docketry.sources.catalog import Sources
-from docketry.streaming.deduplication import first_arrivals
 from docketry.streaming.live_table import Batch, LiveTable
 
 LATE_AFTER = timedelta(hours=24)
@@ -31,7 +30,8 @@ class DailyStatusCounts(LiveTable):
     def changes(self, status_event: DataFrame) -> DataFrame:
         is_late = F.col("loaded_at") - F.col(EVENT_TIME) > duration(LATE_AFTER)
         dated = status_event.withColumns({"event_day": F.to_date(EVENT_TIME), "is_late": is_late})
-        return first_arrivals(dated.where(F.isnotnull(EVENT_TIME)).select("id", "event_day", "statuscode", "is_late"))
+        events = dated.where(F.isnotnull(EVENT_TIME)).select("id", "event_day", "statuscode", "is_late")
+        return events.dropDuplicates(["id"])
 
     def apply(self, batch: Batch) -> None:
         added = (F.count("*").alias("events"), F.count_if("is_late").alias("late_events"))
@@ -83,7 +83,7 @@ class EditorSessions(LiveTable):
 
     def changes(self, status_event: DataFrame) -> DataFrame:
         events = status_event.where(is_filled(EDITOR) & F.isnotnull(EVENT_TIME))
-        return first_arrivals(events.select("id", EDITOR, EVENT_TIME, "statuscode"))
+        return events.select("id", EDITOR, EVENT_TIME, "statuscode").dropDuplicates(["id"])
 
     def apply(self, batch: Batch) -> None:
         arrived = batch.rows.groupBy(EDITOR, time_slot(F.col(EVENT_TIME), SESSION_GAP).alias("slot")).agg(

@@ -123,3 +123,13 @@ def test_counters_that_return_to_zero_are_gone(spark, tmp_path, monkeypatch):
         for _ in range(2):
             table.commit(number, frame(spark, "key string, units bigint", rows))
     assert_rows(table.read(), [("a", 6)])
+
+
+def test_looking_up_a_few_keys_reads_little_of_a_large_table(spark, tmp_path):
+    table = CounterTable(spark, str(tmp_path), "key string, units bigint", ["key"])
+    table.commit(0, spark.range(500_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "id AS units"))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = table.look_up(spark.range(1, 3).selectExpr("md5(string(id)) AS key"), before=1)
+        assert sorted(row.units for row in found.collect()) == [1, 2]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 50_000
