@@ -7,7 +7,8 @@ daylight-saving gaps never change a result.
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.errors import DateTimeException, SparkUpgradeException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The sources tick in 1/300 s, so the last instant of a day is 23:59:59.997.
@@ -105,3 +106,11 @@ def format_dotted(time: Column | str) -> Column:
 def parse_dotted(text: Column | str) -> Column:
     """The date written as ``dd.mm.yyyy``."""
     return F.to_date(text, DOTTED_DATE)
+
+
+def parse_day(spark: SparkSession, text: str) -> date:
+    """A parameter written as ``dd.mm.yyyy``, read as a column would be. An impossible day raises ``ValueError``."""
+    try:
+        return spark.range(1, numPartitions=1).select(parse_dotted(F.lit(text))).first()[0]
+    except (DateTimeException, SparkUpgradeException) as error:
+        raise ValueError(f"{text!r} is not a day written as dd.mm.yyyy") from error

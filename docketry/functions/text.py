@@ -23,8 +23,11 @@ def is_blank(text: Column | str) -> Column:
 
 
 def fold_case(text: Column | str) -> Column:
-    """A comparison key that ignores letter case and trailing spaces, as the source databases do."""
-    return F.upper(F.rtrim(text))
+    """A comparison key that ignores letter case and trailing spaces, as the source databases do.
+
+    Lower case comes first because a few capitals, such as ẞ, are not the upper case of their own lower case.
+    """
+    return F.upper(F.lower(F.rtrim(text)))
 
 
 def escape_markup(text: Column | str) -> Column:
@@ -49,9 +52,10 @@ def first_match(cases: Iterable[tuple[Column, str]], default: str | None = None)
     return F.coalesce(*(F.when(condition, label) for condition, label in cases), F.lit(default).cast("string"))
 
 
-def recode(code: str, labels: Mapping[str, str], default: str | None = None) -> Column:
+def recode(code: Column | str, labels: Mapping[str, str], default: str | None = None) -> Column:
     """The label of the code in column ``code``; unknown and null codes get ``default``."""
-    return first_match(((F.col(code) == value, label) for value, label in labels.items()), default)
+    code = F.col(code) if isinstance(code, str) else code
+    return first_match(((code == value, label) for value, label in labels.items()), default)
 
 
 def path_depth(path: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Parting rows into those that keep a set of rules and those that break one."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,14 +25,14 @@ def check_rules(rows: DataFrame, faults: Mapping[str, Column]) -> Checked:
     return Checked(rows.where(~faulty), rows.where(faulty).withColumn("broken_rules", F.array_compact(names)))
 
 
-def conform(rows: DataFrame, schema: str) -> Checked:
+def conform(rows: DataFrame, schema: str, measured: Callable[[str], Column] = F.col) -> Checked:
     """Name and cast the columns, by position, as ``schema`` declares them.
 
     Spark's cast to ``varchar(n)`` checks nothing, so a row with a longer value is rejected here, under the
-    rule ``long_<column>``. No value is ever cut.
+    rule ``long_<column>``. No value is ever cut. ``measured`` gives the form of a column whose length counts.
     """
     declared = StructType.fromDDL(schema)
     limits = {field.name: field.dataType.length for field in declared if isinstance(field.dataType, VarcharType)}
     typed = (F.col(field.name).cast(StringType() if field.name in limits else field.dataType) for field in declared)
-    too_long = {f"long_{name}": F.length(name) > limit for name, limit in limits.items()}
+    too_long = {f"long_{name}": F.length(measured(name)) > limit for name, limit in limits.items()}
     return check_rules(rows.toDF(*declared.names).select(*typed), too_long)

@@ -14,6 +14,7 @@ from docketry.functions.text import recode
 from docketry.operators.placeholders import listed, or_placeholder, with_group_placeholders
 from docketry.operators.skew import spread_join
 from docketry.plans.status_log.events import ACTIVATED, DOCUMENT, EDITOR, EVENT_TIME, PUT_IN_FORCE
+from docketry.rules import TextRules
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.period_table import PeriodTable
 from docketry.sources.scratch import materialize, scratch_folder
@@ -26,7 +27,7 @@ EMPTY_LABEL = "Документы не найдены"
 
 
 @dataclass(frozen=True)
-class AccessRules:
+class AccessRules(TextRules):
     """Which events count as an update, and how the lines are labelled.
 
     Every activation counts. For a resource of a tracked type that was activated more than once in the period,
@@ -44,7 +45,7 @@ class AccessRules:
     @property
     def is_tracked(self) -> Column:
         """True for a card of a tracked type."""
-        return F.col("resourcetypecode").isin(*self.tracked_types)
+        return self.is_any("resourcetypecode", *self.tracked_types)
 
     @property
     def placeholder(self) -> dict[str, object]:
@@ -60,7 +61,7 @@ def update_period(as_of: datetime) -> Period:
 def update_events(log: DataFrame, rules: AccessRules) -> DataFrame:
     """The events that can make a line, with their document under the cards' name for it, ``unid``."""
     relevant = log.where(F.col("statuscode").isin(rules.activated, rules.put_in_force) & F.isnotnull(DOCUMENT))
-    return relevant.withColumnRenamed(DOCUMENT, "unid")
+    return rules.keyed(relevant.withColumnRenamed(DOCUMENT, "unid"), "unid")
 
 
 def monthly_update_events(log: DataFrame, months: list[date], rules: AccessRules) -> DataFrame:
@@ -73,11 +74,11 @@ def reported_cards(spark: SparkSession, sources: Sources, rules: AccessRules) ->
     """The cards that can appear in the report, with what it shows of them and whether their type is tracked."""
     cards = read_source(spark, sources, "resource_card").select(
         "id",
-        "unid",
-        recode("resourcetypecode", rules.type_labels, rules.unknown_type_label).alias("resource_type"),
+        rules.key("unid").alias("unid"),
+        recode(rules.key("resourcetypecode"), rules.type_labels, rules.unknown_type_label).alias("resource_type"),
         "resourcetypename",
         document_anchor("resourcename").alias("link"),
-        F.col("resourcetypecode").isin(*rules.tracked_types).alias("is_tracked"),
+        rules.is_tracked.alias("is_tracked"),
     )
     return cards.where("is_tracked") if rules.strict else cards
 

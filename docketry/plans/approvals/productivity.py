@@ -16,6 +16,7 @@ from docketry.operators.placeholders import listed, with_group_placeholders
 from docketry.operators.skew import spread_join
 from docketry.plans.approvals.visas import PROJECT, SIGNER, first_level
 from docketry.plans.organisation.structure import ACCOUNT
+from docketry.rules import TextRules
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.period_table import PeriodTable
 from docketry.sources.scratch import materialize, scratch_folder
@@ -39,7 +40,7 @@ ACCESS_DOCUMENT_TYPES = (
 
 
 @dataclass(frozen=True)
-class ProductivityRules:
+class ProductivityRules(TextRules):
     """Whose signatures count, and on which documents."""
 
     position_paths: Sequence[str] = ACCESS_DESK_PATHS
@@ -53,23 +54,26 @@ def confirmed_approvals(
 ) -> DataFrame:
     """The approvals of the counted types confirmed in the months, once for each of their rows in the index."""
     approvals = read_source(spark, sources, "approval")
-    counted = approvals.where(F.col("type_project").isin(*rules.document_types) & in_months("statconfirmdate", months))
+    is_counted = rules.is_any("type_project", *rules.document_types)
+    counted = approvals.where(is_counted & in_months("statconfirmdate", months))
     return counted.join(read_source(spark, sources, "approval_index"), "id").select(
         "id", "unid", document_anchor("type_project").alias("link1"), "registration_number", "statconfirmdate"
     )
 
 
-def _desk_positions(spark: SparkSession, sources: Sources, rules: ProductivityRules) -> DataFrame:
-    positions = read_source(spark, sources, "org_structure").where(F.col("shortpath").isin(*rules.position_paths))
-    return positions.select(F.col(ACCOUNT).alias(SIGNER), "shortpath", document_url().alias("position_url"))
+def desk_positions(spark: SparkSession, sources: Sources, rules: ProductivityRules) -> DataFrame:
+    """The structure rows on the counted paths, with their account's key as the signer."""
+    positions = read_source(spark, sources, "org_structure").where(rules.is_any("shortpath", *rules.position_paths))
+    return positions.select(rules.key(ACCOUNT).alias(SIGNER), "shortpath", document_url().alias("position_url"))
 
 
 def _signature_lines(spark: SparkSession, sources: Sources, months: list[date], rules: ProductivityRules) -> DataFrame:
     """One line per visa, position of its signer and confirmed approval; repeats on any side multiply."""
     visas = first_level(read_source(spark, sources, "visa")).select(PROJECT, SIGNER, "author_fio", "created")
-    approvals = confirmed_approvals(spark, sources, months, rules).drop("id").withColumnRenamed("unid", PROJECT)
-    signed = materialize(spread_join(visas, _desk_positions(spark, sources, rules), [SIGNER], probe=visas))
-    return spread_join(signed, approvals, [PROJECT], probe=signed).select(
+    approvals = confirmed_approvals(spark, sources, months, rules).drop("id")
+    visas = rules.keyed(visas, SIGNER).withColumn("unid", rules.key(PROJECT))
+    signed = materialize(spread_join(visas, desk_positions(spark, sources, rules), [SIGNER], probe=visas))
+    return spread_join(signed, rules.keyed(approvals, "unid"), ["unid"], probe=signed).select(
         month_of("statconfirmdate").alias("report_month"),
         F.col("author_fio").alias("fio"),
         anchor("position_url", spaced("author_fio", "shortpath")).alias("link_plus_fio"),
@@ -90,7 +94,8 @@ def productivity_reports(
     # and is stored so that every use of the lines sees the same ids.
     order = [F.isnull("created"), "created", *lines.drop("report_month", "created").columns]
     lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
-    flagged = count_once(lines, item="project_unid", owner="fio", row_id="line_id", order=order, scope=["report_month"])
+    keyed = lines.withColumns({"project": rules.key("project_unid"), "person": rules.key("fio")})
+    flagged = count_once(keyed, item="project", owner="person", row_id="line_id", order=order, scope=["report_month"])
     report = flagged.select(
         "report_month",
         "fio",
@@ -177,7 +182,7 @@ def productivity_lost_projects(
         F.bool_and(not_indexed | misspelled).alias("is_lost"),
     )
     visas = first_level(read_source(spark, sources, "visa")).select("id", PROJECT, SIGNER)
-    desk = _desk_positions(spark, sources, rules).select(SIGNER).distinct()
+    desk = desk_positions(spark, sources, rules).select(SIGNER).distinct()
     signed = spread_join(visas, desk, [SIGNER], "left_semi", probe=visas).groupBy(PROJECT)
     lost = faults.where("is_lost").join(signed.agg(F.count_distinct("id").alias("visas")), PROJECT)
     return lost.select(F.col(PROJECT).alias("project_unid"), "not_indexed", "type_misspelled", "visas")

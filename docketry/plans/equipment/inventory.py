@@ -1,8 +1,10 @@
 """The inventory of current parking equipment, typed by category and function, and its summaries."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from docketry.operators.placeholders import or_placeholder, with_group_placehold
 from docketry.operators.tabulation import crosstab, subtotals, with_total_row
 from docketry.operators.versions import newest_per_key
 from docketry.plans.equipment.current import ITEM, VERSION_ORDER, item_versions
+from docketry.rules import TextRules
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.sinks import store
 
@@ -31,11 +34,10 @@ class UnitType:
     category: str
     functions: Sequence[str] = ()
 
-    @property
-    def applies(self) -> Column:
+    def applies(self, rules: TextRules) -> Column:
         """True for equipment of this type."""
-        in_category = F.col("category") == self.category
-        return in_category & F.col("function_unit").isin(*self.functions) if self.functions else in_category
+        in_category = rules.is_any("category", self.category)
+        return in_category & rules.is_any("function_unit", *self.functions) if self.functions else in_category
 
 
 # The types of parking equipment: report label, cross-tabulation column, category in the register, functions.
@@ -54,7 +56,7 @@ PARKING_UNIT_TYPES = (
 
 
 @dataclass(frozen=True)
-class InventoryRules:
+class InventoryRules(TextRules):
     """Whose equipment is listed, and under which types. The first type that applies is the row's."""
 
     owner: str = "Орвенталь"
@@ -67,25 +69,37 @@ class InventoryRules:
         return {"unit_type": self.empty_label, "cnt": 0}
 
 
-def inventory_lines(equipment: DataFrame, unit_types: Sequence[UnitType]) -> DataFrame:
-    """One line, with its owner, per version that is flagged as current, not deleted and of a listed type."""
-    # The category test repeats what the types say, in a form that reaches the Parquet scan.
-    listed_category = F.col("category").isin(sorted({unit_type.category for unit_type in unit_types}))
-    current = equipment.where(listed_category & (F.col("last_version") == 1) & is_blank("delete_mark"))
-    return current.select(
+def _unit_type(rules: InventoryRules) -> Column:
+    return first_match((unit_type.applies(rules), unit_type.label) for unit_type in rules.unit_types)
+
+
+def listing_conditions(rules: InventoryRules) -> dict[str, Column]:
+    """What a version must be for its owner's inventory: flagged as current, not deleted and of a listed type."""
+    return {
+        "last_version": F.col("last_version") == 1,
+        "delete_mark": is_blank("delete_mark"),
+        # The category test repeats what the types say, in a form that reaches the Parquet scan.
+        "category": rules.is_any("category", *sorted({unit_type.category for unit_type in rules.unit_types})),
+        "function": F.isnotnull(_unit_type(rules)),
+    }
+
+
+def inventory_lines(equipment: DataFrame, rules: InventoryRules) -> DataFrame:
+    """One line, with its owner, per version that meets the ``listing_conditions``."""
+    return equipment.where(reduce(operator.and_, listing_conditions(rules).values())).select(
         OWNER,
-        first_match((unit_type.applies, unit_type.label) for unit_type in unit_types).alias("unit_type"),
+        _unit_type(rules).alias("unit_type"),
         "category",
         document_anchor("unit").alias("link"),
         "status_unit_name",
         "location_unit",
         F.lit(1).alias("cnt"),
-    ).where(F.isnotnull("unit_type"))
+    )
 
 
 def _owner_lines(spark: SparkSession, sources: Sources, rules: InventoryRules) -> DataFrame:
-    owned = read_source(spark, sources, "equipment").where(F.col(OWNER) == rules.owner)
-    return inventory_lines(owned, rules.unit_types).drop(OWNER)
+    owned = read_source(spark, sources, "equipment").where(rules.is_any(OWNER, rules.owner))
+    return inventory_lines(owned, rules).drop(OWNER)
 
 
 def equipment_inventory_report(
@@ -146,7 +160,7 @@ def equipment_inventory_all_owners(
     would make a great many small files, and could not hold names that are empty or very long.
     """
     equipment = read_source(spark, sources, "equipment").where(F.isnotnull(OWNER))
-    lines = inventory_lines(equipment, rules.unit_types)
+    lines = inventory_lines(equipment, rules)
     reports = with_group_placeholders(lines, equipment.select(OWNER).distinct(), rules.placeholder)
     bucketed = reports.withColumn("owner_bucket", _owner_bucket(F.col(OWNER)))
     # Sorting on by link lets several tasks share a large owner.

@@ -27,6 +27,7 @@ from docketry.plans.filings.staging import (
     reporting_year,
     reserve_statements,
     stage_finance_heads,
+    statement_conditions,
     statement_violation,
     with_parties,
 )
@@ -60,11 +61,15 @@ def filing_deadline_classes(spark: SparkSession, sources: Sources, *, as_of: dat
     )
 
 
-def filing_copy_conflicts(spark: SparkSession, sources: Sources) -> DataFrame:
+def filing_copy_conflicts(
+    spark: SparkSession, sources: Sources, *, as_of: datetime = AS_OF, rules: ReserveRules = ReserveRules()
+) -> DataFrame:
     """Find the filings whose copies fall into different deadline classes, and count the copies in each.
 
     The deadline report shows every copy, so such a filing is both a violation and not, or two different ones.
+    ``is_current_statement`` marks the filings of the type and period that the report for ``as_of`` looks at.
     """
+    current = statement_conditions([reporting_year(as_of)], rules)
     violation = violation_type(confirmed_at(), deadline_after("period_date"))
     classes = {"on_time": ON_TIME, "unconfirmed": UNCONFIRMED, "late": LATE}
     return (
@@ -75,13 +80,15 @@ def filing_copy_conflicts(spark: SparkSession, sources: Sources) -> DataFrame:
             F.count("*").alias("copies"),
             *(F.count_if(violation == code).alias(name) for name, code in classes.items()),
             F.min(confirmed_at()).alias("first_confirmed"),
+            (F.count_if(current["type"] & current["period"]) > 0).alias("is_current_statement"),
         )
         .where(F.greatest(*classes) < F.col("copies"))
     )
 
 
 def _entities(spark: SparkSession, sources: Sources, rules: ReserveRules) -> DataFrame:
-    return reporting_entities(spark, sources, rules).accepted.withColumn("name_key", rules.name_key("full_name"))
+    entities = rules.keyed(reporting_entities(spark, sources, rules).accepted, "predpr")
+    return entities.withColumn("name_key", rules.name_key("full_name"))
 
 
 def _statements(spark: SparkSession, sources: Sources, years: list[int], rules: ReserveRules) -> DataFrame:
@@ -91,7 +98,7 @@ def _statements(spark: SparkSession, sources: Sources, years: list[int], rules:
 
 def _by_name(statements: DataFrame, sources: Sources, rules: ReserveRules) -> DataFrame:
     """Facts about statements, under the ``name_key`` of each party in place of the statement's ``unid``."""
-    named = with_parties(statements, sources).withColumn("name_key", rules.name_key("jur_person_name"))
+    named = with_parties(statements, sources, rules).withColumn("name_key", rules.name_key("jur_person_name"))
     return named.drop("unid", "jur_person_name")
 
 
@@ -162,7 +169,7 @@ def violation_notices(
         spark,
         lambda: materialize(entities),
         lambda: materialize(_by_name(outcomes, sources, rules)),
-        lambda: stage_finance_heads(spark, sources, rules=rules),
+        lambda: rules.keyed(stage_finance_heads(spark, sources, rules=rules), "unitpredpr"),
     )
     violations = materialize(_addressed_violations(*staged))
     notices, _ = concurrently(

@@ -30,7 +30,7 @@ def entity_party_collated_match(
     """
     entities = reporting_entities(spark, sources, rules).accepted.select("unid", "full_name").distinct()
     statements = reserve_statements(read_source(spark, sources, "filing"), [reporting_year(as_of)], rules).accepted
-    filings = materialize(with_parties(statements.select("unid"), sources))
+    filings = materialize(with_parties(statements.select("unid"), sources, rules))
     for counted, name_key in (("exact_filings", F.col), ("collated_filings", fold_case)):
         per_name = filings.groupBy(name_key("jur_person_name").alias("name_key"))
         counts = per_name.agg(F.count_distinct("unid").alias(counted))

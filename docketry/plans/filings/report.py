@@ -1,6 +1,7 @@
 """The deadline report: per legal entity, whether its reserve statement was filed and confirmed on time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from docketry.functions.deadlines import (
     yearly_deadline,
 )
 from docketry.functions.links import anchor
-from docketry.functions.periods import format_dotted, moment
+from docketry.functions.periods import format_dotted, moment, parse_day
 from docketry.operators.numbering import number_rows
 from docketry.operators.placeholders import listed, with_group_placeholders
 from docketry.operators.skew import spread_join
@@ -57,11 +58,11 @@ def _matched_lines(entities: DataFrame, filings: DataFrame, years: Sequence[int]
     return filed.unionByName(missing, allowMissingColumns=True).drop("name_key")
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def _numbered(lines: DataFrame, rules: ReserveRules) -> DataFrame:
     """The lines with their number within their year, and the year's totals."""
     # Ties on the name go by all other columns, so the numbers don't depend on the order of the input.
     leading = ["report_year", "full_name", "unid", "link_ln", "predpr"]
-    order = [*leading, *lines.drop(*leading).columns]
+    order = ["report_year", rules.key("full_name"), *leading[1:], *lines.drop(*leading).columns]
     lines = number_rows(lines, order, "serial")
     totals = lines.groupBy("report_year").agg(
         F.count_if(F.col("violation_type") != ON_TIME).alias("qty_vio"),
@@ -73,13 +74,13 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return with_totals.withColumn("row_no", F.col("serial") - F.col("first_serial") + 1)
 
 
-def _with_responsible(lines: DataFrame, lists: DataFrame) -> DataFrame:
+def _with_responsible(lines: DataFrame, lists: DataFrame, rules: ReserveRules) -> DataFrame:
     """Name who answers for each line. The lists can be long, so they join after the sort and only where shown."""
     is_missing = F.col("violation_type") == NOT_FILED
-    missing = lines.where(is_missing)
-    lists = lists.select(F.col("unitpredpr").alias("predpr"), "responsible")
+    missing = lines.where(is_missing).withColumn("unitpredpr", rules.key("predpr"))
+    missing = spread_join(missing, lists.drop("heads"), ["unitpredpr"], "left", probe=missing)
     filed = lines.where(~is_missing).withColumn("responsible", F.col("initiator_fio"))
-    return filed.unionByName(spread_join(missing, lists, ["predpr"], "left", probe=missing))
+    return filed.unionByName(missing.drop("unitpredpr"))
 
 
 def _presented(lines: DataFrame, as_of: datetime, rules: ReserveRules) -> DataFrame:
@@ -132,18 +133,26 @@ def deadline_reports(
             lambda: store_stage("reporting_entities", reporting_entities(spark, sources, rules), staging),
             lambda: store_stage("reserve_filings", reserve_filings(spark, sources, years, rules), staging),
         )
-        return _numbered(_matched_lines(entities, filings, years, rules))
+        return _numbered(_matched_lines(entities, filings, years, rules), rules)
 
     def list_heads() -> DataFrame:
-        return responsible_lists(stage_finance_heads(spark, sources, output=staging, rules=rules))
+        return responsible_lists(stage_finance_heads(spark, sources, output=staging, rules=rules), rules)
 
     lines, lists = concurrently(spark, number_lines, list_heads)
     # A year without entities still gets its header.
     all_years, no_lines = listed(spark, "report_year", years), {"qty_vio": 0, "qty_nrm": 0}
-    reports = with_group_placeholders(_with_responsible(lines, lists), all_years, no_lines, witness=lines)
+    reports = with_group_placeholders(_with_responsible(lines, lists, rules), all_years, no_lines, witness=lines)
     return _presented(reports, as_of, rules)
 
 
+def year_ending_on(spark: SparkSession, day: str) -> int:
+    """The year of a reporting day written as ``dd.mm.yyyy``, which must be a 31 December with a deadline after it."""
+    parsed = parse_day(spark, day)
+    if (parsed.month, parsed.day) != (12, 31) or parsed.year == datetime.max.year:
+        raise ValueError(f"{day!r} is not the end of a reporting year")
+    return parsed.year
+
+
 def reserve_deadline_report(
     spark: SparkSession,
     sources: Sources,
@@ -151,16 +160,36 @@ def reserve_deadline_report(
     output: str | None = None,
     staging: str | None = None,
     as_of: datetime = AS_OF,
+    reporting_day: str | None = None,
     rules: ReserveRules = ReserveRules(),
 ) -> DataFrame:
     """Tell for each entity whether last year's reserve statement was confirmed by 25 January, and who answers.
 
     An entity has a line for each filing that names it, so the header totals count lines and not entities.
     A filing's author answers for it, and the enterprise's finance heads for a missing one. The staged sets
-    and their rejected rows are kept under ``staging`` if that is given.
+    and their rejected rows are kept under ``staging`` if that is given. ``reporting_day``, as 31.12.yyyy, asks
+    for another year.
+    """
+    year = reporting_year(as_of) if reporting_day is None else year_ending_on(spark, reporting_day)
+    report = deadline_reports(spark, sources, [year], as_of, rules, staging)
+    return store(report.drop("report_year").withColumn("cur_day", moment(as_of)), output)
+
+
+def reserve_deadline_report_collated(
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    output: str | None = None,
+    staging: str | None = None,
+    as_of: datetime = AS_OF,
+    rules: ReserveRules = ReserveRules(),
+) -> DataFrame:
+    """Give the deadline report as the source databases would: no comparison heeds case or trailing spaces.
+
+    Of staged rows that differ only so, the smallest as written stays and gives the report its spelling.
     """
-    report = deadline_reports(spark, sources, [reporting_year(as_of)], as_of, rules, staging)
-    return store(report.drop("report_year"), output)
+    collated = replace(rules, collated=True)
+    return reserve_deadline_report(spark, sources, output=output, staging=staging, as_of=as_of, rules=collated)
 
 
 def deadline_report_csv_export(

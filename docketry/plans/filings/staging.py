@@ -27,6 +27,7 @@ from docketry.operators.ordering import Ordering
 from docketry.operators.skew import spread_join
 from docketry.operators.validation import Checked, conform
 from docketry.plans.organisation.structure import ACCOUNT, active_roles, is_served, listed_roles
+from docketry.rules import TextRules
 from docketry.session import concurrently
 from docketry.sources.catalog import Sources, read_source
 from docketry.sources.locations import child
@@ -34,18 +35,21 @@ from docketry.sources.sinks import store
 
 log = logging.getLogger(__name__)
 
-ENTITY_SCHEMA = "unid varchar(32), link_ln string, predpr string, forma string, name_jur string, full_name string"
-STATEMENT_SCHEMA = """
-    report_year int, unid varchar(32), link_ln string, account_number string, registration_number string,
+UNID_LENGTH = 32
+ENTITY_SCHEMA = f"""
+    unid varchar({UNID_LENGTH}), link_ln string, predpr string, forma string, name_jur string, full_name string"""
+STATEMENT_SCHEMA = f"""
+    report_year int, unid varchar({UNID_LENGTH}), link_ln string, account_number string, registration_number string,
     statconfirmdate timestamp_ntz, initiator_ln_edit string, initiator_fio string"""
 HEAD_SCHEMA = "acl_staffln string, personfio string, shortpath string, unitpredpr string"
 
 
 @dataclass(frozen=True)
-class ReserveRules:
+class ReserveRules(TextRules):
     """Who must file what, and who answers for a missing filing.
 
-    With ``collate_names``, a filing's party matches an entity whatever the case and trailing spaces.
+    With ``collate_names``, a filing's party matches an entity whatever the case and trailing spaces, even if all
+    other text compares exactly.
     """
 
     # Register codes of the entities that must file.
@@ -63,7 +67,7 @@ class ReserveRules:
 
     def name_key(self, name: str) -> Column:
         """What two names must agree in to match."""
-        return fold_case(name) if self.collate_names else F.col(name)
+        return fold_case(name) if self.collate_names else self.key(name)
 
 
 def entity_name() -> Column:
@@ -76,31 +80,40 @@ def reporting_year(as_of: datetime) -> int:
     return as_of.year - 1
 
 
+def entity_conditions(rules: ReserveRules) -> dict[str, Column]:
+    """What makes an entity one that must file, by register code. A null fails each."""
+    return {
+        "act": rules.is_any("act", "1"),
+        "flagcategory": ~rules.is_any("flagcategory", rules.exempt_flag),
+        "positionstr": ~rules.is_any("positionstr", rules.exempt_position),
+        "status": ~rules.is_any("status", rules.exempt_status),
+        "country": rules.is_any("country", *rules.countries),
+        "codcategory": rules.is_any("codcategory", *rules.categories),
+        "forma": is_filled("forma") & ~rules.is_any("forma", *rules.exempt_forms),
+    }
+
+
 def reporting_entities(spark: SparkSession, sources: Sources, rules: ReserveRules) -> Checked:
-    """The distinct entities that must file. An entity with a null in any register code is not among them."""
-    obliged = read_source(spark, sources, "legal_entity").where(
-        is_filled("unid")
-        & (F.col("act") == "1")
-        & F.col("country").isin(*rules.countries)
-        & F.col("codcategory").isin(*rules.categories)
-        & is_filled("forma")
-        & ~F.col("forma").isin(*rules.exempt_forms)
-        & (F.col("flagcategory") != rules.exempt_flag)
-        & (F.col("positionstr") != rules.exempt_position)
-        & (F.col("status") != rules.exempt_status)
-    )
+    """The distinct entities that must file."""
+    entities = read_source(spark, sources, "legal_entity")
+    obliged = entities.where(reduce(operator.and_, entity_conditions(rules).values(), is_filled("unid")))
     rows = obliged.select("unid", document_url(), "predpr", "forma", "name_jur", entity_name())
-    accepted, rejected = conform(rows, ENTITY_SCHEMA)
-    return Checked(accepted.distinct(), rejected)
+    accepted, rejected = conform(rows, ENTITY_SCHEMA, rules.key)
+    return Checked(rules.distinct(accepted), rejected)
 
 
-def reserve_statements(filings: DataFrame, years: Sequence[int], rules: ReserveRules) -> Checked:
-    """The filings that are a reserve statement for 31 December of one of the years. Works on a stream too."""
+def statement_conditions(years: Sequence[int], rules: ReserveRules) -> dict[str, Column]:
+    """What makes a filing a reserve statement for 31 December of one of the years."""
     period = F.col("period_date")
     days = ((period >= moment(datetime(y, 12, 31))) & (period < moment(datetime(y + 1, 1, 1))) for y in years)
-    chosen = is_filled("unid") & (F.col("type_project") == rules.filing_type) & reduce(operator.or_, days)
+    return {"type": rules.is_any("type_project", rules.filing_type), "period": reduce(operator.or_, days)}
+
+
+def reserve_statements(filings: DataFrame, years: Sequence[int], rules: ReserveRules) -> Checked:
+    """The filings that are a reserve statement for one of the years. Works on a stream too."""
+    chosen = reduce(operator.and_, statement_conditions(years, rules).values(), is_filled("unid"))
     rows = filings.where(chosen).select(
-        F.year(F.to_date(period)),
+        F.year(F.to_date("period_date")),
         "unid",
         document_url(),
         "account_number",
@@ -109,7 +122,7 @@ def reserve_statements(filings: DataFrame, years: Sequence[int], rules: ReserveR
         "initiator_ln_edit",
         with_detail("initiator_fio", "initiator_path"),
     )
-    return conform(rows, STATEMENT_SCHEMA)
+    return conform(rows, STATEMENT_SCHEMA, rules.key)
 
 
 def statement_violation() -> Column:
@@ -117,21 +130,25 @@ def statement_violation() -> Column:
     return violation_type(F.col("statconfirmdate"), yearly_deadline("report_year"))
 
 
-def with_parties(statements: DataFrame, sources: Sources) -> DataFrame:
+def with_parties(statements: DataFrame, sources: Sources, rules: ReserveRules) -> DataFrame:
     """Each distinct statement row once for each distinct name that its filing gives, and not at all without one.
 
     Both sides lose their repeats first, so copies never multiply each other. The fewer columns the statements
     bring, the more of them merge.
     """
-    parties = read_source(statements.sparkSession, sources, "filing_party").withColumnRenamed("parentdocunid", "unid")
-    pairs = spread_join(parties.distinct(), statements.distinct(), ["unid"], probe=parties)
+    parties = read_source(statements.sparkSession, sources, "filing_party")
+    parties = parties.select(rules.key("parentdocunid").alias("filing_key"), "jur_person_name")
+    keyed = rules.distinct(statements).withColumn("filing_key", rules.key("unid"))
+    # Most parties belong to other years and types, and are dropped before their repeats are sought.
+    named = spread_join(parties, keyed.select("filing_key").distinct(), ["filing_key"], "left_semi", probe=parties)
+    pairs = spread_join(rules.distinct(named), keyed, ["filing_key"])
     return pairs.select(*statements.columns, "jur_person_name")
 
 
 def reserve_filings(spark: SparkSession, sources: Sources, years: Sequence[int], rules: ReserveRules) -> Checked:
     """The reserve statements of the years with their parties."""
     statements, rejected = reserve_statements(read_source(spark, sources, "filing"), years, rules)
-    return Checked(with_parties(statements, sources), rejected)
+    return Checked(with_parties(statements, sources, rules), rejected)
 
 
 def store_stage(name: str, staged: Checked, output: str | None) -> DataFrame:
@@ -170,19 +187,21 @@ def stage_finance_heads(
     spark: SparkSession, sources: Sources, *, output: str | None = None, rules: ReserveRules = ReserveRules()
 ) -> DataFrame:
     """Stage the serving people whose position lists a finance-head role, with backslashes in their paths."""
-    structure = read_source(spark, sources, "org_structure")
-    roles = active_roles(structure).where(F.col("unitname") == rules.head_role)
+    structure = rules.keyed(read_source(spark, sources, "org_structure"), "active", "typeunit", "unid", "matrixunid")
+    roles = active_roles(structure).where(rules.is_any("unitname", rules.head_role))
     path = F.replace("shortpath", F.lit(PATH_SEPARATOR), F.lit("\\")).alias("shortpath")
     people = structure.where(is_served()).select(ACCOUNT, "personfio", path, "unitpredpr", "matrixunid")
-    heads = conform(listed_roles(people, roles).drop("role_unid").distinct(), HEAD_SCHEMA)
+    heads = conform(rules.distinct(listed_roles(people, roles).drop("role_unid")), HEAD_SCHEMA)
     return store(heads.accepted, child(output, "finance_heads"))
 
 
-def responsible_lists(heads: DataFrame) -> DataFrame:
-    """Per enterprise, the number of staged heads and their list. A head without a path is counted, not listed."""
-    heads = heads.where(F.isnotnull("unitpredpr"))
+def responsible_lists(heads: DataFrame, rules: ReserveRules) -> DataFrame:
+    """Per enterprise's key, the number of staged heads and their list. One without a path is counted, not listed."""
+    order = ["personfio", "shortpath"]
+    keys = {f"{name}_key": rules.key(name) for name in order if rules.collated}
+    heads = rules.keyed(heads.where(F.isnotnull("unitpredpr")), "unitpredpr").withColumns(keys)
     entry = escape_markup(with_detail("personfio", "shortpath"))
-    lists = Ordering.fit(heads, ["unitpredpr"], ["personfio", "shortpath"]).concat(heads, entry, LIST_SEPARATOR)
+    lists = Ordering.fit(heads, ["unitpredpr"], [*keys, *order]).concat(heads, entry, LIST_SEPARATOR)
     return lists.toDF("unitpredpr", "heads", "responsible")
 
 
@@ -190,4 +209,4 @@ def enterprise_responsible_lists(
     spark: SparkSession, sources: Sources, *, rules: ReserveRules = ReserveRules()
 ) -> DataFrame:
     """Give each enterprise the sorted, markup-safe list of the people who answer for a missing filing."""
-    return responsible_lists(stage_finance_heads(spark, sources, rules=rules))
+    return responsible_lists(stage_finance_heads(spark, sources, rules=rules), rules)

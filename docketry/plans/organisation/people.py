@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.periods import month_of
-from docketry.functions.text import fold_case, is_filled
+from docketry.functions.text import is_filled
 from docketry.operators.graph import connected_components
 from docketry.operators.skew import spread_join
 from docketry.plans.approvals.visas import SIGNER, first_level
@@ -74,7 +74,7 @@ def person_monthly_activity(spark: SparkSession, sources: Sources) -> DataFrame:
     actions = (
         reduce(DataFrame.unionByName, tagged)
         .where(is_filled("name") & F.isnotnull("time"))
-        .select("kind", "id", fold_case("name").alias("person"), month_of("time").alias("report_month"))
+        .select("kind", "id", F.upper(F.rtrim("name")).alias("person"), month_of("time").alias("report_month"))
         .distinct()
     )
     return actions.groupBy("person", "report_month").agg(*(F.count_if(F.col("kind") == k).alias(k) for k in kinds))

@@ -47,7 +47,7 @@ class DeadlineBoard(LiveTable):
     def parties(self) -> DataFrame:
         """The distinct names that each filing gives, as this run first finds them."""
         parties = read_source(self.spark, self.sources, "filing_party")
-        keys = parties.select("parentdocunid", self.rules.name_key("jur_person_name"))
+        keys = parties.select(self.rules.key("parentdocunid"), self.rules.name_key("jur_person_name"))
         return stored_by_key(keys.toDF("unid", "name_key").distinct(), "unid")
 
     def start(self, streams: Mapping[str, DataFrame], **trigger) -> StreamingQuery:
@@ -65,7 +65,8 @@ class DeadlineBoard(LiveTable):
         return entities.select("unid", "full_name").distinct().withColumns(standing)
 
     def changes(self, filing: DataFrame) -> DataFrame:
-        return reserve_statements(filing, [self.year], self.rules).accepted.select("unid", "statconfirmdate")
+        copies = reserve_statements(filing, [self.year], self.rules).accepted
+        return self.rules.keyed(copies.select("unid", "statconfirmdate"), "unid")
 
     def apply(self, batch: Batch) -> None:
         # A statement counts when its first copy arrives, but any copy may bring an earlier confirmation.
