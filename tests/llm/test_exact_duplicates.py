@@ -55,7 +55,7 @@ def test_a_stored_history_wins_and_strangers_in_its_slots_are_not_mistaken(spark
     assert_rows(result.select("doc_id", "keep_id", "in_history"), expected)
 
 
-def test_a_text_that_half_of_the_rows_have_is_spread(spark):
+def test_a_text_that_half_of_the_rows_have_is_spread(spark, full_probe):
     documents = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id * (id % 2) AS string) AS text")
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": False}):
         result = exact_duplicates(documents)
