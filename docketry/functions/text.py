@@ -25,9 +25,10 @@ def is_blank(text: Column | str) -> Column:
 def fold_case(text: Column | str) -> Column:
     """A comparison key that ignores letter case and trailing spaces, as the source databases do.
 
-    Lower case comes first because a few capitals, such as ẞ, are not the upper case of their own lower case.
+    Lower case comes first because a few capitals, such as ẞ, are not the upper case of their own lower case. The
+    trimming stands between the two steps, or Spark's optimizer would drop the first.
     """
-    return F.upper(F.lower(F.rtrim(text)))
+    return F.upper(F.rtrim(F.lower(text)))
 
 
 def escape_markup(text: Column | str) -> Column:
