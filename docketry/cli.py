@@ -1,16 +1,21 @@
-"""The command line: one subcommand per job, with the job's simple parameters as options."""
+"""The command line: one subcommand per job, with the job's parameters as options."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 from docketry import jobs
+from docketry.rules import from_settings
 from docketry.session import build_session
 from docketry.sources.sinks import store
 
-# How to read an option of each type. Parameters of other types, such as the rules, can be set from Python only.
+# How to read an option of each type. Rules come from a file, and a period can be set from Python only.
 _READERS = {str | None: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 # The options that many jobs share. A job's description explains its others.
@@ -20,20 +25,41 @@ _MEANINGS = {
     "as_of": "the time that the run stands for",
     "since": "a day in the first period to cover",
     "revision": "a higher number rebuilds periods that are already stored",
+    "late_days": "for how long after its end a period is built again",
     "batches": "into how many batches to cut what has arrived",
 }
 
 
+def _read_rules(kind: type, file: str):
+    try:
+        return from_settings(kind, json.loads(Path(file).read_text(encoding="utf-8")))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
+    meaning = _MEANINGS.get(parameter.name, "see above")
+    if parameter.name == "as_of":
+        command.add_argument(flag, type=_READERS[datetime], default=datetime.now(), help=f"{meaning} (default: now)")
+    elif is_dataclass(kind):
+        meaning = f"a JSON file with the fields of {kind.__name__} that differ from the usual"
+        command.add_argument(flag, type=partial(_read_rules, kind), default=parameter.default, help=meaning)
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, type=kind, required=True, help=meaning)
+    elif kind in _READERS:
+        meaning += " (default: %(default)s)"
+        command.add_argument(flag, type=_READERS[kind], default=parameter.default, help=meaning)
+
+
 def _add_job(commands, name: str, job: Callable) -> None:
     description = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.add_argument("sources", help="a folder of <name>.parquet extracts, or table:<database>")
     command.add_argument("--result", help="a new folder or table:<name> for the returned rows; else some are shown")
     for parameter in inspect.signature(job).parameters.values():
-        if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _READERS:
-            flag, reader = "--" + parameter.name.replace("_", "-"), _READERS[parameter.annotation]
-            meaning = f"{_MEANINGS.get(parameter.name, 'see above')} (default: %(default)s)"
-            command.add_argument(flag, type=reader, default=parameter.default, help=meaning)
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            _add_option(command, parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:

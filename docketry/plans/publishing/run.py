@@ -1,45 +1,23 @@
 """One run of all four reports."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.defaults import AS_OF
-from docketry.plans.access.report import access_update_report
-from docketry.plans.approvals.productivity import specialist_productivity_report
-from docketry.plans.equipment.inventory import equipment_inventory_report
-from docketry.plans.filings.report import reserve_deadline_report
+from docketry.plans.publishing.reports import Report, ReportRules, checked_sources, four_reports
 from docketry.session import concurrently
-from docketry.sources.catalog import Sources, read_source
+from docketry.sources.catalog import Sources
 from docketry.sources.locations import exists
-from docketry.sources.schemas import SCHEMAS
 from docketry.sources.scratch import scratch_folder
 from docketry.sources.sinks import publish_folder
 
 RUN_LOG_SCHEMA = "report string, run_date date, row_count bigint, headline bigint"
 
 
-@dataclass(frozen=True)
-class _Report:
-    job: Callable[..., DataFrame]
-    headline: Column
-
-
-def _reports(as_of: datetime, staging: str) -> dict[str, _Report]:
-    deadline_report = partial(reserve_deadline_report, as_of=as_of, staging=staging)
-    return {
-        "access_update_report": _Report(partial(access_update_report, as_of=as_of), F.sum("cnt")),
-        "equipment_inventory_report": _Report(equipment_inventory_report, F.sum("cnt")),
-        "reserve_deadline_report": _Report(deadline_report, F.max("qty_vio")),
-        "specialist_productivity_report": _Report(partial(specialist_productivity_report, as_of=as_of), F.sum("cnt")),
-    }
-
-
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The finished reports of all runs published under ``folder``."""
     entries = spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{folder}/run_log")
@@ -47,7 +25,12 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_run_publish(
-    spark: SparkSession, sources: Sources, *, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    sources: Sources,
+    *,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    rules: ReportRules = ReportRules(),
 ) -> DataFrame:
     """Publish the four reports for one day, and return the run log's entries with each report's key figure.
 
@@ -55,18 +38,15 @@ def report_run_publish(
     Running again does only what is still missing. The deadline report's staged sets and rejected rows are kept
     under ``output/staging``. Nothing is written unless all sources have their declared columns.
     """
-    tables = dict(zip(SCHEMAS, concurrently(spark, *(partial(read_source, spark, sources, name) for name in SCHEMAS))))
+    tables = checked_sources(spark, sources)
     folder = output or scratch_folder(spark)
     run_date = as_of.date()
-    staging = f"{folder}/staging/run_date={run_date}/attempt={uuid4().hex}"
+    reports = four_reports(as_of, rules, f"{folder}/staging/run_date={run_date}/attempt={uuid4().hex}")
 
-    def publish(name: str, report: _Report) -> None:
+    def publish(name: str, report: Report) -> None:
         entry = f"{folder}/run_log/run_date={run_date}/report={name}"
-        target = f"{folder}/{name}/run_date={run_date}"
-        if exists(spark, entry):
-            return
-        rows = spark.read.parquet(target) if exists(spark, target) else report.job(spark, tables, output=target)
-        publish_folder(rows.agg(F.count("*").alias("row_count"), report.headline.alias("headline")), entry)
+        if not exists(spark, entry):
+            publish_folder(report.publish(spark, tables, f"{folder}/{name}/run_date={run_date}"), entry)
 
-    concurrently(spark, *(partial(publish, name, report) for name, report in _reports(as_of, staging).items()))
+    concurrently(spark, *(partial(publish, name, report) for name, report in reports.items()))
     return read_run_log(spark, folder).where(F.col("run_date") == run_date)
