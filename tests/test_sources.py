@@ -16,7 +16,7 @@ from docketry.sources.schemas import SchemaMismatch
 from docketry.sources.scratch import materialize, shared_folder, temporary_folder
 from docketry.sources.sinks import store
 from tests.awkward import TEXTS
-from tests.support import assert_rows, at, frame, source
+from tests.support import assert_rows, at, frame, settings, source
 
 
 def test_a_source_may_be_a_qualified_table(spark):
