@@ -39,7 +39,12 @@ from docketry.plans.filings.compliance import (
     violation_notices,
 )
 from docketry.plans.filings.names import entity_party_collated_match, party_name_fuzzy_match
-from docketry.plans.filings.report import deadline_report_csv_export, reserve_deadline_backfill, reserve_deadline_report
+from docketry.plans.filings.report import (
+    deadline_report_csv_export,
+    reserve_deadline_backfill,
+    reserve_deadline_report,
+    reserve_deadline_report_collated,
+)
 from docketry.plans.filings.staging import (
     enterprise_responsible_lists,
     stage_finance_heads,
@@ -55,8 +60,12 @@ from docketry.plans.organisation.hierarchy import org_path_audit, org_subtree_he
 from docketry.plans.organisation.people import multi_position_accounts, person_monthly_activity, staff_identity_clusters
 from docketry.plans.organisation.roles import inherited_role_holders, role_holder_pairs, vacant_roles
 from docketry.plans.publishing.lookups import document_link_catalog, report_period_calendar
+from docketry.plans.publishing.requests import publish_requested_reports
 from docketry.plans.publishing.run import report_run_publish
+from docketry.plans.quality.exclusions import report_exclusion_trace
 from docketry.plans.quality.links import source_reference_audit
+from docketry.plans.quality.profile import source_column_profile
+from docketry.plans.quality.reconciliation import report_collation_reconciliation
 from docketry.plans.quality.validation import source_validation_quarantine
 from docketry.plans.status_log.load import status_log_incremental_load
 from docketry.plans.status_log.monthly import approx_busiest_documents, repeat_activation_documents
@@ -116,16 +125,21 @@ __all__ = [
     "productivity_backfill",
     "productivity_by_org_path",
     "productivity_lost_projects",
+    "publish_requested_reports",
     "repeat_activation_documents",
     "repeat_violators",
+    "report_collation_reconciliation",
+    "report_exclusion_trace",
     "report_period_calendar",
     "report_run_publish",
     "reserve_deadline_backfill",
     "reserve_deadline_report",
+    "reserve_deadline_report_collated",
     "resource_card_replica_merge",
     "resource_status_month_end",
     "role_holder_pairs",
     "signer_monthly_ranking",
+    "source_column_profile",
     "source_reference_audit",
     "source_validation_quarantine",
     "specialist_productivity_report",

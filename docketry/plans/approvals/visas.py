@@ -1,6 +1,6 @@
 """What the jobs over signatures have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.periods import month_of
@@ -9,9 +9,14 @@ PROJECT = "mostparentdocunid"
 SIGNER = "author_ln_edit"
 
 
+def is_first_level() -> Column:
+    """True for a signature of the first signing level."""
+    return F.col("currentlevel") == 1
+
+
 def first_level(visas: DataFrame) -> DataFrame:
     """The signatures of the first signing level, which are the ones that count as a specialist's work."""
-    return visas.where(F.col("currentlevel") == 1)
+    return visas.where(is_first_level())
 
 
 def by_month(visas: DataFrame) -> DataFrame:
