@@ -57,6 +57,25 @@ def _split(members: DataFrame, edits: int) -> DataFrame:
     )
 
 
+def _common_length(text: Column) -> Column:
+    """An aggregate: in how many leading characters all texts agree, which the first and the last of them tell."""
+    agrees = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(agrees, False), False) - 1).cast("int")
+
+
+def _without_common_ends(members: DataFrame) -> DataFrame:
+    """Take off what all texts of a bucket begin and end with, which changes no distance among them."""
+    rest, shortest = F.col("rest"), F.min(F.length("rest"))
+    head = F.least(_common_length(rest), shortest)
+    tail = F.least(_common_length(F.reverse(rest)), shortest - head)
+    ends = members.groupBy("bucket").agg(head.alias("head"), (head + tail).alias("removed"))
+    shortened = {
+        "rest": F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("removed")),
+        "target_length": F.col("target_length") - F.col("removed"),
+    }
+    return spread_join(members, ends, ["bucket"]).withColumns(shortened).select(*members.columns)
+
+
 def _candidate_keys(members: DataFrame, edits: int) -> DataFrame:
     """Fingerprints of query and target texts that ended up in one uncrowded bucket."""
     settled = []
@@ -71,6 +90,7 @@ def _candidate_keys(members: DataFrame, edits: int) -> DataFrame:
         if buckets.where("crowded").isEmpty():
             break
         members = spread_join(members, buckets.where("crowded"), ["bucket"], "left_semi", probe=members)
+        members = _without_common_ends(members)
     members = materialize(reduce(DataFrame.unionByName, settled).select("bucket", "is_query", "text_key", "rest"))
 
     def side(name: str, rows: DataFrame) -> DataFrame:
