@@ -1,13 +1,35 @@
 """Reachability and connected components, in a number of passes that is logarithmic in the graph's depth.
 
-Every pass ends in a scratch table that replaces the last, so plans stay short and a lost executor costs one pass.
+Every pass ends in a scratch table, so plans stay short and a lost executor costs one pass at most. A table that a later
+pass supersedes is removed at once.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.skew import spread_join
-from docketry.sources.scratch import successive_tables
+from docketry.sources.catalog import read_folders
+from docketry.sources.scratch import scratch_folder, successive_tables
+
+# A search doubles its stride after so many passes.
+PASSES_PER_STRIDE = 12
+
+
+def _single_hops(edges: DataFrame) -> DataFrame:
+    return edges.toDF("source", "target").dropna().distinct().withColumn("hops", F.lit(1))
+
+
+def _continued(paths: DataFrame, length: int, steps: DataFrame) -> DataFrame:
+    """The paths of exactly ``length`` hops, each continued by every step from its end."""
+    first_legs = paths.where(F.col("hops") == length).select("source", F.col("target").alias("via"))
+    second_legs = steps.select(F.col("source").alias("via"), "target", (F.col("hops") + length).alias("hops"))
+    return spread_join(first_legs, second_legs, ["via"], probe=first_legs).drop("via")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -18,17 +40,32 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     one, so in a tree no pair is produced twice.
     """
     keep = successive_tables()
-    paths = keep(edges.toDF("source", "target").dropna().distinct().withColumn("hops", F.lit(1)))
-    covered = 1
-    while not (longest := paths.where(F.col("hops") == covered)).isEmpty():
-        first_legs = longest.select("source", F.col("target").alias("via"))
-        second_legs = paths.select(F.col("source").alias("via"), "target", (F.col("hops") + covered).alias("hops"))
-        longer = spread_join(second_legs, first_legs, ["via"], probe=second_legs).drop("via")
-        paths = keep(paths.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        covered *= 2
+    paths, covered = keep(_single_hops(edges)), 1
+    while not paths.where(F.col("hops") == covered).isEmpty():
+        paths, covered = keep(_shortest(paths.union(_continued(paths, covered, paths)))), 2 * covered
     return paths
 
 
+def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """``source``, ``target`` and the fewest ``hops`` to each node from those at which a source starts, at 0 hops.
+
+    This is a breadth-first search in which each pass writes only the pairs that it finds, so a shallow graph costs
+    no more room than the result. The longer the search runs, the more hops a pass takes at once.
+    """
+    spark, folder, keep = edges.sparkSession, scratch_folder(edges.sparkSession), successive_tables()
+    steps, stride, covered = keep(_single_hops(edges)), 1, 0
+    found = _single_hops(starts).withColumn("hops", F.lit(0))
+    for passes in count(1):
+        found.write.parquet(f"{folder}/{passes}")
+        known = read_folders(spark, [f"{folder}/{number + 1}" for number in range(passes)], found.schema)
+        if known.where(F.col("hops") == covered).isEmpty():
+            return known
+        if passes % PASSES_PER_STRIDE == 0:
+            steps, stride = keep(_shortest(steps.union(_continued(steps, stride, steps)))), 2 * stride
+        found = _shortest(_continued(known, covered, steps)).join(known, ["source", "target"], "left_anti")
+        covered += stride
+
+
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest")).toDF(node, "lowest")
 

@@ -4,53 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.text import first_match, is_blank, is_filled, path_depth, path_prefix
-from docketry.operators.graph import shortest_paths
 from docketry.operators.skew import spread_join
+from docketry.operators.subtrees import Subtrees
 from docketry.plans.organisation.structure import POSITION, UNIT, is_active, is_kind
 from docketry.sources.catalog import Sources, read_source
 
 
-def _subtrees(units: DataFrame) -> DataFrame:
-    """Each unit with every ``member`` below it and the ``hops`` down to it, and with itself at 0 hops."""
-    ids = units.select("unid").distinct()
-    links = units.select(F.col("parentdocunid").alias("parent"), "unid")
-    links = spread_join(links, ids.toDF("parent"), ["parent"], "left_semi")
-    below = shortest_paths(links).toDF("unid", "member", "hops")
-    return below.unionByName(ids.withColumns({"member": F.col("unid"), "hops": F.lit(0)}))
-
-
-def _headcounts(subtrees: DataFrame, positions: DataFrame) -> DataFrame:
-    """The distinct staff numbers in each subtree.
-
-    Most people work in one unit, so they are counted there and only the counts travel up the hierarchy.
-    People with positions in several units travel up one by one, so that no subtree counts them twice.
-    """
-    posts = positions.select("stfuid", F.col("parentdocunid").alias("member")).dropna().distinct()
-    shared = posts.groupBy("stfuid").count().where(F.col("count") > 1).select("stfuid", F.col("stfuid").alias("shared"))
-    staff = spread_join(posts, shared, ["stfuid"], "left").groupBy("member", "shared").count()
-    people = F.when(F.isnull("shared"), F.sum("count")).otherwise(1)
-    per_subtree = spread_join(staff, subtrees, ["member"]).groupBy("unid", "shared").agg(people.alias("people"))
-    return per_subtree.groupBy("unid").agg(F.sum("people").alias("headcount"))
-
-
 def org_subtree_headcount(spark: SparkSession, sources: Sources) -> DataFrame:
     """Give each unit the size, height and distinct staff of its subtree, and tell whether it lies on a cycle.
 
     Copies of a unit may give it several parents. Every unit below counts once, however it is reached.
     """
     structure = read_source(spark, sources, "org_structure")
-    subtrees = _subtrees(structure.where(is_kind(UNIT) & is_filled("unid")))
-    is_other = F.col("member") != F.col("unid")
-    closes_cycle = ~is_other & (F.col("hops") > 0)
-    shapes = subtrees.groupBy("unid").agg(
-        F.count_if(is_other).alias("subunits"),
-        F.max(F.when(is_other, F.col("hops")).otherwise(0)).alias("height"),
-        F.bool_or(closes_cycle).alias("in_cycle"),
+    units = structure.where(is_kind(UNIT) & is_filled("unid")).select("parentdocunid", "unid")
+    ids = units.select("unid").distinct()
+    links = spread_join(units, ids.toDF("parentdocunid"), ["parentdocunid"], "left_semi", probe=units)
+    subtrees = Subtrees.of(ids, links)
+    posts = structure.where(is_active(POSITION) & is_filled("stfuid")).select("parentdocunid", "stfuid")
+    figures = subtrees.shapes().join(subtrees.distinct_counts(posts), "node", "left").fillna(0, "distinct_values")
+    return figures.select("node", "others", "height", "distinct_values", "in_cycle").toDF(
+        "unid", "subunits", "height", "headcount", "in_cycle"
     )
-    staffed = structure.where(is_active(POSITION) & is_filled("stfuid"))
-    headcounts = _headcounts(subtrees.where(~closes_cycle), staffed)
-    units = shapes.join(headcounts, "unid", "left").fillna(0, "headcount")
-    return units.select("unid", "subunits", "height", "headcount", "in_cycle")
 
 
 def org_path_audit(spark: SparkSession, sources: Sources) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.text import is_filled
-from docketry.operators.graph import shortest_paths
+from docketry.operators.graph import reachable
 from docketry.operators.skew import spread_join
 from docketry.plans.organisation.structure import (
     ACCOUNT,
@@ -54,11 +54,6 @@ def inherited_role_holders(spark: SparkSession, sources: Sources) -> DataFrame:
         "matrixunid",
     )
     listings = materialize(listed_roles(listers.where(is_filled("lister")), active_roles(structure)))
-    direct = listings.where(~F.col("is_role")).select(F.col("lister").alias(ACCOUNT), "role_unid")
-
-    # Routes are worked out among the roles alone, once, and not again for each of a role's holders.
-    included = shortest_paths(listings.where("is_role").select("lister", "role_unid"))
-    inherited = spread_join(direct, included.withColumnRenamed("source", "role_unid"), ["role_unid"], probe=direct)
-    routes = inherited.select(ACCOUNT, F.col("target").alias("role_unid"), (F.col("hops") + 1).alias("hops"))
-    routes = routes.unionByName(direct.withColumn("hops", F.lit(1)))
-    return routes.groupBy(ACCOUNT, "role_unid").agg(F.min("hops").alias("hops"))
+    direct, included = (listings.where(F.col("is_role") == of_role).drop("is_role") for of_role in (False, True))
+    held = reachable(direct, included).toDF(ACCOUNT, "role_unid", "hops")
+    return held.withColumn("hops", F.col("hops") + 1)

@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from docketry.operators.graph import connected_components, shortest_paths
+from docketry.operators import graph
+from docketry.operators.graph import connected_components, reachable, shortest_paths
+from docketry.operators.subtrees import Subtrees
 from docketry.sources import scratch
 from tests.support import assert_rows, frame
 
@@ -67,3 +69,28 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch, operator, rows):
     assert operator(frame(spark, "a int, b int", shuffled_chain(300))).count() == rows
     assert len(passes) <= 12
     assert [folder for folder in passes if Path(folder).exists()] == passes[-1:]
+
+
+def test_a_search_with_growing_strides_finds_the_fewest_hops(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PASSES_PER_STRIDE", 2)
+    edges, starts = [*pairwise(range(30)), (3, 9), (29, 0)], [(-1, 0), (-1, 20), (-2, 5), (-3, 99)]
+    found = reachable(frame(spark, "a int, b int", starts), frame(spark, "a int, b int", edges))
+    assert_rows(found, [(start, node, hops - 1) for start, node, hops in distances(edges + starts) if start < 0])
+
+
+def test_subtrees_above_and_below_a_hub_are_summed_up_without_their_pairs(spark):
+    draw, hub, nodes = random.Random(1), 0, range(610)
+    edges = [(draw.choice([hub, draw.randrange(node)]), node) for node in range(1, 400)]
+    edges += [(node, hub) for node in range(300, 600)] + [(7, 150), (150, 90), (450, 90), (451, 450)]
+    edges += [(600, 601), (601, 602), (602, 600), (602, 603), (601, 90), (604, 604)]
+    values = [(draw.choice(nodes), draw.randrange(500)) for _ in range(600)]
+    below = {node: {} for node in nodes}
+    for node, member, hops in distances(edges):
+        below[node][member] = hops
+
+    subtrees = Subtrees.of(frame(spark, "n int", zip(nodes)), frame(spark, "a int, b int", edges))
+    whole = {node: members | {node: 0} for node, members in below.items()}
+    assert_rows(subtrees.shapes(), [(n, len(whole[n]) - 1, max(whole[n].values()), n in below[n]) for n in nodes])
+    counts = {node: len({value for member, value in values if member in whole[node]}) for node in nodes}
+    assert_rows(subtrees.distinct_counts(frame(spark, "n int, v int", values)), [c for c in counts.items() if c[1]])
+    assert 30 * (subtrees.patches.count() + subtrees.reached.count()) < sum(map(len, whole.values()))
