@@ -54,6 +54,9 @@ def test_collated_figures_are_the_exact_ones_of_extracts_with_one_spelling(spark
         return draw.choice([text, text, text, text, text.lower(), text.upper()]) + padding
 
     def uniformly(column, text):
+        # Composed values fold as a whole: an entity without a name is its legal form and a space.
+        if column == "jur_person_name" and fold(text) in ("ООО", "АО"):
+            return fold(text) + " "
         is_piece = column in ("server_name", "dbreplicaid", "initiator_fio", "initiator_path")
         return text.upper() if is_piece else usual.get(fold(text), fold(text))
 
