@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType
 
 from docketry.functions.literals import array_literal
 from docketry.session import shuffle_partitions
-from docketry.sources.locations import file_size
+from docketry.sources.locations import file_count, file_size
 
 # Rows from so few files and bytes would not overload one task, and are not worth a probe.
 UNPROBED_FILES = 16
@@ -35,8 +35,8 @@ def fingerprint(keys: Sequence[str]) -> Column:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    return 0 < len(files) <= UNPROBED_FILES and sum(file_size(rows.sparkSession, f) for f in files) <= UNPROBED_BYTES
+    has_few_files = 0 < file_count(rows) <= UNPROBED_FILES
+    return has_few_files and sum(file_size(rows.sparkSession, file) for file in rows.inputFiles()) <= UNPROBED_BYTES
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.sources.locations import file_count
 from docketry.sources.scratch import scratch_folder
 
 # Up to so many keys go into a scan's filter. More are left to the join that follows it.
@@ -23,7 +24,7 @@ def stored_by_key(rows: DataFrame, key: str) -> DataFrame:
 
 def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least those rows of ``stored`` whose ``key`` occurs in ``wanted``, skipping what the files' indexes can."""
-    if not stored.inputFiles():
+    if not file_count(stored):
         return stored
     values = wanted.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
     return stored if len(values) > MAX_PUSHED_KEYS else stored.where(F.col(key).isin([value for (value,) in values]))

@@ -3,7 +3,7 @@
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TABLE_PREFIX = "table:"
 
@@ -39,6 +39,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved) and system.getFileStatus(resolved).isDirectory()
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a frame reads. ``DataFrame.inputFiles`` would fetch every name with a call of its own."""
+    return len(rows._jdf.inputFiles())
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes of a file that ``DataFrame.inputFiles`` names."""
     system, resolved = _resolve(spark, unquote(uri))

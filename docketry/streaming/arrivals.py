@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.sources.catalog import Sources, locate, read_source
-from docketry.sources.locations import is_folder, partition_values, table_name
+from docketry.sources.locations import file_count, is_folder, partition_values, table_name
 from docketry.sources.schemas import declared_schema
 from docketry.sources.sinks import publish_folder
 
@@ -50,11 +50,11 @@ def as_stream(spark: SparkSession, sources: Sources, name: str, batches: int, co
     """
     rows, location = read_source(spark, sources, name), locate(sources, name)
     if isinstance(location, str):
-        table, step = table_name(location), _files_per_batch(len(rows.inputFiles()), batches)
+        table, step = table_name(location), _files_per_batch(file_count(rows), batches)
         if table and spark.catalog.getTable(table).tableType in ("MANAGED", "EXTERNAL"):
             return spark.readStream.option("maxFilesPerTrigger", step).table(table).select(*rows.columns)
         if not table and is_folder(spark, location):
             return follow_folder(spark, location, name, step)
     copy = _copy_new_rows(rows, f"{copies}/{name}", batches)
-    step = _files_per_batch(len(copy.inputFiles()), batches)
+    step = _files_per_batch(file_count(copy), batches)
     return follow_folder(spark, f"{copies}/{name}", name, step, recursiveFileLookup=True)
