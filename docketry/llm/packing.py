@@ -18,6 +18,7 @@ from docketry.llm.batches import binary_array, bounds_of, list_array, map_groups
 from docketry.llm.documents import texts_of
 from docketry.llm.tokenizing import ENCODE_BYTES, END_ID, read_definition, worker_encoder
 from docketry.operators.skew import HotKeys
+from docketry.session import shuffle_partitions
 
 SEQUENCES = """
     sequence_id bigint, n_tokens bigint, ids binary,
@@ -141,5 +142,7 @@ def pack_documents(
     # Only the partition tells apart the repeats of a row that is hot.
     hot = HotKeys.find(rows, ["doc_id"])
     salt = F.when(hot.is_hot, F.spark_partition_id()) if hot else F.lit(None)
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", salt), F.lit(groups))
-    return map_groups(rows.withColumn("group", group), ["group"], pack_group, SEQUENCES)
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text", salt), F.lit(groups)).cast("int")
+    # Groups are equally large and few to a task, so they are dealt in turn; hashing would load the tasks unevenly.
+    tasks = min(groups, shuffle_partitions(documents.sparkSession))
+    return map_groups(rows.withColumn("group", group).repartitionById(tasks, "group"), ["group"], pack_group, SEQUENCES)
