@@ -24,7 +24,7 @@ def approval_signer_lists(spark: SparkSession, sources: Sources) -> DataFrame:
         visas = visas.join(F.broadcast(real), PROJECT, "left").where(F.col("is_real") | ~by_project.is_cut)
     entry = with_detail("author_fio", F.col("currentlevel").cast("string"))
     sheets = by_project.concat(visas, entry, LIST_SEPARATOR, distinct=True)
-    return spread_join(approvals, sheets, [PROJECT], "left").select(
+    return spread_join(approvals, sheets, [PROJECT], "left", probe=approvals).select(
         F.col("id").alias("approval_id"), F.coalesce("members", F.lit(0)).alias("visas"), F.col("text").alias("signers")
     )
 

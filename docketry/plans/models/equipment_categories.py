@@ -63,7 +63,7 @@ def equipment_category_suggestions(
     # Many items share their clues, so each set of clues is classified once.
     clue_sets = scored.select("clues_key", "clues").distinct()
     suggestions = _classify(clue_sets, _learn(examples, sizes, total or 1))
-    suggested = spread_join(scored.drop("clues"), suggestions, ["clues_key"], "left").drop("clues_key")
+    suggested = spread_join(scored.drop("clues"), suggestions, ["clues_key"], "left", probe=scored).drop("clues_key")
     if commonest is None:
         return suggested
     return suggested.fillna({"suggested_category": commonest["category"], "confidence": commonest["size"] / total})

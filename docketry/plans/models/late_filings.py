@@ -39,7 +39,8 @@ def _party_history(filings: DataFrame, parties: DataFrame) -> DataFrame:
     """Per document and year, the outcomes in other years of all the parties that it names."""
     # A name is only ever compared, so its hash will do.
     named = parties.where(is_filled("jur_person_name")).select("parentdocunid", F.xxhash64("jur_person_name"))
-    mentions = spread_join(named.toDF("unid", "party").distinct(), _totals(filings, "unid"), ["unid"])
+    named = named.toDF("unid", "party")
+    mentions = spread_join(named.distinct(), _totals(filings, "unid"), ["unid"], probe=named)
     keys = ["party", "learning_year"]
     history = spread_join(mentions.select("unid", *keys), _in_other_years(mentions, "party"), keys, null_safe=True)
     return _totals(history, "unid")
@@ -52,10 +53,12 @@ def _features(filings: DataFrame, parties: DataFrame, miss_rate: float) -> DataF
         "author_record": (_AUTHOR, _in_other_years(filings.where(is_filled(_AUTHOR)), _AUTHOR)),
     }
     record = F.round((F.col("misses") + PRIOR_FILINGS * miss_rate) / (F.col("known") + PRIOR_FILINGS), 2)
+    featured = filings
     for feature, (key, history) in histories.items():
         keys = [key, "learning_year"]
         records = history.select(*keys, record.alias(feature))
-        filings = spread_join(filings, records, keys, "left", null_safe=True).fillna(miss_rate, feature)
+        featured = spread_join(featured, records, keys, "left", null_safe=True, probe=filings)
+    filings = featured.fillna(miss_rate, list(histories))
 
     time_runs_out = F.date_add(deadline_after("period_date"), 1).cast("timestamp_ntz")
     days_left = elapsed(F.col("created"), time_runs_out, timedelta(hours=12)) / 2
