@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -141,3 +142,24 @@ def stopping(module, function: str, when: Callable[..., bool]) -> Iterator[None]
 
     with patch.object(module, function, guarded):
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, losses: int = 5) -> Iterator[None]:
+    """Every second, make Spark forget the shuffle output written so far, as when a machine is lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host = environment.blockManager().blockManagerId().host()
+    finished = threading.Event()
+
+    def lose() -> None:
+        for _ in range(losses):
+            if not finished.wait(1):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -1,35 +1,9 @@
 """Salted joins, sliced windows and row numbers come out the same when stages have to be run again."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from docketry import jobs
-from tests.support import NO_BROADCAST, assert_matches_sql, settings
-
-LOSSES = 5
-
-
-@contextmanager
-def losing_shuffles(spark):
-    """Every second, make Spark forget the shuffle output written so far, as when a machine is lost."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    host = environment.blockManager().blockManagerId().host()
-    finished = threading.Event()
-
-    def lose() -> None:
-        for _ in range(LOSSES):
-            if not finished.wait(1):
-                environment.mapOutputTracker().removeOutputsOnHost(host)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
+from tests.support import NO_BROADCAST, assert_matches_sql, losing_shuffles, settings
 
 
 @pytest.mark.parametrize("name", ["status_event_register", "specialist_productivity_report", "access_update_backfill"])
