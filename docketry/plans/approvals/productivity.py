@@ -175,13 +175,13 @@ def productivity_lost_projects(
     approvals = read_source(spark, sources, "approval").where(in_months("statconfirmdate", months) & is_meant)
     index = read_source(spark, sources, "approval_index").distinct().withColumn("indexed", F.lit(True))
     not_indexed, misspelled = F.isnull("indexed"), ~F.col("type_project").isin(*rules.document_types)
-    projects = approvals.join(index, "id", "left").groupBy(F.col("unid").alias(PROJECT))
+    projects = approvals.join(index, "id", "left").groupBy(rules.key("unid").alias(PROJECT))
     faults = projects.agg(
         F.bool_or(not_indexed).alias("not_indexed"),
         F.bool_or(misspelled).alias("type_misspelled"),
         F.bool_and(not_indexed | misspelled).alias("is_lost"),
     )
-    visas = first_level(read_source(spark, sources, "visa")).select("id", PROJECT, SIGNER)
+    visas = rules.keyed(first_level(read_source(spark, sources, "visa")).select("id", PROJECT, SIGNER), PROJECT, SIGNER)
     desk = desk_positions(spark, sources, rules).select(SIGNER).distinct()
     signed = spread_join(visas, desk, [SIGNER], "left_semi", probe=visas).groupBy(PROJECT)
     lost = faults.where("is_lost").join(signed.agg(F.count_distinct("id").alias("visas")), PROJECT)
