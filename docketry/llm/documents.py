@@ -1,6 +1,6 @@
 """Small steps that all operators on documents share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,7 +10,21 @@ def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), *others)
 
 
-def keep_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of ``documents``, with all its columns, for each ``doc_id`` in ``listed``."""
-    ids = listed.select(F.col("doc_id").alias("listed_id"))
-    return documents.join(ids, documents["doc_id"] == ids["listed_id"], "left_semi").dropDuplicates(["doc_id"])
+def first_rows(documents: DataFrame, *preferred: Column, **keys: Column) -> DataFrame:
+    """``doc_id``, any further ``keys``, and the first of the rows that have them as the struct ``document``.
+
+    Rows go by the ``preferred`` values and then by a hash of all their columns, so every run picks the same one.
+    Repeats are dropped before the shuffle.
+    """
+    document = F.struct("*")
+    order = F.struct(*preferred, F.xxhash64(document.cast("string")))
+    further = (key.alias(name) for name, key in keys.items())
+    rows = documents.select(F.col("doc_id").cast("bigint"), *further, order.alias("order"), document.alias("document"))
+    place = F.row_number().over(Window.partitionBy("doc_id", *keys).orderBy("order"))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("order", "place")
+
+
+def keep_listed(documents: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
+    """The first row of ``documents``, with all its columns, for each row of ``doc_id`` and ``keys`` in ``listed``."""
+    on = ["doc_id", *keys]
+    return first_rows(documents, **keys).join(listed.select(*on), on).select("document.*")

@@ -27,11 +27,14 @@ _SHARDS = "shard bigint, level_sizes array<bigint>, bits binary, digests array<b
 _LOOKED_UP = "digest binary, first_id bigint, group_size bigint, winner bigint"
 
 
+def _text_sha256() -> Column:
+    # A lone space is already normal, and not matching it spares one replacement per word.
+    return F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "), 256)
+
+
 def text_digests(documents: DataFrame) -> DataFrame:
     """The distinct pairs of a non-null ``doc_id`` and the SHA-256 ``digest`` of its normalised text."""
-    # A lone space is already normal, and not matching it spares one replacement per word.
-    normalised = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    digests = documents.select(F.col("doc_id").cast("bigint"), F.unhex(F.sha2(normalised, 256)).alias("digest"))
+    digests = documents.select(F.col("doc_id").cast("bigint"), F.unhex(_text_sha256()).alias("digest"))
     return digests.where(F.isnotnull("doc_id")).distinct()
 
 
@@ -135,5 +138,8 @@ def exact_duplicates(documents: DataFrame, history: DigestIndex | None = None) -
 
 
 def drop_exact_duplicates(documents: DataFrame, history: DigestIndex | None = None) -> DataFrame:
-    """One row for each id that ``exact_duplicates`` keeps, with all its columns."""
-    return keep_listed(documents, exact_duplicates(documents, history).where("kept"))
+    """One row for each text that ``exact_duplicates`` keeps, with all its columns.
+
+    An id that stands on several texts stays with just those that it wins.
+    """
+    return keep_listed(documents, exact_duplicates(documents, history).where("kept"), text_sha256=_text_sha256())

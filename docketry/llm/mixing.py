@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType
 
 from docketry.functions.literals import array_literal
 from docketry.llm.batches import bounds_of
+from docketry.llm.documents import first_rows
 from docketry.llm.totals import running_total
 
 # Weights are rounded down to so many parts of the whole; percentages, thirds, sevenths and ninths stay exact.
@@ -163,5 +164,5 @@ def mixing_schedule(
 def mix_sources(documents: DataFrame, weights: Weights, block_size: int = 8, **options) -> DataFrame:
     """The documents that ``mixing_schedule`` selects, with all their columns, sorted into the order of the mix."""
     chosen = mixing_schedule(documents, weights, block_size, **options).where("selected").select("doc_id", "position")
-    rows = documents.dropDuplicates(["doc_id"]).select("doc_id", F.struct("*").alias("document"))
+    rows = first_rows(documents, F.isnull("source"), F.col("source").cast("string"))
     return rows.join(chosen, "doc_id").orderBy("position").select("document.*")

@@ -43,6 +43,18 @@ def test_dropping_leaves_one_row_per_text_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id"), zip([-8, 1, 3, 4, 5, 6]))
 
 
+def test_an_id_on_several_texts_stays_with_those_that_it_wins(spark):
+    documents = corpus(spark, [(1, "a"), (2, "a"), (2, "b"), (2, "c"), (3, "c")])
+    assert_rows(drop_exact_duplicates(documents).select("doc_id", "text"), [(1, "a"), (2, "b"), (2, "c")])
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, "a", [("copy", number)], number) for number in range(20)]
+    columns = ", notes map<string, int>, `order.place` int"
+    forwards, backwards = (drop_exact_duplicates(corpus(spark, each, columns)).collect() for each in (rows, rows[::-1]))
+    assert len(forwards) == 1 and forwards == backwards
+
+
 def test_a_stored_history_wins_and_strangers_in_its_slots_are_not_mistaken(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(operator, "SHARD_DIGESTS", 16)
     history = text_digests(corpus(spark, [(5000 + number, f"text {number}") for number in range(200)]))

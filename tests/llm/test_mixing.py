@@ -70,6 +70,12 @@ def test_odd_rows(spark):
     assert {row[:2] for row in mixed} == {row for row in ODD_TEXTS if row[0] is not None}
 
 
+def test_an_id_in_several_sources_is_mixed_as_the_row_that_was_scheduled(spark):
+    rows = [(doc_id, f"from {source}", source) for doc_id in range(10) for source in (None, "b", "a")]
+    mixed = mix_sources(corpus(spark, rows, ", source string"), {"a": 1}, 1)
+    assert_rows(mixed.select("doc_id", "text"), [(doc_id, "from a") for doc_id in range(10)])
+
+
 def test_empty_tables_and_weights(spark):
     nothing = from_sources(spark, {})
     assert mix_sources(nothing, tempered_weights(nothing)).isEmpty()
