@@ -81,11 +81,22 @@ def _with_signature(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.append_column("signature", pa.array(smallest))
 
 
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows whose ids have the smallest hashes.
+
+    A top-k alone would send that many rows from every partition to one task, so first all go whose hashes are
+    beyond where about twice as many lie.
+    """
+    rows, draw = materialize(rows), F.xxhash64("doc_id")
+    highest = min((2 * size + 100) * 2**64 // max(rows.count(), 1), 2**64 - 1) - 2**63
+    return rows.where(draw <= highest).orderBy(draw, "doc_id").limit(size)
+
+
 def _examples(documents: DataFrame, labels: DataFrame, sample_size: int) -> DataFrame:
     """Labelled texts, with near copies thinned out: else every rare word of a much copied text would look toxic."""
     graded = labels.where(F.col("grade") >= 0).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     present = graded.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
+    sample = F.broadcast(_sample(present, sample_size))
     texts = texts_of(documents).join(sample, "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     signed = map_texts(texts, _with_signature, "doc_id bigint, grade int, text string, signature bigint")
     first = F.min(F.struct("doc_id", "grade", "text")).alias("first")

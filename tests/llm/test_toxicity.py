@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.ordinal import fit_ordinal
 from docketry.llm.queries import read_table
-from docketry.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from docketry.llm.toxicity import _sample, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, corpus, made_up_words
 from tests.support import assert_rows, frame
 
@@ -38,6 +38,12 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.12)
 
 
+@pytest.mark.parametrize("rows, size", [(0, 5), (3, 5), (50_000, 1), (50_000, 300)])
+def test_the_sample_is_the_rows_with_the_smallest_hashes(spark, rows, size):
+    ids = spark.range(rows).toDF("doc_id")
+    assert_rows(_sample(ids, size), ids.orderBy(F.xxhash64("doc_id")).take(size))
+
+
 def test_unseen_texts_and_endings_get_their_grade(spark, model):
     documents = corpus(spark, [(grade, text_of(grade, 5000 + grade, "ness").upper()) for grade in INSULTS])
     for row in score_toxicity(documents, model).collect():
