@@ -8,8 +8,10 @@
    forest, never its pairs.
 4. In a group of several blocks, documents that this leaves outside its largest class are verified against all its
    blocks. So no candidate is lost to the cut, and a huge group of close copies costs linear work.
+5. Where those *strays* fill many blocks, the group is first dealt anew by rare shingles, which also loses no link.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import sha256
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from docketry.llm.batches import map_groups, map_texts, row_lists
 from docketry.llm.components import LINKS, component_roots, smallest_reachable, with_component
 from docketry.llm.documents import keep_listed, texts_of
+from docketry.llm.rare_shingles import rare_shingle_groups
 from docketry.llm.shingles import shared_shingles, shingle_hashes
 from docketry.llm.sketches import Banding
 from docketry.operators.skew import spread_join
@@ -30,6 +33,12 @@ from docketry.sources.scratch import materialize
 # A document weighs its shingles and a fixed amount, so a block has about 3 MB of text or 1,024 documents at most.
 BLOCK_WEIGHT = 1 << 19
 DOCUMENT_WEIGHT = 1 << 9
+# Each block of strays costs a pass over its group. Beyond so many, counting the group's shingles is cheaper.
+DIRECT_STRAY_BLOCKS = 4
+
+# The bits of a block's kind. Two blocks can hold a new link only if they have both bits between them.
+_STRAY, _LEADS = 1, 2
+_BOTH, _KINDS = _STRAY | _LEADS, 4
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
 
@@ -78,21 +87,51 @@ def _within_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
     return spread_join(members, groups, ["anchor"]).select("doc_id", "anchor", F.explode(blocks).alias("tile"))
 
 
-def _across_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles of two blocks, in which the *strays* outside a group's largest class meet all of the group."""
-    members = materialize(with_component(members, "doc_id", roots))
-    classes = members.groupBy("anchor", "component_id").agg(F.sum("weight").alias("weight"))
+def _contested(members: DataFrame) -> DataFrame:
+    """For each group of several classes, its ``largest`` one and the number of ``blocks`` of each kind."""
+    weight, leads = F.col("weight"), F.col("leads").cast("int")
+    classes = members.groupBy("anchor", "component_id").agg(
+        F.sum(weight).alias("weight"),
+        F.sum(weight * (1 - leads)).alias("following"),
+        F.sum(weight * leads).alias("leading"),
+    )
+    largest = F.max(F.struct("weight", "component_id", "following", "leading"))
+    by_kind = (part for name in ("following", "leading") for part in (largest[name], F.sum(name) - largest[name]))
     groups = classes.groupBy("anchor").agg(
-        F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
-        _blocks(F.max("weight")).alias("settled"),
-        _blocks(F.sum("weight") - F.max("weight")).alias("strays"),
+        F.count("*").alias("classes"),
+        largest["component_id"].alias("largest"),
+        F.array(*map(_blocks, by_kind)).alias("blocks"),
     )
-    is_stray, blocks = F.col("component_id") != F.col("largest"), F.col("strays") + F.col("settled")
-    block = F.when(is_stray, _own_block("strays")).otherwise(F.col("strays") + _own_block("settled"))
-    partners = F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(F.col("strays")) - 1)
-    tiles = F.transform(partners, lambda partner: F.least(block, partner) * blocks + F.greatest(block, partner))
-    divided = spread_join(members, groups.where(F.col("strays") > 0), ["anchor"])
-    return divided.select("doc_id", "anchor", F.explode(tiles).alias("tile"))
+    return groups.where(F.col("classes") > 1)
+
+
+def _across_blocks(members: DataFrame, contested: DataFrame) -> DataFrame:
+    """Tiles of two blocks, one for each pair that has a stray and a leading document between them."""
+    is_stray, blocks = F.col("component_id") != F.col("largest"), F.col("blocks")
+    kind = is_stray.cast("int") * _STRAY + F.col("leads").cast("int") * _LEADS
+
+    def partners_of_kind(other: int) -> Column:
+        meets = (kind.bitwiseOR(other) == _BOTH) & (blocks[other] > 0)
+        return F.when(meets, F.sequence(F.lit(other), blocks[other] * _KINDS - 1, F.lit(_KINDS))).otherwise(F.array())
+
+    block = (_own_block(F.get(blocks, kind)) * _KINDS + kind).alias("block")
+    partner = F.explode(F.concat(*map(partners_of_kind, range(_KINDS)))).alias("partner")
+    meetings = spread_join(members, contested, ["anchor"], probe=members).select("doc_id", "anchor", block, partner)
+    return meetings.select("doc_id", "anchor", F.sort_array(F.array("block", "partner")).alias("tile"))
+
+
+def _stray_tiles(members: DataFrame, roots: DataFrame, texts: DataFrame, **similarity) -> Iterator[DataFrame]:
+    """The tiles that groups of several blocks still need after their blocks have given ``roots``."""
+    members = materialize(with_component(members, "doc_id", roots).withColumn("leads", F.lit(True)))
+    contested, is_crowded = materialize(_contested(members)), F.col("blocks")[_BOTH] > DIRECT_STRAY_BLOCKS
+    if not (direct := contested.where(~is_crowded)).isEmpty():
+        yield _across_blocks(members, direct)
+    if not (crowded := contested.where(is_crowded)).isEmpty():
+        crowd = spread_join(members, crowded.select("anchor"), ["anchor"], "left_semi", probe=members)
+        dealt = rare_shingle_groups(texts.join(crowd, "doc_id", "left_semi"), **similarity)
+        weighed = dealt.withColumn("weight", F.col("n_shingles") + DOCUMENT_WEIGHT)
+        regrouped = materialize(with_component(weighed, "doc_id", roots))
+        yield _across_blocks(regrouped, _contested(regrouped))
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -139,17 +178,14 @@ def near_duplicates(
         F.count("*").alias("size"), F.min("doc_id").alias("pivot"), _blocks(F.sum("weight")).alias("blocks")
     )
     groups = materialize(groups.where(F.col("size") > 1))
-    verified = partial(
-        _verified_links,
-        texts=materialize(rows.join(members, "doc_id", "left_semi").distinct()),
-        shingle_words=shingle_words,
-        threshold=Fraction(threshold).limit_denominator(1_000_000),
-    )
+    texts = materialize(rows.join(members, "doc_id", "left_semi").distinct())
+    similarity = {"shingle_words": shingle_words, "threshold": Fraction(threshold).limit_denominator(1_000_000)}
+    verified = partial(_verified_links, texts=texts, **similarity)
 
     roots = component_roots(verified(_within_blocks(members, groups)).union(copies))
     if not (divided := groups.where(F.col("blocks") > 1)).isEmpty():
-        undecided = members.join(divided, "anchor", "left_semi")
-        roots = component_roots(verified(_across_blocks(undecided, roots)).union(roots))
+        for tiles in _stray_tiles(members.join(divided, "anchor", "left_semi"), roots, texts, **similarity):
+            roots = component_roots(verified(tiles).union(roots))
     return with_component(sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")), "doc_id", roots)
 
 

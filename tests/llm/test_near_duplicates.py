@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -11,10 +12,11 @@ from docketry.llm import components
 from docketry.llm import near_duplicates as operator
 from docketry.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from docketry.llm.queries import near_duplicate_classes, read_table
+from docketry.llm.rare_shingles import rare_shingle_groups
 from docketry.llm.shingles import shared_shingles, shingle_hashes
 from docketry.llm.sketches import EMPTY, Banding, sketch_sets
 from tests.llm.support import ODD_TEXTS, classes, corpus, made_up_words, shingle_set
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def brute_force(rows, percent):
@@ -35,6 +37,15 @@ def edited(chance, words, edits):
     return words
 
 
+@pytest.fixture
+def placed(monkeypatch):
+    """The tiles of each verification, with blocks of up to 64 documents."""
+    monkeypatch.setattr(operator, "BLOCK_WEIGHT", 64 * operator.DOCUMENT_WEIGHT)
+    verify, tiles = operator._verified_links, []
+    monkeypatch.setattr(operator, "_verified_links", lambda rows, **rest: tiles.append(rows) or verify(rows, **rest))
+    return tiles
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(["a ", "A\n", "É ", "é\u00a0", "\x00", "longerthan8", "\t"])), min_size=1))
 def test_shingles_are_those_of_plain_python(parts):
@@ -76,7 +87,9 @@ def test_odd_rows_and_pairs_on_either_side_of_the_threshold(spark):
     assert_rows(near_duplicates(corpus(spark, rows), 0.85), expected)
 
 
-def test_no_link_is_lost_when_groups_are_cut_into_many_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("direct_stray_blocks", [0, 1000])
+def test_no_link_is_lost_when_groups_are_cut_into_many_blocks(spark, monkeypatch, direct_stray_blocks):
+    monkeypatch.setattr(operator, "DIRECT_STRAY_BLOCKS", direct_stray_blocks)
     monkeypatch.setattr(operator, "BLOCK_WEIGHT", 12 * operator.DOCUMENT_WEIGHT)
     monkeypatch.setattr(components, "LINKS_PER_TASK", 0)
     chance = random.Random(3)
@@ -88,10 +101,7 @@ def test_no_link_is_lost_when_groups_are_cut_into_many_blocks(spark, monkeypatch
     assert_rows(near_duplicates(corpus(spark, rows), 0.85), brute_force(rows, 85))
 
 
-def test_close_copies_and_boilerplate_cost_linear_work(spark, monkeypatch):
-    monkeypatch.setattr(operator, "BLOCK_WEIGHT", 64 * operator.DOCUMENT_WEIGHT)
-    verify, placed = operator._verified_links, []
-    monkeypatch.setattr(operator, "_verified_links", lambda rows, **rest: placed.append(rows) or verify(rows, **rest))
+def test_close_copies_and_boilerplate_cost_linear_work(spark, placed):
     chance = random.Random(4)
     original, passage = (" ".join(made_up_words(chance, size)) for size in (200, 60))
     rows = [(number, f"{original} {number}") for number in range(1000)]
@@ -101,10 +111,38 @@ def test_close_copies_and_boilerplate_cost_linear_work(spark, monkeypatch):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id"), zip([0, *range(1000, 3000)]))
-    within_blocks, across_blocks = placed
-    assert across_blocks.isEmpty() and within_blocks.where("doc_id >= 1000").isEmpty()
+    within_blocks, *across_blocks = placed
+    assert not across_blocks and within_blocks.where("doc_id >= 1000").isEmpty()
     assert within_blocks.groupBy("anchor", "tile").count().where("count > 80").isEmpty()
 
 
+def test_forms_that_resemble_each_other_without_linking_cost_linear_work(spark, placed):
+    chance = random.Random(5)
+    form = made_up_words(chance, 200)
+    rows = [(number, " ".join([*form, str(number)])) for number in range(500)]
+    rows += [(number, " ".join(form[:180] + made_up_words(chance, 20))) for number in range(500, 2000)]
+    rows += [(number + 1500, text + " again") for number, text in rows[500:520]]
+
+    result = near_duplicates(corpus(spark, rows), 0.85)
+    assert_rows(result.select("doc_id", "component_id"), enumerate([*[0] * 500, *range(500, 2000), *range(500, 520)]))
+    assert sum(tiles.count() for tiles in placed[1:]) < len(rows)
+
+
+def test_every_link_has_a_rare_shingle_group_that_its_smaller_text_leads(spark, full_probe):
+    chance = random.Random(6)
+    words = made_up_words(chance, 60)
+    parts = (words[chance.randrange(6) : chance.randrange(20, 60)] for _ in range(150))
+    rows = [(number % 140, " ".join(edited(chance, part, number % 2))) for number, part in enumerate(parts)]
+    rows += [(200, " ".join(words[-24:])), (201, " ".join(words[-21:])), (202, "short"), (203, "SHORT"), (204, "")]
+    members = rare_shingle_groups(frame(spark, "doc_id bigint, text string", rows), 5, Fraction(85, 100)).collect()
+    anchors = {doc_id: {row.anchor for row in members if row.doc_id == doc_id} for doc_id, _ in rows}
+    led = {doc_id: {row.anchor for row in members if row.doc_id == doc_id and row.leads} for doc_id, _ in rows}
+
+    by_size = sorted(((doc_id, shingle_set(text)) for doc_id, text in rows), key=lambda row: len(row[1]))
+    links = [(a, b) for (a, x), (b, y) in combinations(by_size, 2) if 100 * len(x & y) >= 85 * len(x | y)]
+    assert len(links) > 100 and {(201, 200), (202, 203)} <= set(links)
+    assert all(led[smaller] & anchors[larger] for smaller, larger in links) and not anchors[204]
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(corpus(spark, [])).isEmpty()
