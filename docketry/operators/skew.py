@@ -53,7 +53,9 @@ class HotKeys:
         if _is_small(rows):
             return None
         sample = rows.sample(PROBE_FRACTION, seed=0).select(fingerprint(keys).alias("key"))
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        # Without the filter, every partition would send its top keys, however rare they are.
+        frequent = sample.rollup("key").count().where(F.col("count") >= MIN_PROBE_HITS)
+        counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         piece = counts.pop(None, 0) / min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         enough = max(2 * piece, MIN_PROBE_HITS)
         pieces = {key: math.ceil(hits / piece) for key, hits in counts.items() if hits >= enough}
