@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from docketry.functions.literals import array_literal
-from docketry.operators.skew import spread_join
+from docketry.operators.skew import HotKeys, spread_join
 from docketry.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column ``name``, which runs from 1 without gaps in the given order.
-
-    The rows are sorted across partitions and numbered inside each, and the sizes of the earlier partitions
-    give the offsets. Sorting samples its bounds anew on every run, so the sorted rows are stored first. The
-    result reads from that table and is cheap to use several times.
-    """
+def _number_sorted(ordered: DataFrame, name: str) -> DataFrame:
     placed = {"_partition": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    stored = materialize(rows.orderBy(*order).withColumns(placed))
+    stored = materialize(ordered.withColumns(placed))
     partitions = sorted(stored.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 0)
     next_number = 1
@@ -30,6 +24,27 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return stored.withColumn(name, number).drop(*placed)
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which runs from 1 without gaps in the given order.
+
+    The rows are sorted across partitions and numbered inside each, and the sizes of the earlier partitions
+    give the offsets. Sorting samples its bounds anew on every run, so the sorted rows are stored first. The
+    result reads from that table and is cheap to use several times.
+    """
+    return _number_sorted(rows.orderBy(*order), name)
+
+
+def number_distinct_rows(rows: DataFrame, order: Sequence[str], key: str, name: str) -> DataFrame:
+    """``number_rows`` by ``order`` and then ``key``, where rows with one key are copies and count once.
+
+    Copies meet in the sort, so they need a shuffle of their own only if one row has enough to overload a task.
+    """
+    columns = [*order, key]
+    if HotKeys.find(rows, [key]):
+        return number_rows(rows.distinct(), columns, name)
+    return _number_sorted(rows.repartitionByRange(*columns).dropDuplicates(columns).sortWithinPartitions(columns), name)
+
+
 def with_place(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Add the column ``name``: 1 plus the number of rows with a higher score, so that ties share a place."""
     # The other columns break ties, which lets the sort split a score that most rows share.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.periods import elapsed
-from docketry.operators.numbering import number_rows
+from docketry.operators.numbering import number_distinct_rows
 from docketry.operators.ordering import Ordering, group_size, last_known, previous, row_number
 from docketry.plans.status_log.events import ACTIVATED, DOCUMENT, EVENT_TIME, PUT_IN_FORCE, complete_events
 from docketry.sources.catalog import Sources, read_source
@@ -20,7 +20,7 @@ def status_event_register(spark: SparkSession, sources: Sources) -> DataFrame:
     Events go by time, those without one first, then by id. Events without a document are numbered together.
     """
     log = read_source(spark, sources, "status_event").select("id", DOCUMENT, EVENT_TIME)
-    entries = number_rows(log.distinct(), [EVENT_TIME, "id"], "entry_no")
+    entries = number_distinct_rows(log, [EVENT_TIME], "id", "entry_no")
     by_document = Ordering.fit(entries, [DOCUMENT], ["entry_no"])
     register = by_document.annotate(entries, document_entry_no=row_number(), document_events=group_size())
     return register.withColumn("total_events", entries.agg(F.count("*")).scalar())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docketry.operators.numbering import number_rows, with_place
+from docketry.operators.numbering import number_distinct_rows, number_rows, with_place
 from docketry.operators.ordering import Ordering, following, group_size, last_known, previous, row_number
 from tests.support import assert_rows, at, frame, largest_partition_share, rows_of, settings
 
@@ -81,6 +81,16 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, events):
     assert_rows(numbered, [(*row, number) for number, row in enumerate(in_order, 1)])
 
 
+@pytest.mark.parametrize("key", ["id % 2000", "IF(id < 2000, id, 7)"])
+def test_copies_are_numbered_once_however_many_there_are(spark, full_probe, key):
+    rows = spark.range(5000).selectExpr(f"{key} AS id").withColumn("time", F.expr("NULLIF(id % 10, 0)"))
+    with settings(spark, MANY_PARTITIONS):
+        numbered = number_distinct_rows(rows, ["time"], "id", "number")
+    in_order = sorted(range(2000), key=lambda row_id: (row_id % 10, row_id))
+    assert len(numbered.inputFiles()) > 1
+    assert_rows(numbered, [(row_id, row_id % 10 or None, number) for number, row_id in enumerate(in_order, 1)])
+
+
 def test_ties_share_a_place_and_leave_a_gap(spark):
     scores = frame(spark, "name string, score int", [("a", 5), ("b", 9), (None, 5), ("d", 0), ("e", 9)])
     with settings(spark, MANY_PARTITIONS):
