@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.periods import month_of
 from docketry.functions.text import is_filled
 from docketry.operators.graph import connected_components
+from docketry.operators.ordering import Ordering
 from docketry.operators.skew import spread_join
 from docketry.plans.approvals.visas import SIGNER, first_level
 from docketry.plans.organisation.structure import ACCOUNT, POSITION, is_kind
@@ -24,11 +25,12 @@ def multi_position_accounts(spark: SparkSession, sources: Sources) -> DataFrame:
     per_path = structure.groupBy(ACCOUNT, "shortpath").agg(
         F.count("*").alias("structure_rows"), F.count_if(F.col("active") == "1").alias("active_rows")
     )
-    accounts = per_path.groupBy(ACCOUNT).agg(
-        F.sum("structure_rows").alias("structure_rows"),
-        F.sum("active_rows").alias("active_rows"),
-        F.sort_array(F.collect_list("shortpath")).alias("paths"),
-    )
+    # A widespread account's paths are sorted in slices, which one task then only puts end to end.
+    totals = [F.sum(name).alias(name) for name in ("structure_rows", "active_rows")]
+    sliced = per_path.withColumn("slice", Ordering.fit(structure, [ACCOUNT], ["shortpath"]).slice_no)
+    slices = sliced.groupBy(ACCOUNT, "slice").agg(*totals, F.sort_array(F.collect_list("shortpath")).alias("paths"))
+    paths = F.flatten(F.sort_array(F.collect_list(F.struct("slice", "paths")))["paths"])
+    accounts = slices.groupBy(ACCOUNT).agg(*totals, paths.alias("paths"))
     visas = first_level(read_source(spark, sources, "visa"))
     signed = visas.groupBy(F.col(SIGNER).alias(ACCOUNT)).agg(F.count("*").alias("visa_rows"))
     return (
