@@ -14,17 +14,20 @@ def first_rows(documents: DataFrame, *preferred: Column, **keys: Column) -> Data
     """``doc_id``, any further ``keys``, and the first of the rows that have them as the struct ``document``.
 
     Rows go by the ``preferred`` values and then by a hash of all their columns, so every run picks the same one.
-    Repeats are dropped before the shuffle.
+    Repeats are dropped before the shuffle. If no id is repeated there is nothing to pick, and the keys are left out.
     """
-    document = F.struct("*")
+    doc_id, document = F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*")
+    if documents.groupBy(doc_id).count().where(F.col("count") > 1).isEmpty():
+        return documents.select(doc_id, document.alias("document"))
     order = F.struct(*preferred, F.xxhash64(document.cast("string")))
     further = (key.alias(name) for name, key in keys.items())
-    rows = documents.select(F.col("doc_id").cast("bigint"), *further, order.alias("order"), document.alias("document"))
+    rows = documents.select(doc_id, *further, order.alias("order"), document.alias("document"))
     place = F.row_number().over(Window.partitionBy("doc_id", *keys).orderBy("order"))
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("order", "place")
 
 
 def keep_listed(documents: DataFrame, listed: DataFrame, **keys: Column) -> DataFrame:
     """The first row of ``documents``, with all its columns, for each row of ``doc_id`` and ``keys`` in ``listed``."""
-    on = ["doc_id", *keys]
-    return first_rows(documents, **keys).join(listed.select(*on), on).select("document.*")
+    rows = first_rows(documents, **keys)
+    on = rows.drop("document").columns
+    return rows.join(listed.select(*on), on).select("document.*")
