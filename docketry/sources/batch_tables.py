@@ -4,10 +4,16 @@ Each batch is one folder ``batch=<n>`` that appears in one rename, and committin
 nothing, so a batch that is replayed after a stop takes effect exactly once. A batch holds only what changed:
 writing it costs the same however large the table is. Keyed tables sort and index their files by the column that
 they are searched by, so looking up a small batch's keys reads little of them.
+
+To keep reading cheap, a keyed table folds its newest folders into one ``merged=<first>-<last>``, or into a
+``snapshot=<last>`` if the fold reaches back to the beginning. It takes in an older folder only once the newer ones
+rival it in size, so a trickle of small batches leaves a large table alone.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +22,21 @@ from pyspark.sql.types import StructType
 from docketry.operators.skew import spread_join
 from docketry.sources.catalog import read_folders
 from docketry.sources.keyed_files import key_options, narrowed
-from docketry.sources.locations import exists, partition_values
+from docketry.sources.locations import exists, folder_size, names_in
 from docketry.sources.sinks import publish_folder
 
-# Keyed tables are folded into a snapshot this often, which bounds how many batches a reader has to merge.
-BATCHES_PER_SNAPSHOT = 16
+# A reader of a keyed table has to merge so many folders at most.
+MAX_FOLDERS = 16
+# A fold takes in the next older folder unless that has over so many times the bytes of all newer ones.
+FOLD_RATIO = 2
+
+
+class _Stretch(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
 
 
 class AppendTable:
@@ -32,22 +48,29 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.names
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        numbers = sorted(map(int, partition_values(self.spark, self.folder, kind)))
-        return [number for number in numbers if before is None or number < before]
-
-    def _folders(self, before: int | None) -> list[str]:
-        return [f"{self.folder}/batch={number}" for number in self._numbers("batch", before)]
-
-    def _stored(self, before: int | None = None) -> DataFrame:
-        return read_folders(self.spark, self._folders(before), self.schema)
+    def _stretches(self, before: float = math.inf) -> list[_Stretch]:
+        """The fewest folders that hold every batch before the given one exactly once, newest first."""
+        found, chosen = [], []
+        for name in names_in(self.spark, self.folder):
+            kind, _, span = name.partition("=")
+            if kind in ("batch", "merged", "snapshot"):
+                numbers = [int(number) for number in span.split("-")]
+                found.append(_Stretch(0 if kind == "snapshot" else numbers[0], numbers[-1], f"{self.folder}/{name}"))
+        for stretch in sorted(found, key=lambda stretch: (-stretch.last, stretch.first)):
+            if stretch.last < before:
+                chosen.append(stretch)
+                before = stretch.first
+        return chosen
+
+    def _stored(self, stretches: Sequence[_Stretch]) -> DataFrame:
+        return read_folders(self.spark, [stretch.folder for stretch in stretches], self.schema)
 
     def _publish(self, rows: DataFrame, folder: str) -> None:
         publish_folder(rows, folder)
 
     def next_batch(self) -> int:
         """The lowest number above all committed batches."""
-        return max(self._numbers("batch"), default=-1) + 1
+        return max((stretch.last for stretch in self._stretches()), default=-1) + 1
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as this batch, unless it is stored already."""
@@ -57,7 +80,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._stored()
+        return self._stored(self._stretches())
 
 
 class KeyedTable(AppendTable, ABC):
@@ -76,24 +99,32 @@ class KeyedTable(AppendTable, ABC):
     def _merge(self, stored: DataFrame) -> DataFrame:
         """Reduce stored rows to at most one per key, keeping the stored columns."""
 
+    def _merge_changes(self, stored: DataFrame) -> DataFrame:
+        """``_merge`` for the later batches alone, whose rows have yet to meet those of the earlier ones."""
+        return self._merge(stored)
+
     def _publish(self, rows: DataFrame, folder: str) -> None:
         publish_folder(rows.sortWithinPartitions(self.sought), folder, **key_options(self.sought))
 
-    def _folders(self, before: int | None) -> list[str]:
-        snapshot = max(self._numbers("snapshot", before), default=None)
-        if snapshot is None:
-            return super()._folders(before)
-        later = (number for number in self._numbers("batch", before) if number > snapshot)
-        return [f"{self.folder}/snapshot={snapshot}", *(f"{self.folder}/batch={number}" for number in later)]
+    def _fold(self, stretches: Sequence[_Stretch]) -> None:
+        sizes = [folder_size(self.spark, stretch.folder) for stretch in stretches]
+        taken = len(stretches) - MAX_FOLDERS + 1
+        while taken < len(stretches) and sizes[taken] <= FOLD_RATIO * sum(sizes[:taken]):
+            taken += 1
+        stored, first, last = self._stored(stretches[:taken]), stretches[taken - 1].first, stretches[0].last
+        if taken == len(stretches):
+            self._publish(self._merge(stored), f"{self.folder}/snapshot={last}")
+        else:
+            self._publish(self._merge_changes(stored), f"{self.folder}/merged={first}-{last}")
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         super().commit(batch, rows)
-        if len(self._folders(before=batch + 1)) > BATCHES_PER_SNAPSHOT:
-            self._publish(self._merge(self._stored(before=batch + 1)), f"{self.folder}/snapshot={batch}")
+        if len(stretches := self._stretches(before=batch + 1)) > MAX_FOLDERS:
+            self._fold(stretches)
 
     def read(self) -> DataFrame:
         """One row per key."""
-        return self._merge(self._stored()).select(*self.columns)
+        return self._merge(self._stored(self._stretches())).select(*self.columns)
 
     def look_up(self, wanted: DataFrame, before: int, recent: Column | None = None) -> DataFrame:
         """The rows whose key columns occur in ``wanted``, as they were before a batch, even on its replay.
@@ -101,8 +132,8 @@ class KeyedTable(AppendTable, ABC):
         ``recent`` is a condition on time that lets the scan skip old files. If it holds for a stored row of
         a key, it must hold for the later ones.
         """
-        stored = self._stored(before) if recent is None else self._stored(before).where(recent)
-        stored = narrowed(stored, wanted, self.sought)
+        stored = self._stored(self._stretches(before))
+        stored = narrowed(stored if recent is None else stored.where(recent), wanted, self.sought)
         # A whole key has at most one stored row per batch, so only a part of a key can be hot.
         join = DataFrame.join if set(wanted.columns) == set(self.keys) else spread_join
         return self._merge(join(stored, wanted.distinct(), wanted.columns, "left_semi")).select(*self.columns)
@@ -117,9 +148,12 @@ class UpsertTable(KeyedTable):
         super().__init__(spark, folder, f"{schema}, {self.REMOVED} boolean, written_in bigint", keys, sought)
         self.columns = StructType.fromDDL(schema).names
 
-    def _merge(self, stored: DataFrame) -> DataFrame:
+    def _merge_changes(self, stored: DataFrame) -> DataFrame:
         latest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*self.values), "written_in").alias("latest"))
-        return latest.select(*self.keys, "latest.*").where(~F.col(self.REMOVED))
+        return latest.select(*self.keys, "latest.*")
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        return self._merge_changes(stored).where(~F.col(self.REMOVED))
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. A row with a true ``removed`` column deletes its key."""

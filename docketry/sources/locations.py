@@ -50,13 +50,21 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(resolved).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, resolved = _resolve(spark, folder)
+    return system.getContentSummary(resolved).getLength()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder, which need not exist."""
+    system, resolved = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(resolved)] if system.exists(resolved) else []
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders in a folder, which need not exist."""
-    system, resolved = _resolve(spark, folder)
-    if not system.exists(resolved):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(resolved))
-    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    return [name.removeprefix(f"{column}=") for name in names_in(spark, folder) if name.startswith(f"{column}=")]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -96,9 +96,9 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     assert table.next_batch() == 2
 
 
-@pytest.mark.parametrize("batches_per_snapshot", [2, 16])
-def test_upserts_replace_remove_and_revive(spark, tmp_path, monkeypatch, batches_per_snapshot):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
+@pytest.mark.parametrize("max_folders", [2, 16])
+def test_upserts_replace_remove_and_revive(spark, tmp_path, monkeypatch, max_folders):
+    monkeypatch.setattr(batch_tables, "MAX_FOLDERS", max_folders)
     table = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"])
     batches = [
         [("a", 1, False), ("b", 1, False), (None, 1, False)],
@@ -113,11 +113,11 @@ def test_upserts_replace_remove_and_revive(spark, tmp_path, monkeypatch, batches
     wanted = frame(spark, "key string", [("b",), ("c",), ("c",)])
     assert_rows(table.look_up(wanted, before=1), [("b", 1)])
     assert_rows(table.look_up(wanted, before=3), [("c", 3)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= batches_per_snapshot
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= max_folders
 
 
 def test_counters_that_return_to_zero_are_gone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(batch_tables, "MAX_FOLDERS", 2)
     table = CounterTable(spark, str(tmp_path), "key string, units bigint", ["key"])
     for number, rows in enumerate([[("a", 2), ("b", 1)], [("a", -1)], [("b", -1)], [("a", 5)]]):
         for _ in range(2):
@@ -125,6 +125,24 @@ def test_counters_that_return_to_zero_are_gone(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [("a", 6)])
 
 
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MAX_FOLDERS", 2)
+    table = UpsertTable(spark, str(tmp_path), "key bigint, value string", ["key"])
+    many = spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value")
+    table.commit(0, many)
+    for number, row in enumerate([(0, None, True), (1, None, True), (2, "new", False), (1, "back", False)], 1):
+        for _ in range(2):
+            table.commit(number, frame(spark, "key bigint, value string, removed boolean", [row]))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=0", "merged=1-4"}
+    assert_rows(table.read().where("key < 3"), [(1, "back"), (2, "new")])
+    assert_rows(table.look_up(spark.range(3).toDF("key"), before=4), [(2, "new")])
+
+    table.commit(table.next_batch(), many.where("key >= 3"))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=5"}
+    assert_rows(table.read().where("key < 3"), [(1, "back"), (2, "new")])
+    assert table.read().count() == 49_999
+
+
 def test_looking_up_a_few_keys_reads_little_of_a_large_table(spark, tmp_path):
     table = CounterTable(spark, str(tmp_path), "key string, units bigint", ["key"])
     table.commit(0, spark.range(500_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "id AS units"))

@@ -56,7 +56,7 @@ def test_a_stream_that_stops_inside_a_batch_resumes_without_loss_or_doubles(spar
 
 @pytest.mark.parametrize("name", ["stream_editor_sessions", "stream_unsigned_approvals", "stream_deadline_board"])
 def test_a_stream_goes_on_from_its_snapshots(spark, awkward, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(batch_tables, "MAX_FOLDERS", 2)
     assert_matches_sql(getattr(jobs, name)(spark, awkward, output=str(tmp_path), batches=5), name, awkward)
     assert list(tmp_path.glob("*/snapshot=*"))
 
