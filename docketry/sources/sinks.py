@@ -1,9 +1,10 @@
 """Writing a result so that readers see all of it or nothing."""
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from docketry.sources.locations import OwnFolder, exists, move, partition_values, table_name
 from docketry.sources.scratch import scratch_folder
@@ -12,20 +13,28 @@ from docketry.sources.scratch import scratch_folder
 STAGING = "_staging"
 
 
-def publish_folder(rows: DataFrame, folder: str, **write_options) -> None:
-    """Write beside ``folder``, which must not exist, and rename into place.
+@contextmanager
+def staged_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A path beside ``folder``, which must not exist, that is renamed to it if the ``with`` block succeeds.
 
-    ``write_options`` go to ``DataFrameWriter.save``; the format defaults to Parquet. Like a streaming
-    checkpoint, this needs a file system that renames folders atomically.
+    Like a streaming checkpoint, this needs a file system that renames folders atomically.
     """
-    spark = rows.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
     with OwnFolder(spark, posixpath.dirname(folder.rstrip("/")) or ".", STAGING) as staging:
-        rows.write.save(f"{staging}/rows", **{"format": "parquet", **write_options})
+        yield f"{staging}/rows"
         move(spark, f"{staging}/rows", folder)
 
 
+def publish_folder(rows: DataFrame, folder: str, **write_options) -> None:
+    """Write ``rows`` through a ``staged_folder``.
+
+    ``write_options`` go to ``DataFrameWriter.save``; the format defaults to Parquet.
+    """
+    with staged_folder(rows.sparkSession, folder) as staged:
+        rows.write.save(staged, **{"format": "parquet", **write_options})
+
+
 def publish_partitions(rows: DataFrame, folder: str, column: str, leaf: Callable[[str], str]) -> None:
     """Add a new folder ``folder/<column>=<value>/<leaf(value)>`` for each value in ``rows``, each in one rename.
 
