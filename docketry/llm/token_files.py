@@ -2,6 +2,7 @@
 
 ORC stores the ids with integer run-length encoding, which also packs them to the bits that they need. Stripes can be
 read in parallel, and row indexes and Bloom filters on ``doc_id`` let a reader skip to the documents that it wants.
+A small manifest beside the files has the number of ids in each, so a document's place is known without the others.
 """
 
 import os
@@ -14,10 +15,16 @@ from pyspark.sql import functions as F
 from docketry.llm.batches import Batches, list_array, map_batches, text_slices
 from docketry.llm.documents import texts_of
 from docketry.llm.tokenizing import ENCODE_BYTES, END_ID, read_definition, worker_encoder
-from docketry.llm.totals import SHARD_COLUMNS, count_through, with_total_before
-from docketry.sources.sinks import publish_folder
+from docketry.llm.totals import SHARD_COLUMNS, SHARD_TOTALS, count_through, shard_totals, with_total_before
+from docketry.sources.sinks import staged_folder
 
 FILE_SCHEMA = f"doc_id bigint, n_tokens bigint, ids array<int>, {SHARD_COLUMNS}"
+# The underscore hides it from readers of the folder.
+MANIFEST = "_manifest/shards"
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(FILE_SCHEMA).orc(folder)
 
 
 def write_token_files(
@@ -45,7 +52,9 @@ def write_token_files(
             )
 
     # Texts are sorted, not ids: they are smaller, and sampling for the sort would encode everything twice.
-    ordered = texts_of(documents).orderBy("doc_id", F.xxhash64("text"))
+    # The partition that a row comes from lets the sort split a great many repeats of it.
+    texts = texts_of(documents, F.spark_partition_id().alias("origin"))
+    ordered = texts.orderBy("doc_id", F.xxhash64("text"), "origin").drop("origin")
     options = {
         "orc.stripe.size": stripe_bytes,
         "orc.rows.between.memory.checks": index_stride,
@@ -55,7 +64,9 @@ def write_token_files(
         "orc.bloom.filter.fpp": 0.01,
     }
     rows = map_batches(ordered, lambda batches: count_through(encoded(batches), "n_tokens"), FILE_SCHEMA)
-    publish_folder(rows, folder, format="orc", compression="zstd", **options)
+    with staged_folder(rows.sparkSession, folder) as staged:
+        rows.write.options(**options).orc(staged, compression="zstd")
+        shard_totals(_files(rows.sparkSession, staged), "n_tokens").write.orc(f"{staged}/{MANIFEST}")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,4 +74,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Filters on ``doc_id`` reach the files' indexes, and the ids are read only if they are selected.
     """
-    return with_total_before(spark.read.schema(FILE_SCHEMA).orc(folder), "n_tokens", "start")
+    manifest = spark.read.schema(SHARD_TOTALS).orc(f"{folder}/{MANIFEST}")
+    return with_total_before(_files(spark, folder), manifest, "start")

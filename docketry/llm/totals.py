@@ -14,6 +14,7 @@ from docketry.llm.batches import Batches, bounds_of, map_batches
 from docketry.sources.scratch import materialize
 
 SHARD_COLUMNS = "shard int, shard_offset bigint"
+SHARD_TOTALS = "shard int, total bigint"
 
 
 def count_through(batches: Iterable[pa.RecordBatch], amount: str) -> Batches:
@@ -26,9 +27,14 @@ def count_through(batches: Iterable[pa.RecordBatch], amount: str) -> Batches:
         yield batch.append_column("shard_offset", pa.array(offsets[:-1]))
 
 
-def with_total_before(stored: DataFrame, amount: str, name: str) -> DataFrame:
-    """Turn the stored ``SHARD_COLUMNS`` into the column ``name``, the sum of ``amount`` over all earlier rows."""
-    sums = dict(stored.groupBy("shard").agg(F.sum(amount)).collect())
+def shard_totals(stored: DataFrame, amount: str) -> DataFrame:
+    """``SHARD_TOTALS``: one row for each task that wrote rows, with its sum of ``amount``."""
+    return stored.groupBy("shard").agg(F.sum(amount).alias("total"))
+
+
+def with_total_before(stored: DataFrame, totals: DataFrame, name: str) -> DataFrame:
+    """Turn the stored ``SHARD_COLUMNS`` and the shards' ``totals`` into ``name``, the sum over all earlier rows."""
+    sums = dict(totals.collect())
     starts = bounds_of([sums.get(shard, 0) for shard in range(max(sums, default=0))]).tolist()
     total = F.get(array_literal(starts, LongType()), "shard") + F.col("shard_offset")
     return stored.withColumn(name, total).drop("shard", "shard_offset")
@@ -37,5 +43,5 @@ def with_total_before(stored: DataFrame, amount: str, name: str) -> DataFrame:
 def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
     """Add the column ``name``, the sum of the non-null whole ``amount`` over the rows before in ``order``."""
     schema = f"{rows.schema.toDDL()}, {SHARD_COLUMNS}"
-    counted = map_batches(rows.orderBy(*order), lambda batches: count_through(batches, amount), schema)
-    return with_total_before(materialize(counted), amount, name)
+    counted = materialize(map_batches(rows.orderBy(*order), lambda batches: count_through(batches, amount), schema))
+    return with_total_before(counted, shard_totals(counted, amount), name)

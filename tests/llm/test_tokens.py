@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -21,6 +22,7 @@ from docketry.llm.token_files import read_token_files, write_token_files
 from docketry.llm.tokenizing import Encoder, read_definition
 from tests.llm.support import ODD_TEXTS, corpus
 from tests.support import assert_rows, executed_plan
+from tests.support import settings as spark_settings
 
 # Made-up fragments that meet the tokenizers' patterns at their edges.
 FRAGMENTS = [*" .,'\n\t\r!1é\u0301\u00a0\u0085\u2003\u3000\u1680\x1c—ΣİK日😀", "  ", "the", "s", "'ll", "<|endoftext|>"]
@@ -130,6 +132,31 @@ def test_token_files_are_sorted_indexed_orc_that_other_readers_open(spark, token
         write_token_files(corpus(spark, []), tokenizers / FILE_TOKENIZER, str(folder))
 
 
+def test_one_document_is_found_without_reading_the_others(spark, tokenizers, tmp_path):
+    documents = spark.range(0, 80_000, 2).selectExpr("id AS doc_id", "'a' AS text")
+    whole, part = tmp_path / "whole", tmp_path / "part"
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        write_token_files(documents, tokenizers / FILE_TOKENIZER, str(whole))
+        *earlier, _ = sorted(path.name for path in whole.glob("*.orc"))
+        shutil.copytree(whole, part, ignore=shutil.ignore_patterns(*earlier))
+        tokens = read_token_files(spark, str(part))
+        # An odd id lies within the bounds of a stride, so only the Bloom filter can rule it out.
+        for doc_id, expected, most_rows_read in [(79_000, [(79_000,)], 1000), (79_001, [], 0)]:
+            found = tokens.where(f"doc_id = {doc_id}").select("start")
+            assert_rows(found, expected)
+            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert earlier and scan.metrics().apply("numOutputRows").value() <= most_rows_read
+
+
+def test_a_much_repeated_row_is_written_by_several_tasks(spark, tokenizers, tmp_path):
+    documents = spark.range(8000, numPartitions=8).selectExpr("id * (id % 2) AS doc_id", "'a' AS text")
+    folder = tmp_path / "tokens"
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        write_token_files(documents, tokenizers / FILE_TOKENIZER, str(folder))
+    assert max(orc.ORCFile(path).nrows for path in folder.glob("*.orc")) < 2400
+    assert_rows(read_token_files(spark, str(folder)).select("start"), zip(range(0, 16_000, 2)))
+
+
 def test_empty_tables(spark, tokenizers, tmp_path):
     assert pack_documents(corpus(spark, []), tokenizers / PACKING_TOKENIZER).isEmpty()
     write_token_files(corpus(spark, []), tokenizers / FILE_TOKENIZER, str(tmp_path / "tokens"))
