@@ -3,16 +3,24 @@
 Each stage takes the session, the documents that the stage before it kept and the folder of input tables. All but the
 last return documents with their columns unchanged. Every result is written as Parquet and read again, so a lost
 executor costs part of one stage at most.
+
+``run`` reports how the documents were packed. ``publish``, which is also what this file does as a program, keeps the
+sequences themselves for training, and can be resumed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.llm.exact_duplicates import drop_exact_duplicates
 from docketry.llm.mixing import mix_sources, tempered_weights
 from docketry.llm.near_duplicates import drop_near_duplicates
-from docketry.llm.queries import packed_pieces, read_table, toxicity_model
+from docketry.llm.queries import packed_pieces, read_table, toxicity_model, training_sequences
 from docketry.llm.toxicity import drop_toxic
+from docketry.session import build_session
+from docketry.sources.locations import child, exists
 from docketry.sources.scratch import materialize
+from docketry.sources.sinks import publish_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +63,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Write the training sequences with their ids to ``output/sequences``, and return them.
+
+    The documents that each earlier stage kept stay beside them, in a folder with the stage's name. A folder appears
+    whole or not at all, and a stage that has one is not run again. So a stopped run goes on where it was, and other
+    input needs another ``output``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        if not exists(spark, kept := child(output, name)):
+            publish_folder(stage(spark, docs, sf_dir), kept)
+        docs = spark.read.parquet(kept)
+    if not exists(spark, sequences := child(output, "sequences")):
+        publish_folder(training_sequences(docs), sequences)
+    return spark.read.parquet(sequences)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    with build_session() as session:
+        print(publish(session, arguments.tables, arguments.output).count(), "sequences")

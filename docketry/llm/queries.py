@@ -95,9 +95,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), language, "score", "spans")
 
 
+def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 4,096 ids."""
+    return pack_documents(documents, _tokenizer_file(PACKING_TOKENIZER, tokenizers), 4096)
+
+
 def packed_pieces(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4,096 ids, and list each piece with a checksum of its ids in the sequence."""
-    sequences = pack_documents(documents, _tokenizer_file(PACKING_TOKENIZER, tokenizers), 4096)
+    """List each piece of the ``training_sequences`` with a checksum of its ids there."""
+    sequences = training_sequences(documents, tokenizers)
     ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids_crc32", F.crc32(ids))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -1,12 +1,15 @@
 import re
 from itertools import combinations, pairwise
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from docketry.llm.queries import read_table
+from docketry.llm.queries import PACKING_TOKENIZER, read_table
 from tests.llm.support import ODD_TEXTS, shingle_set, with_clashes
-from tests.support import frame
+from tests.support import Stopped, frame, stopping
 
 
 def test_each_stage_does_its_part_on_what_the_last_kept(spark, sample, tmp_path, monkeypatch):
@@ -33,3 +36,30 @@ def test_each_stage_does_its_part_on_what_the_last_kept(spark, sample, tmp_path,
     sets = [shingles for shingles in map(shingle_set, unlike.values()) if shingles]
     assert all(9 * len(one & other) < 4 * (len(one) + len(other)) for one, other in combinations(sets, 2))
     assert {piece.doc_id for piece in pieces.collect()} == set(mixed)
+
+
+def test_a_stopped_run_resumes_and_its_sequences_hold_the_kept_texts(spark, data_root, tokenizers, tmp_path):
+    tables, output = str(data_root / "sf0.001"), str(tmp_path)
+    with stopping(corpus_pipeline, "drop_near_duplicates", lambda *_: True), pytest.raises(Stopped):
+        corpus_pipeline.publish(spark, tables, output)
+    assert {path.name for path in tmp_path.iterdir()} == {"toxicity", "exact_dedup"}
+    with stopping(corpus_pipeline, "toxicity_model", lambda *_: True):
+        sequences = corpus_pipeline.publish(spark, tables, output).collect()
+
+    pieces = {
+        (piece.doc_id, piece.start): np.frombuffer(sequence.ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        for sequence in sequences
+        for piece in sequence.pieces
+    }
+    read_back = {}
+    for (doc_id, _), ids in sorted(pieces.items()):
+        read_back.setdefault(doc_id, []).extend(ids)
+    encode = Tokenizer.from_file(str(tokenizers / PACKING_TOKENIZER)).encode
+    kept = spark.read.parquet(f"{output}/mixing").collect()
+    assert kept and read_back == {row.doc_id: [*encode(row.text, add_special_tokens=False).ids, 2] for row in kept}
+
+
+def test_empty_tables_pass_through_every_stage(spark, sample, tmp_path):
+    for name in ("documents", "labels"):
+        read_table(spark, sample, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
