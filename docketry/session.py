@@ -17,6 +17,10 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application has one session. With a class loader of its own, compiling generated code looks up classes by RPC.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Loops and streams repeat their plans, and one pass can have more than the 100 classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
