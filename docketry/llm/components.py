@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.batches import Batches, map_batches
 from docketry.operators.graph import connected_components
+from docketry.operators.skew import spread_join
 from docketry.sources.scratch import materialize
 
 LINKS = "node bigint, root bigint"
@@ -35,12 +36,33 @@ def _contract(batches: Batches) -> Batches:
         yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
+def _roots_of_few(links: DataFrame) -> DataFrame:
+    return map_batches(links.coalesce(1), _contract, LINKS)
+
+
+def _roots_of_many(links: DataFrame) -> DataFrame:
+    """Keep the *leaves*, the ids with just one neighbour that is also smaller, out of the passes over the cluster.
+
+    Links come as spanning forests, so most duplicates are leaves, and a leaf has the root of its neighbour.
+    """
+    neighbours = links.union(links.select("root", "node")).groupBy("node")
+    extremes = neighbours.agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
+    is_leaf = (F.col("lowest") == F.col("highest")) & (F.col("lowest") < F.col("node"))
+    leaves = materialize(extremes.where(is_leaf).drop("highest"))
+    inner = materialize(spread_join(links, leaves.select("node"), ["node"], "left_anti").distinct())
+    roots = connected_components(inner) if inner.count() > LINKS_PER_TASK else materialize(_roots_of_few(inner))
+    attached = spread_join(leaves, roots.toDF("lowest", "root"), ["lowest"], "left", probe=leaves)
+    return attached.select("node", F.coalesce("root", "lowest").alias("root")).union(roots)
+
+
 def component_roots(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest id of its component, for each linked id that is not a root."""
-    links = materialize(links.toDF("node", "root").where(F.col("node") != F.col("root")))
-    if links.count() > LINKS_PER_TASK:
-        return connected_components(links)
-    return materialize(map_batches(links.coalesce(1), _contract, LINKS))
+    """``node`` and ``root``, the smallest id of its component, for each linked id that is not a root.
+
+    ``links`` has two columns and no direction. Links of an id with itself or with null are ignored.
+    """
+    links = links.toDF("one", "other").where(F.col("one") != F.col("other"))
+    links = materialize(links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")))
+    return materialize(_roots_of_many(links) if links.count() > LINKS_PER_TASK else _roots_of_few(links))
 
 
 def with_component(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
