@@ -5,7 +5,7 @@ nothing, so a batch that is replayed after a stop takes effect exactly once. A b
 writing it costs the same however large the table is. Keyed tables sort and index their files by the column that
 they are searched by, so looking up a small batch's keys reads little of them.
 
-To keep reading cheap, a keyed table folds its newest folders into one ``merged=<first>-<last>``, or into a
+To keep reading cheap, a keyed table folds its newest folders into one ``merged=<first>_<last>``, or into a
 ``snapshot=<last>`` if the fold reaches back to the beginning. It takes in an older folder only once the newer ones
 rival it in size, so a trickle of small batches leaves a large table alone.
 """
@@ -32,9 +32,9 @@ FOLD_RATIO = 2
 
 
 class _Stretch(NamedTuple):
-    """A folder that holds the batches from ``first`` to ``last``."""
+    """A folder that holds the batches from ``first`` to ``last``. Batch numbers may be negative."""
 
-    first: int
+    first: float
     last: int
     folder: str
 
@@ -54,8 +54,9 @@ class AppendTable:
         for name in names_in(self.spark, self.folder):
             kind, _, span = name.partition("=")
             if kind in ("batch", "merged", "snapshot"):
-                numbers = [int(number) for number in span.split("-")]
-                found.append(_Stretch(0 if kind == "snapshot" else numbers[0], numbers[-1], f"{self.folder}/{name}"))
+                numbers = [int(number) for number in span.split("_")]
+                first = -math.inf if kind == "snapshot" else numbers[0]
+                found.append(_Stretch(first, numbers[-1], f"{self.folder}/{name}"))
         for stretch in sorted(found, key=lambda stretch: (-stretch.last, stretch.first)):
             if stretch.last < before:
                 chosen.append(stretch)
@@ -115,7 +116,7 @@ class KeyedTable(AppendTable, ABC):
         if taken == len(stretches):
             self._publish(self._merge(stored), f"{self.folder}/snapshot={last}")
         else:
-            self._publish(self._merge_changes(stored), f"{self.folder}/merged={first}-{last}")
+            self._publish(self._merge_changes(stored), f"{self.folder}/merged={first}_{last}")
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         super().commit(batch, rows)

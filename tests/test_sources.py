@@ -125,6 +125,15 @@ def test_counters_that_return_to_zero_are_gone(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [("a", 6)])
 
 
+def test_a_snapshot_covers_a_batch_with_a_negative_number(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MAX_FOLDERS", 2)
+    table = CounterTable(spark, str(tmp_path), "key string, units bigint", ["key"])
+    for number in (-1, 0, 1):
+        table.commit(number, frame(spark, "key string, units bigint", [("a", 1)]))
+    assert (tmp_path / "snapshot=1").exists()
+    assert_rows(table.read(), [("a", 3)])
+
+
 def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "MAX_FOLDERS", 2)
     table = UpsertTable(spark, str(tmp_path), "key bigint, value string", ["key"])
@@ -133,7 +142,7 @@ def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_pat
     for number, row in enumerate([(0, None, True), (1, None, True), (2, "new", False), (1, "back", False)], 1):
         for _ in range(2):
             table.commit(number, frame(spark, "key bigint, value string, removed boolean", [row]))
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=0", "merged=1-4"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=0", "merged=1_4"}
     assert_rows(table.read().where("key < 3"), [(1, "back"), (2, "new")])
     assert_rows(table.look_up(spark.range(3).toDF("key"), before=4), [(2, "new")])
 
