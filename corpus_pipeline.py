@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.llm.exact_duplicates import drop_exact_duplicates
-from docketry.llm.mixing import mix_sources, tempered_weights
+from docketry.llm.mixing import mix_sources, tempered_weight_table
 from docketry.llm.near_duplicates import drop_near_duplicates
 from docketry.llm.queries import packed_pieces, read_table, toxicity_model, training_sequences
 from docketry.llm.toxicity import drop_toxic
@@ -40,7 +40,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, weighted by the square root of their size, until one runs out."""
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_weight_table(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,76 +2,98 @@
 
 This is proportionate-fair scheduling (Baruah et al., Algorithmica 1996). Block j of a source of weight w is released
 at slot floor(j / w) and due before slot ceil((j + 1) / w), and each slot takes the released block that is due first.
-With whole-number weights the order repeats, so it is worked out for one period and each row computes its own slot.
+Weights and blocks are both tables, so every source has its own target and bound, however many there are.
 """
 
 import heapq
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
 
-from docketry.functions.literals import array_literal
-from docketry.llm.batches import bounds_of
 from docketry.llm.documents import first_rows
+from docketry.llm.slots import assign_slots
 from docketry.llm.totals import running_total
+from docketry.operators.numbering import number_rows
+from docketry.operators.skew import spread_join
+from docketry.session import shuffle_partitions
+from docketry.sources.scratch import materialize
 
-# Weights are rounded down to so many parts of the whole; percentages, thirds, sevenths and ninths stay exact.
-MAX_PERIOD = 50_400
+# Weights become whole numbers, the largest about this size; percentages, thirds, sevenths and ninths stay exact.
+WEIGHT_PARTS = 50_400 << 32
+# A source's blocks are listed in runs of this length, which spreads a large source over tasks.
+BLOCKS_PER_RUN = 256
 
-# Weights by source. The key None stands for all sources that are not named, the null source among them.
-Weights = Mapping[str | None, float]
+# Weights by source, as a mapping or as a table of ``source`` and ``weight``. None, or null, stands for all sources
+# that are not named, the null source among them.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def _sizes(documents: DataFrame, size: Column | None) -> DataFrame:
     amount = F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("bigint")
-    rows = documents.select("doc_id", F.col("source").cast("string"), amount.alias("size"))
-    return rows.where(F.isnotnull("doc_id"))
+    rows = documents.select("doc_id", F.col("source").cast("string"), amount.alias("size")).where(F.isnotnull("doc_id"))
+    return rows.groupBy("doc_id").agg(F.min("source").alias("source"), F.max("size").alias("size"))
+
+
+def tempered_weight_table(
+    documents: DataFrame, temperature: float = 2.0, *, max_boost: float = 2.0, size: Column | None = None
+) -> DataFrame:
+    """Each ``source``, its ``share`` and a ``weight`` in proportion to share ** (1 / ``temperature``).
+
+    This evens the sources out. None gets more than ``max_boost`` times its share, so a small one cannot end the mix
+    early.
+    """
+    if temperature <= 0 or max_boost < 1:
+        raise ValueError("temperature must be positive, and max_boost at least 1")
+    sources = materialize(_sizes(documents, size).groupBy("source").agg(F.sum("size").alias("size")))
+    # Different whole sizes number less than the square root of twice their sum.
+    counts = dict(sorted(sources.groupBy("size").count().collect()))
+    total, power = sum(amount * count for amount, count in counts.items()) or 1, 1 / temperature
+
+    # The most boosted sources reach the limit first, and what they cannot take is shared among the others.
+    amounts = sorted(counts, key=lambda amount: amount ** (1 - power))
+    wishes_left = list(accumulate(counts[amount] * amount**power for amount in reversed(amounts)))
+    free, scale = 1.0, 0.0
+    for amount in amounts:
+        scale, limit = free / wishes_left.pop(), max_boost * amount / total
+        if scale * amount**power <= limit:
+            break
+        free -= counts[amount] * limit
+    share = F.col("size") / total
+    weight = F.least(scale * F.pow("size", power), max_boost * share)
+    return sources.select("source", share.alias("share"), weight.alias("weight"))
 
 
 def tempered_weights(
-    documents: DataFrame,
-    temperature: float = 2.0,
-    *,
-    max_boost: float = 2.0,
-    min_share: float = 0.001,
-    size: Column | None = None,
+    documents: DataFrame, temperature: float = 2.0, *, min_share: float = 0.0, **options
 ) -> dict[str | None, float]:
-    """Weights that even the sources out: in proportion to share ** (1 / ``temperature``).
+    """The ``tempered_weight_table`` as a mapping, to read or adjust by hand.
 
-    No source gets more than ``max_boost`` times its share, so a small one cannot end the mix early. Sources below
-    ``min_share`` are pooled under None with the null source, which also bounds the number of weights.
+    To shorten it, the weights of the sources below ``min_share`` can be added to the null source's under None.
     """
-    if temperature <= 0 or max_boost < 1 or min_share <= 0:
-        raise ValueError("temperature and min_share must be positive, and max_boost at least 1")
-    rows = _sizes(documents, size)
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    named = rows.where(F.isnotnull("source")).groupBy("source").agg(F.sum("size").alias("size"))
-    sizes = dict(sorted(named.where(F.col("size") >= min_share * total).collect()))
-    if rest := total - sum(sizes.values()):
-        sizes[None] = rest
-
-    wishes = {source: amount ** (1 / temperature) for source, amount in sizes.items()}
-    weights, free = {}, 1.0
-    for source in sorted(sizes, key=lambda source: sizes[source] / wishes[source]):
-        weights[source] = min(free * wishes[source] / sum(wishes.values()), max_boost * sizes[source] / total)
-        free -= weights[source]
-        del wishes[source]
-    return weights
-
-
-def _quotas(weights: Weights) -> dict[str | None, int]:
-    """Blocks per period for each source, in the order that breaks ties: by name, the pool last."""
-    weights = {None: 0, **weights}
-    if not all(0 <= weight < math.inf for weight in weights.values()):
+    table = tempered_weight_table(documents, temperature, **options)
+    return dict(table.groupBy(F.when(F.col("share") >= min_share, F.col("source"))).agg(F.sum("weight")).collect())
+
+
+def _streams(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``source``, its weight as a whole ``quota``, and the ``stream`` that breaks ties: by name, null last."""
+    if not isinstance(weights, DataFrame):
+        values = pa.array([float(weight) for weight in weights.values()], pa.float64())
+        weights = spark.createDataFrame(pa.table({"source": pa.array(list(weights), pa.string()), "weight": values}))
+    weight = F.col("weight").cast("double")
+    given = weights.select(F.col("source").cast("string"), weight).union(spark.sql("SELECT STRING(NULL), 0D"))
+    checked = F.when(weight >= 0, weight).otherwise(math.inf)
+    summed = given.groupBy("source").agg(F.sum(checked).alias("weight"))
+    streams = number_rows(summed, [F.asc_nulls_last("source")], "stream")
+    if not math.isfinite(largest := streams.agg(F.max("weight")).first()[0]):
         raise ValueError("weights must be finite and not negative")
-    total = sum(weights.values()) or 1
-    parts = {source: int(weight / total * MAX_PERIOD + 1e-6) for source, weight in weights.items()}
-    divisor = math.gcd(*parts.values()) or 1
-    return {source: parts[source] // divisor for source in [*sorted(parts.keys() - {None}), None]}
+    # Dividing by a power of two keeps the ratios of whole weights exact.
+    quota = F.rint(weight / 2.0 ** (math.frexp(largest)[1] - 1) * WEIGHT_PARTS).cast("bigint")
+    return streams.select("source", "stream", quota.alias("quota"))
 
 
 def fair_period(quotas: Sequence[int]) -> list[tuple[int, int, int, int]]:
@@ -93,6 +115,21 @@ def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _blocks(streams: DataFrame, whole: Decimal) -> DataFrame:
+    """The windows of each stream's ``supply`` of blocks and of the first that is ``lacking``, of ``whole`` quotas."""
+    block, quota, supply = F.col("block"), F.col("quota"), F.col("supply")
+    runs = streams.where(quota > 0).withColumn("run", F.explode(F.sequence(F.lit(0), supply, F.lit(BLOCKS_PER_RUN))))
+    runs = runs.repartition(shuffle_partitions(streams.sparkSession), "stream", "run")
+    blocks = runs.withColumn("block", F.explode(F.sequence("run", F.least(F.col("run") + BLOCKS_PER_RUN - 1, supply))))
+    return blocks.select(
+        "stream",
+        "block",
+        _quotient(block * F.lit(whole), quota).alias("release"),
+        _quotient((block + 1) * F.lit(whole) + quota - 1, quota).alias("deadline"),
+        (block == supply).alias("lacking"),
+    )
+
+
 def mixing_schedule(
     documents: DataFrame,
     weights: Weights,
@@ -110,51 +147,36 @@ def mixing_schedule(
     the mix, and ``weight`` is the source's after rounding. The mix ends at the first slot whose source has been
     through all its documents ``epochs`` times. Documents beyond that, and those of a source without weight (whose
     schedule is null), are not selected. Every document has one row, and one more for each selected repeat.
+    Past the end, sources that have run out take no more turns, and the other blocks keep their windows.
 
     Equal deadlines go to the source whose name sorts first. Rows without an id are left out, and rows that share
     one are one document, of the first of their sources.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be positive")
-    spark, by_source = documents.sparkSession, _quotas(weights)
-    names, quotas = list(by_source)[:-1], list(by_source.values())
-    period = fair_period(quotas)
+    streams = _streams(documents.sparkSession, weights)
+    unnamed, whole = streams.agg(F.max("stream"), F.sum(F.col("quota").cast("decimal(38)"))).first()
 
-    place = F.nullif(F.array_position(array_literal(names, StringType()), F.col("source")), F.lit(0))
-    rows = _sizes(documents, size).groupBy("doc_id").agg(F.min("source").alias("source"), F.max("size").alias("size"))
-    rows = rows.withColumn("stream", F.coalesce(place - 1, F.lit(len(names))).cast("int"))
+    sources = documents.select(F.col("source").cast("string"))
+    rows = spread_join(_sizes(documents, size), streams.drop("quota"), ["source"], "left", probe=sources)
+    rows = rows.fillna({"stream": unnamed})
     rows = running_total(rows, ["stream", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], "size", "before")
-    found = dict(rows.groupBy("stream").agg(F.sum("size")).collect())
-    totals = [found.get(stream, 0) for stream in range(len(quotas))]
-    supply = [-(-total * epochs // block_size) for total in totals]
-    unfilled = (
-        supply[stream] // quotas[stream] * len(period) + slot
-        for slot, (stream, phase, _, _) in enumerate(period)
-        if phase == supply[stream] % quotas[stream]
-    )
-    end = min(unfilled, default=0)
+    found = rows.groupBy("stream").agg(F.min("before").alias("start"), F.sum("size").alias("total"))
+    supply = _quotient(F.coalesce("total", F.lit(0)) * epochs + block_size - 1, block_size)
+    streams = materialize(streams.drop("source").join(found, "stream", "left").withColumn("supply", supply))
 
-    def of_stream(values: list[int]) -> Column:
-        return F.get(array_literal(values, LongType()), "stream")
+    turns = assign_slots(_blocks(streams, whole), ["stream", "block"])
+    end = turns.where("lacking").agg(F.min("slot")).first()[0] or 0
 
-    quota = F.nullif(of_stream(quotas), F.lit(0))
-    offset = F.col("before") - of_stream(bounds_of(totals).tolist()) + F.col("epoch") * of_stream(totals)
+    offset = F.col("before") - F.col("start") + F.col("epoch") * F.col("total")
+    rows = spread_join(rows, streams, ["stream"], probe=rows)
     rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    rows = rows.withColumn("block", _quotient(offset, block_size)).withColumn("phase", F.col("block") % quota)
-
-    # At most MAX_PERIOD rows.
-    fields = ("stream", "phase", "release", "deadline")
-    columns = {name: pa.array([entry[i] for entry in period], pa.int64()) for i, name in enumerate(fields)}
-    turns = spark.createDataFrame(pa.table({**columns, "slot": pa.array(range(len(period)), pa.int64())}))
-    period_start = _quotient(F.col("block"), quota) * len(period)
-    timed = rows.join(F.broadcast(turns), ["stream", "phase"], "left").withColumns(
-        {name: period_start + F.col(name) for name in ("release", "deadline", "slot")}
-    )
+    timed = rows.withColumn("block", _quotient(offset, block_size)).join(turns, ["stream", "block"], "left")
     selected = F.coalesce(F.col("slot") < end, F.lit(False))
     return timed.where(selected | (F.col("epoch") == 0)).select(
         "doc_id",
         "source",
-        (of_stream(quotas) / max(len(period), 1)).alias("weight"),
+        (F.col("quota") / float(whole or 1)).alias("weight"),
         *("epoch", "block", "release", "deadline", "slot"),
         (F.col("slot") * block_size + offset % block_size).alias("position"),
         selected.alias("selected"),

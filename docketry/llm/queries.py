@@ -18,7 +18,7 @@ from docketry.llm.exact_duplicates import exact_duplicates
 from docketry.llm.languages import fit_languages, identify_languages
 from docketry.llm.license_templates import FAMILY_NAMES, NOTICES
 from docketry.llm.licenses import scan_licenses
-from docketry.llm.mixing import mixing_schedule, tempered_weights
+from docketry.llm.mixing import mixing_schedule, tempered_weight_table
 from docketry.llm.near_duplicates import near_duplicates
 from docketry.llm.packing import pack_documents
 from docketry.llm.similar_vectors import similar_vectors
@@ -143,7 +143,7 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Schedule all documents into a mix that weighs sources by the square root of their size."""
     documents = read_table(spark, folder, "documents")
-    return mixing_schedule(documents, tempered_weights(documents))
+    return mixing_schedule(documents, tempered_weight_table(documents))
 
 
 def _checksums(batches: Batches) -> Batches:

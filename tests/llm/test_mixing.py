@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from docketry.llm.mixing import fair_period, mix_sources, mixing_schedule, tempered_weights
+from docketry.llm.queries import source_mix
 from tests.llm.support import ODD_TEXTS, corpus
 from tests.support import assert_rows
 
@@ -63,6 +64,20 @@ def test_tempered_weights_limit_the_boost_and_pool_tiny_sources(spark):
     assert weights == pytest.approx({"a": rest * 2 / 3, "b": rest / 3, "c": 8 / 2006, None: 4 / 2006})
 
 
+def test_every_source_of_a_long_tail_has_its_own_weight_and_windows(spark, tmp_path):
+    sizes = {"hot": 16_000, **{f"small {number}": 16 for number in range(2000)}}
+    from_sources(spark, sizes).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = source_mix(spark, str(tmp_path)).collect()
+    kept = Counter(row.source.split()[0] for row in rows if row.selected)
+    assert kept == {"small": 32_000, "hot": 512}
+    whole = sum(size**0.5 for size in sizes.values())
+    for row in rows:
+        weight = sizes[row.source] ** 0.5 / whole
+        assert abs(row.weight / weight - 1) < 1e-9 and row.release <= row.slot < row.deadline
+        assert row.slot * weight - row.block < 1 and row.block + 1 - (row.slot + 1) * weight < 1
+    assert sorted(row.position for row in rows if row.selected) == list(range(kept.total()))
+
+
 def test_odd_rows(spark):
     documents = corpus(spark, [(*row, "a" if row[0] in (1, 2, 3, 4) else None) for row in ODD_TEXTS], ", source string")
     mixed = mix_sources(documents, {"a": 1, None: 1}, 1).collect()
