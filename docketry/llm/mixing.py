@@ -23,7 +23,8 @@ from docketry.operators.skew import spread_join
 from docketry.session import shuffle_partitions
 from docketry.sources.scratch import materialize
 
-# Weights become whole numbers, the largest about this size; percentages, thirds, sevenths and ninths stay exact.
+# Weights become whole numbers, the largest about this size and each positive one at least 1. Percentages, thirds,
+# sevenths and ninths stay exact.
 WEIGHT_PARTS = 50_400 << 32
 # A source's blocks are listed in runs of this length, which spreads a large source over tasks.
 BLOCKS_PER_RUN = 256
@@ -92,7 +93,8 @@ def _streams(spark: SparkSession, weights: Weights) -> DataFrame:
     if not math.isfinite(largest := streams.agg(F.max("weight")).first()[0]):
         raise ValueError("weights must be finite and not negative")
     # Dividing by a power of two keeps the ratios of whole weights exact.
-    quota = F.rint(weight / 2.0 ** (math.frexp(largest)[1] - 1) * WEIGHT_PARTS).cast("bigint")
+    parts = F.rint(weight / 2.0 ** (math.frexp(largest)[1] - 1) * WEIGHT_PARTS).cast("bigint")
+    quota = F.when(weight > 0, F.greatest(parts, F.lit(1))).otherwise(0)
     return streams.select("source", "stream", quota.alias("quota"))
 
 
@@ -164,6 +166,9 @@ def mixing_schedule(
     found = rows.groupBy("stream").agg(F.min("before").alias("start"), F.sum("size").alias("total"))
     supply = _quotient(F.coalesce("total", F.lit(0)) * epochs + block_size - 1, block_size)
     streams = materialize(streams.drop("source").join(found, "stream", "left").withColumn("supply", supply))
+    horizon = F.try_divide((F.col("supply") + 1) * float(whole * block_size), F.col("quota"))
+    if not streams.where(horizon >= 2.0**62).isEmpty():
+        raise ValueError("a weight is too small for its source's positions to fit in 64 bits")
 
     turns = assign_slots(_blocks(streams, whole), ["stream", "block"])
     end = turns.where("lacking").agg(F.min("slot")).first()[0] or 0

@@ -78,6 +78,19 @@ def test_every_source_of_a_long_tail_has_its_own_weight_and_windows(spark, tmp_p
     assert sorted(row.position for row in rows if row.selected) == list(range(kept.total()))
 
 
+@pytest.mark.parametrize("weight", [200 / 15_000_000, 1e-30])
+def test_a_tiny_weight_is_still_scheduled(spark, weight):
+    schedule = mixing_schedule(from_sources(spark, {"hot": 50, "rare": 100}), {"hot": 1 - weight, "rare": weight})
+    rare = schedule.where("source = 'rare'").collect()
+    assert len(rare) == 100 and all(row.weight > 0 and row.release <= row.slot < row.deadline for row in rare)
+    assert rare[0].weight == pytest.approx(weight, rel=0, abs=1e-14)
+
+
+def test_positions_beyond_64_bits_are_refused(spark):
+    with pytest.raises(ValueError, match="too small"):
+        mixing_schedule(from_sources(spark, {"hot": 1, "rare": 1}), {"hot": 1, "rare": 1e-30}, size=F.lit(10**6))
+
+
 def test_odd_rows(spark):
     documents = corpus(spark, [(*row, "a" if row[0] in (1, 2, 3, 4) else None) for row in ODD_TEXTS], ", source string")
     mixed = mix_sources(documents, {"a": 1, None: 1}, 1).collect()
