@@ -15,13 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.operators.ordering import Ordering, row_number
+from docketry.operators.ordering import Ordering, following, previous, row_number
 
 OPEN, CLOSE = "<s>", "</s>"
 START, TEXT, MORE, END = "<|start|>", "<|text|>", "<|more|>", "<|end|>"
 
 _OPENER, _CONTROL_AHEAD = r"([<\[])", r"(?=\\*+(?:\||/?s>|/?INST\]))"
-_BLOCKS = "array<struct<role string, texts array<string>>>"
 _SPANS = "array<struct<start int, length int>>"
 
 
@@ -35,42 +34,38 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _OPENER + r"\\" + _CONTROL_AHEAD, "$1")
 
 
-def _merged(turns: Column) -> Column:
-    """Blocks of a role and the texts of its neighbouring turns."""
-
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        longer = F.struct(turn["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        new = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        extended = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(longer))
-        return F.when(last["role"] == turn["role"], extended).otherwise(F.concat(blocks, F.array(new)))
-
-    return F.aggregate(turns, F.array().cast(_BLOCKS), add)
-
+def _framed_turn(loss_roles: Sequence[str]) -> Column:
+    """A turn's text with the markers at its ``head`` and ``tail``, which depend on the turns before and after it."""
+    role, continues = escape(F.col("role")), F.col("before.role") == F.col("role")
+    heading = F.concat(F.when(F.isnull("before"), OPEN + START).otherwise(START), role, F.lit(TEXT))
+    tail = F.when(F.isnull("after"), END + CLOSE).when(F.col("after.role") != F.col("role"), END).otherwise("")
+    return F.struct(
+        "number",
+        F.when(continues, F.col("role")).alias("continued_role"),
+        F.when(continues, MORE).otherwise(heading).alias("head"),
+        escape(F.col("text")).alias("text"),
+        tail.alias("tail"),
+        F.col("role").isin(*loss_roles).alias("loss"),
+    )
 
-def _rendered(blocks: Column) -> Column:
-    def render(block: Column) -> Column:
-        return F.concat(F.lit(START), block["role"], F.lit(TEXT), F.array_join(block["texts"], MORE), F.lit(END))
 
-    return F.concat(F.lit(OPEN), F.array_join(F.transform(blocks, render), ""), F.lit(CLOSE))
+def _rendered(turns: Column) -> Column:
+    return F.array_join(F.transform(turns, lambda turn: F.concat(turn["head"], turn["text"], turn["tail"])), "")
 
 
-def _loss_mask(turns: Column, loss_roles: Sequence[str]) -> Column:
-    """Where the texts of the given roles lie in the rendered turns."""
+def _loss_mask(turns: Column) -> Column:
+    """Where the texts of the turns with ``loss`` lie in the rendered turns."""
 
-    def state(role: Column, end: Column, spans: Column) -> Column:
-        return F.struct(role.alias("role"), end.alias("end"), spans.alias("spans"))
+    def state(end: Column, spans: Column) -> Column:
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
     def advance(before: Column, turn: Column) -> Column:
-        heading = len(END + START + TEXT) + F.length(turn["role"])
-        start = before["end"] + F.when(before["role"] == turn["role"], len(MORE)).otherwise(heading)
-        span = F.array(F.struct(start.alias("start"), F.length(turn["text"]).alias("length")))
-        spans = F.when(turn["role"].isin(*loss_roles), F.concat(before["spans"], span)).otherwise(before["spans"])
-        return state(turn["role"], start + F.length(turn["text"]), spans)
+        start, length = before["end"] + F.length(turn["head"]), F.length(turn["text"])
+        span = F.array(F.struct(start.alias("start"), length.alias("length")))
+        spans = F.when(turn["loss"], F.concat(before["spans"], span)).otherwise(before["spans"])
+        return state(start + length + F.length(turn["tail"]), spans)
 
-    # The first heading has the opening before it where the others have the end of a block.
-    first = state(F.lit(None).cast("string"), F.lit(len(OPEN) - len(END)), F.array().cast(_SPANS))
-    return F.aggregate(turns, first, advance)["spans"]
+    return F.aggregate(turns, state(F.lit(0), F.array().cast(_SPANS)), advance)["spans"]
 
 
 def format_conversations(
@@ -78,9 +73,10 @@ def format_conversations(
 ) -> DataFrame:
     """``conv_id``, ``segment``, the ``formatted`` text and its ``loss_mask``, from ``conv_id, turn, role, text``.
 
-    The mask lists the ``start`` (in code points from 0) and ``length`` of each text of the ``loss_roles``. A
-    conversation of more than ``segment_turns`` turns continues in further segments, each well-formed, so that no
-    row and no task grows with a conversation.
+    A conversation of more than ``segment_turns`` turns continues in further segments, so that no row and no task
+    grows with a conversation. Joined in order, they are the text of the uncut conversation. A segment that starts
+    inside a block names that block's role as ``continued_role``. The mask lists the ``start`` (in code points from 0
+    of the segment) and ``length`` of each text of the ``loss_roles``.
 
     A null text or role is empty, null turn numbers come first, and equal ones are ordered by role and text.
     Repeated rows all stay, and the rows without ``conv_id`` form one conversation.
@@ -90,25 +86,31 @@ def format_conversations(
     rows = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     # Cut points go into the plan, and serve as well without their texts.
     ordering = Ordering.fit(rows.withColumn("text", F.lit("")), ["conv_id"], ["turn", "role", "text"])
-    numbered = ordering.annotate(rows, number=row_number())
-    turn = F.struct("number", escape(F.col("role")).alias("role"), escape(F.col("text")).alias("text"))
+    numbered = ordering.annotate(rows, number=row_number(), before=previous("role"), after=following("role"))
     segments = numbered.groupBy("conv_id", F.expr(f"(number - 1) div {segment_turns}").alias("segment"))
-    return segments.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
+    return segments.agg(F.sort_array(F.collect_list(_framed_turn(loss_roles))).alias("turns")).select(
         "conv_id",
         "segment",
-        _rendered(_merged(F.col("turns"))).alias("formatted"),
-        _loss_mask(F.col("turns"), loss_roles).alias("loss_mask"),
+        _rendered(F.col("turns")).alias("formatted"),
+        _loss_mask(F.col("turns")).alias("loss_mask"),
+        F.col("turns")[0]["continued_role"].alias("continued_role"),
     )
 
 
-def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted text, unmerged and unescaped."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn of a formatted text, unmerged and unescaped.
+
+    To read one segment without those before it, pass its ``continued_role``.
+    """
 
     def turns(block: Column) -> Column:
         role = unescape(F.substring_index(block, TEXT, 1))
         texts = F.split(F.substring_index(F.substring_index(block, TEXT, -1), END, 1), re.escape(MORE))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
 
+    if continued_role is not None:
+        headed = F.concat(F.lit(START), escape(continued_role), F.lit(TEXT), F.substr(formatted, F.lit(len(MORE) + 1)))
+        formatted = F.when(continued_role.isNull(), formatted).otherwise(headed)
     blocks = F.filter(F.split(formatted, re.escape(START)), lambda _, index: index > 0)
     return F.flatten(F.transform(blocks, turns))
 

@@ -63,7 +63,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     SHA-256 cannot be put together from parts, so this report, unlike the formatting, needs a conversation in one row.
     """
     formatted = F.col("formatted")
-    segments = format_conversations(turns).withColumn("turns", read_turns(formatted))
+    segments = format_conversations(turns).withColumn("turns", read_turns(formatted, F.col("continued_role")))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = F.struct(
         "segment",

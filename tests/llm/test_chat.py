@@ -66,5 +66,24 @@ def test_a_huge_conversation_is_spread_in_segments(spark):
         assert segments.count() == 200 and largest_partition_share(segments) < 0.3
 
 
+def test_segments_join_to_the_text_and_mask_of_the_uncut_conversation(spark, full_probe):
+    chance = random.Random(2)
+    rows = [(1, number // 2, chance.choice(["user", "assistant", None]), f"<s>{number % 3}") for number in range(60)]
+    table = turns(spark, rows + rows[:9])
+    (uncut,) = format_conversations(table).collect()
+    for segment_turns in (1, 7):
+        text, mask = "", []
+        for segment in format_conversations(table, segment_turns=segment_turns).orderBy("segment").collect():
+            mask += [(len(text) + start, length) for start, length in segment.loss_mask]
+            text += segment.formatted
+        assert (text, mask) == (uncut.formatted, uncut.loss_mask)
+
+
+def test_a_long_conversation_counts_no_markers_for_its_cuts(spark):
+    table = turns(spark, [(1, number, "assistant", "a") for number in range(1100)])
+    text = f"<s><|start|>assistant<|text|>{'<|more|>'.join('a' * 1100)}<|end|></s>"
+    assert_rows(chat_digests(table).select("n_turns", "formatted_chars"), [(1100, len(text))])
+
+
 def test_an_empty_table(spark):
     assert chat_digests(turns(spark, [])).isEmpty()
